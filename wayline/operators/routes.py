@@ -28,6 +28,7 @@ never truncated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,9 +110,14 @@ def follow_chains(
     rules: DataFrame,
     work_dir: str,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    starts_where: Callable[[DataFrame], DataFrame] | None = None,
 ) -> RouteChains:
     """Follow every chain of every rule over ``legs`` (``prod_id, key, t,
-    src, dst``); steps are written under ``work_dir``."""
+    src, dst``); steps are written under ``work_dir``.
+
+    ``starts_where`` narrows the starts (a frame with ``prod_id, key, t``);
+    incremental jobs use it to recompute only the starts a batch affects.
+    """
     rules = rules.select(*[c.split()[0] for c in RULES_SCHEMA.split(", ")])
     destinations = _check_rules(rules)
     pointers = next_departures(legs, destinations, bucket_seconds)
@@ -127,6 +133,8 @@ def follow_chains(
         )
     )
     starts = pointers.join(rule_cols, pointers["src"].eqNullSafe(rule_cols["origin"]))
+    if starts_where is not None:
+        starts = starts_where(starts)
     frontier = starts.select(
         "rule_id", "destination", "min_middle", "within_us", "prod_id",
         F.col("key").alias("start_key"), F.col("t").alias("start_t"), F.lit(0).alias("step"),

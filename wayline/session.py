@@ -7,6 +7,7 @@ reach.  The cluster names it in ``spark.checkpoint.dir`` (or through
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,10 +23,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a "
-            "folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a "
+                "folder shared by all executors"
+            )
+        # A local-mode session runs on one machine, so a fresh folder of its
+        # own is shared by every task.
+        root = tempfile.mkdtemp(prefix="wayline-")
+        spark.conf.set("spark.checkpoint.dir", root)
     # SparkContext.setCheckpointDir appends a per-application subfolder; keep it.
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
