@@ -25,7 +25,7 @@ from wayline.operators.lateness import mark_late_lines
 from wayline.operators.words import window_counts
 from wayline.sources.tables import LINE_FEED_SCHEMA, table_path
 from wayline.streaming.batches import write_batch
-from wayline.streaming.runner import StreamRun, drop_end_marker, end_input, replay, run_stream, source_with_end_marker
+from wayline.streaming.runner import StreamRun, drop_end_marker, replay, run_stream
 
 MARKED_SCHEMA = (
     "line_id BIGINT, channel STRING, received_at TIMESTAMP, event_time TIMESTAMP, value STRING, "
@@ -102,12 +102,7 @@ def count_stream(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"
         )
 
-    run = StreamRun.new(spark, name)
-    source = source_with_end_marker(spark, marked_table, MARKED_SCHEMA, run)
-    result = build(source)
-    run_stream(result, run)
-    end_input(spark, run, MARKED_SCHEMA)
-    run_stream(result, run)
+    run = replay(spark, name, marked_table, MARKED_SCHEMA, build)
     return spark.read.parquet(run.table)
 
 

@@ -33,7 +33,7 @@ from wayline.operators.routes import RoutePattern, follow_chains, rules_frame
 from wayline.session import glob_exists
 from wayline.sources.tables import LEGS_SCHEMA, LINE_FEED_SCHEMA, stream_legs, stream_line_feed, table_path
 from wayline.streaming.batches import read_batches, write_batch
-from wayline.streaming.runner import END_OF_INPUT, StreamRun, end_input, run_stream, source_with_end_marker
+from wayline.streaming.runner import END_OF_INPUT, StreamRun, replay, run_stream
 from wayline.streaming.upsert import KeyedTable
 
 ROUTE_COLUMNS = "prod_id BIGINT, start_leg_id BIGINT, end_leg_id BIGINT, n_middle INT, start_ts TIMESTAMP, end_ts TIMESTAMP, middle_leg_ids ARRAY<BIGINT>"
@@ -184,11 +184,8 @@ def _event_time_routes(
 ) -> EventTimeRoutes:
     run = StreamRun.new(spark, name)
     job = EventTimeRoutes(spark, run, time_col, delay, pattern)
-    source = source_with_end_marker(spark, table_path(tables_dir, "legs"), LEGS_SCHEMA, run)
-    deduped = dedup_legs_stream(source)
-    run_stream(deduped, run, "append", job.write)
-    end_input(spark, run, LEGS_SCHEMA)
-    run_stream(deduped, run, "append", job.write)
+    replay(spark, name, table_path(tables_dir, "legs"), LEGS_SCHEMA, dedup_legs_stream,
+           foreach_batch=lambda _run: job.write, run=run)
     return job
 
 

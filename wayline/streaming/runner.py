@@ -147,12 +147,21 @@ def replay(
     """Replay the stored stream at ``source_path`` through ``build`` into a
     table, then close every window with the end-of-input marker.
 
+    Without a per-trigger file limit the source delivers every file in the
+    first micro-batch, so the marker is dropped in beforehand and arrives in
+    that same batch: one data batch and one closing batch.  With a limit the
+    marker must come after the last file, so the replay runs twice.
+
     Returns the run, whose ``table`` folder holds the result.
     """
     run = run or StreamRun.new(spark, name)
     source = source_with_end_marker(spark, source_path, schema, run, max_files_per_trigger)
     result = build(source)
     writer = foreach_batch(run) if foreach_batch else None
+    if max_files_per_trigger is None:
+        end_input(spark, run, schema)
+        run_stream(result, run, output_mode, writer)
+        return run
     run_stream(result, run, output_mode, writer)
     end_input(spark, run, schema)
     run_stream(result, run, output_mode, writer)
