@@ -57,17 +57,18 @@ def dedup_legs_stream(legs: DataFrame) -> DataFrame:
     return legs.dropDuplicates(["leg_id"])
 
 
-def ingest_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_legs(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Land legs once per ``leg_id``, unchanged, into a Parquet table."""
     run = StreamRun.new(spark, "ingest_legs")
-    run_stream(dedup_legs_stream(stream_legs(spark, table_path(tables_dir, "legs"))), run)
+    legs = stream_legs(spark, table_path(tables_dir, "legs"), max_files_per_trigger=max_files_per_trigger)
+    run_stream(dedup_legs_stream(legs), run)
     return spark.read.schema(LEGS_SCHEMA).parquet(run.table)
 
 
 POSITION_SCHEMA = "prod_id BIGINT, n_legs BIGINT, last_leg_id BIGINT, last_src STRING, last_dst STRING, last_ts TIMESTAMP"
 
 
-def product_position_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def product_position_upsert(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per product with its latest leg by ``(ts, leg_id)`` and its
     number of distinct legs, upserted by ``prod_id`` after every micro-batch.
 
@@ -75,12 +76,13 @@ def product_position_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     aggregation over that table's stream (update mode) hands the changed
     products to a keyed-table merge."""
     landed = StreamRun.new(spark, "product_position_legs")
-    run_stream(dedup_legs_stream(stream_legs(spark, table_path(tables_dir, "legs"))), landed)
+    legs = stream_legs(spark, table_path(tables_dir, "legs"), max_files_per_trigger=max_files_per_trigger)
+    run_stream(dedup_legs_stream(legs), landed)
     run = StreamRun.new(spark, "product_position_upsert")
     table = KeyedTable(spark, run.table, POSITION_SCHEMA, ["prod_id"])
     latest = F.max_by(F.struct("leg_id", "src", "dst", "ts"), F.struct("ts", "leg_id"))
     positions = (
-        stream_legs(spark, landed.table)
+        stream_legs(spark, landed.table, max_files_per_trigger=max_files_per_trigger)
         .groupBy("prod_id")
         .agg(F.count(F.lit(1)).alias("n_legs"), latest.alias("last"))
         .select(
@@ -180,12 +182,15 @@ class EventTimeRoutes:
 
 
 def _event_time_routes(
-    spark: SparkSession, tables_dir: str, name: str, time_col: str, delay: dt.timedelta, pattern: RoutePattern
+    spark: SparkSession, tables_dir: str, name: str, time_col: str, delay: dt.timedelta, pattern: RoutePattern,
+    max_files_per_trigger: int | None = None,
 ) -> EventTimeRoutes:
     run = StreamRun.new(spark, name)
     job = EventTimeRoutes(spark, run, time_col, delay, pattern)
-    replay(spark, name, table_path(tables_dir, "legs"), LEGS_SCHEMA, dedup_legs_stream,
-           foreach_batch=lambda _run: job.write, run=run)
+    replay(
+        spark, name, table_path(tables_dir, "legs"), LEGS_SCHEMA, dedup_legs_stream,
+        foreach_batch=lambda _run: job.write, max_files_per_trigger=max_files_per_trigger, run=run,
+    )
     return job
 
 
@@ -201,19 +206,26 @@ def _route_rows(job: EventTimeRoutes, time_name: str) -> DataFrame:
     )
 
 
-def route_detection_stream(spark: SparkSession, tables_dir: str, delay_hours: float = 1.0) -> DataFrame:
+def route_detection_stream(
+    spark: SparkSession, tables_dir: str, delay_hours: float = 1.0, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Routes over the leg stream in event time, ignoring legs behind a
     watermark ``delay_hours`` under the largest ``ts`` recorded before them."""
     job = _event_time_routes(
-        spark, tables_dir, "route_detection_stream", "ts", dt.timedelta(hours=delay_hours), RoutePattern()
+        spark, tables_dir, "route_detection_stream", "ts", dt.timedelta(hours=delay_hours), RoutePattern(),
+        max_files_per_trigger,
     )
     return _route_rows(job, "ts")
 
 
-def late_legs(spark: SparkSession, tables_dir: str, delay_hours: float = 1.0) -> DataFrame:
+def late_legs(
+    spark: SparkSession, tables_dir: str, delay_hours: float = 1.0, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The legs the streaming route detection ignores as late, from the
     separate table it writes them to."""
-    job = _event_time_routes(spark, tables_dir, "late_legs", "ts", dt.timedelta(hours=delay_hours), RoutePattern())
+    job = _event_time_routes(
+        spark, tables_dir, "late_legs", "ts", dt.timedelta(hours=delay_hours), RoutePattern(), max_files_per_trigger
+    )
     return read_batches(spark, job.late, LATE_LEGS_SCHEMA)
 
 
@@ -232,7 +244,9 @@ def route_detection_arrival(spark: SparkSession, tables_dir: str, delay_hours: f
 MERGED_SCHEMA = ROUTE_COLUMNS + ", start_day BIGINT"
 
 
-def route_matches_merge(spark: SparkSession, tables_dir: str, pattern: RoutePattern = RoutePattern()) -> DataFrame:
+def route_matches_merge(
+    spark: SparkSession, tables_dir: str, pattern: RoutePattern = RoutePattern(), max_files_per_trigger: int | None = None
+) -> DataFrame:
     """A table of the matches over all legs received so far, kept current
     per micro-batch.
 
@@ -277,5 +291,6 @@ def route_matches_merge(spark: SparkSession, tables_dir: str, pattern: RoutePatt
         table.replace_where(batch_id, scope, ["prod_id", "start_day"], rows)
         scope.unpersist()
 
-    run_stream(dedup_legs_stream(stream_legs(spark, table_path(tables_dir, "legs"))), run, "append", write)
+    legs = stream_legs(spark, table_path(tables_dir, "legs"), max_files_per_trigger=max_files_per_trigger)
+    run_stream(dedup_legs_stream(legs), run, "append", write)
     return table.snapshot().drop("start_day")
