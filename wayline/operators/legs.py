@@ -21,8 +21,10 @@ DEFAULT_BUCKET_SECONDS = 3600
 
 
 def distinct_legs(legs: DataFrame) -> DataFrame:
-    """One row per ``leg_id``; repeated deliveries are exact copies."""
-    return legs.dropDuplicates(["leg_id"])
+    """One row per ``leg_id``.  Repeated deliveries are exact copies, so a
+    distinct over whole rows is the same as keeping one row per id, and runs
+    as a hash aggregation with a map-side step."""
+    return legs.distinct()
 
 
 def leg_sequence(legs: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -79,19 +81,23 @@ def next_departures(
     bucket.  Work is linear and no task holds more than one bucket.
     """
     dests = list(destinations)
-    dep_struct = F.struct(F.col("t"), F.col("key"))
     base = legs.select("prod_id", "key", "t", "src", "dst")
-    arrivals = base.select(
-        "prod_id", F.col("dst").alias("loc"), "t", "key", F.lit(1).alias("kind"),
-        "src", "dst", F.lit(None).cast(base.select(dep_struct).schema[0].dataType).alias("dep"),
-        F.lit(None).cast("string").alias("dep_dst"),
+    # One arrival event at dst and one departure event at src per leg, from a
+    # single scan so both uses below share it.
+    sides = F.array(
+        F.struct(F.lit(1).alias("kind"), F.col("dst").alias("loc")),
+        F.struct(F.lit(0).alias("kind"), F.col("src").alias("loc")),
+    )
+    departing = F.col("kind") == 0
+    events = (
+        base.select("prod_id", "key", "t", "src", "dst", F.explode(sides).alias("side"))
+        .select(
+            "prod_id", F.col("side.loc").alias("loc"), "t", "key", F.col("side.kind").alias("kind"), "src", "dst",
+            F.when(departing, F.struct(F.col("t"), F.col("key"))).alias("dep"),
+            F.when(departing, F.col("dst")).alias("dep_dst"),
+        )
+        .withColumn("bucket", time_bucket("t", bucket_seconds))
     )
-    departures = base.select(
-        "prod_id", F.col("src").alias("loc"), "t", "key", F.lit(0).alias("kind"),
-        F.lit(None).cast("string").alias("src"), F.lit(None).cast("string").alias("dst"),
-        dep_struct.alias("dep"), F.col("dst").alias("dep_dst"),
-    )
-    events = arrivals.unionByName(departures).withColumn("bucket", time_bucket("t", bucket_seconds))
 
     def dep_to(i: int) -> Column:
         return F.when(F.col("dep_dst").eqNullSafe(F.lit(dests[i])), F.col("dep"))
@@ -130,9 +136,9 @@ def next_departures(
 def legs_for_routes(legs: DataFrame, time_col: str = "ts") -> DataFrame:
     """Distinct legs as ``prod_id, key, t, src, dst`` ordered by
     ``(time_col, leg_id)``."""
-    return distinct_legs(legs).select(
+    return legs.select(
         "prod_id", F.col("leg_id").alias("key"), F.col(time_col).alias("t"), "src", "dst"
-    )
+    ).distinct()
 
 
 def next_connecting_leg(legs: DataFrame, within_hours: int = 24, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
