@@ -51,11 +51,11 @@ def test_channel_lag_quantiles_rank_error(spark, data_dir):
 
 
 def test_route_duration_quantiles_rank_error(spark, data_dir):
-    from wayline.plans import reference_sql
+    from wayline.plans import expected_sql
 
     tables = f"{data_dir}/sf0.01"
     got = routes.route_duration_quantiles_approx(spark, tables).first()
-    m = duckdb_result(reference_sql("standard_routes"), tables)
+    m = duckdb_result(expected_sql("standard_routes"), tables)
     durations = [(e - s).total_seconds() for s, e in zip(m["start_ts"], m["end_ts"])]
     assert got["n_matches"] == len(durations)
     for q, name in [(0.5, "p50_s"), (0.9, "p90_s"), (0.99, "p99_s")]:

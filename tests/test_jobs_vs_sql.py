@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tests.helpers import assert_same_rows, duckdb_result
-from wayline.plans import event_time, lines, reference_sql, routes, streams, wordcount
+from wayline.plans import event_time, lines, expected_sql, routes, streams, wordcount
 
 BATCH_JOBS = [
     (lines.line_tokens, "line_token_arrays"),
@@ -61,10 +61,10 @@ def _tables(data_dir, name):
 @pytest.mark.parametrize("job,sql", BATCH_JOBS, ids=[j.__name__ for j, _ in BATCH_JOBS])
 def test_batch_job_matches_sql(spark, data_dir, folder, job, sql):
     tables = _tables(data_dir, folder)
-    assert_same_rows(job(spark, tables).toPandas(), duckdb_result(reference_sql(sql), tables))
+    assert_same_rows(job(spark, tables).toPandas(), duckdb_result(expected_sql(sql), tables))
 
 
 @pytest.mark.parametrize("job,sql", STREAM_JOBS, ids=[j.__name__ for j, _ in STREAM_JOBS])
 def test_stream_job_matches_sql(spark, data_dir, job, sql):
     tables = _tables(data_dir, "sf0.001")
-    assert_same_rows(job(spark, tables).toPandas(), duckdb_result(reference_sql(sql), tables))
+    assert_same_rows(job(spark, tables).toPandas(), duckdb_result(expected_sql(sql), tables))

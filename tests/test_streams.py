@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, duckdb_result
-from wayline.plans import reference_sql, streams
+from wayline.plans import expected_sql, streams
 from wayline.sources.tables import read_legs
 
 
@@ -26,29 +26,29 @@ def split_tables(spark, data_dir, tmp_path_factory):
 def test_merge_table_equals_batch_routes(spark, split_tables):
     src, tables = split_tables
     got = streams.route_matches_merge(spark, tables, max_files_per_trigger=1)
-    assert_same_rows(got.toPandas(), duckdb_result(reference_sql("standard_routes"), src))
+    assert_same_rows(got.toPandas(), duckdb_result(expected_sql("standard_routes"), src))
 
 
 def test_event_time_routes_over_many_batches(spark, split_tables):
     src, tables = split_tables
     got = streams.route_detection_stream(spark, tables, max_files_per_trigger=1)
-    assert_same_rows(got.toPandas(), duckdb_result(reference_sql("routes_behind_watermark"), src))
+    assert_same_rows(got.toPandas(), duckdb_result(expected_sql("routes_behind_watermark"), src))
 
 
 def test_late_legs_over_many_batches(spark, split_tables):
     src, tables = split_tables
     got = streams.late_legs(spark, tables, max_files_per_trigger=1)
-    assert_same_rows(got.toPandas(), duckdb_result(reference_sql("late_leg_records"), src))
+    assert_same_rows(got.toPandas(), duckdb_result(expected_sql("late_leg_records"), src))
 
 
 def test_ingest_drops_repeats_across_batches(spark, split_tables):
     src, tables = split_tables
     got = streams.ingest_legs(spark, tables, max_files_per_trigger=1)
     assert got.count() == got.select("leg_id").distinct().count()
-    assert_same_rows(got.toPandas(), duckdb_result(reference_sql("landed_legs"), src))
+    assert_same_rows(got.toPandas(), duckdb_result(expected_sql("landed_legs"), src))
 
 
 def test_positions_over_many_batches(spark, split_tables):
     src, tables = split_tables
     got = streams.product_position_upsert(spark, tables, max_files_per_trigger=1)
-    assert_same_rows(got.toPandas(), duckdb_result(reference_sql("product_positions"), src))
+    assert_same_rows(got.toPandas(), duckdb_result(expected_sql("product_positions"), src))

@@ -152,7 +152,10 @@ class EventTimeRoutes:
         marked = marked.withColumn("watermark", F.col("max_before") - F.lit(self.delay))
         data = marked.filter(F.col("recorded_at") < F.lit(END_OF_INPUT)).persist()
         is_late = F.coalesce(F.col(tc) < F.col("watermark"), F.lit(False))
-        write_batch(data.filter(~is_late).drop("max_before", "watermark"), self.accepted, batch_id)
+        write_batch(
+            data.filter(~is_late).drop("max_before", "watermark").withColumn("day", F.to_date(tc)),
+            self.accepted, batch_id, partition_by="day",
+        )
         write_batch(
             data.filter(is_late).select("leg_id", "prod_id", "src", "dst", "ts", "recorded_at", "watermark"),
             self.late, batch_id,
@@ -171,7 +174,13 @@ class EventTimeRoutes:
         lo = carried - self.delay - bound if carried is not None else None
         if lo is not None and hi <= lo:
             return
-        accepted = read_batches(spark, self.accepted, LEGS_SCHEMA)
+        # Only the days the final starts can reach are read.
+        accepted = read_batches(spark, self.accepted, LEGS_SCHEMA + ", day DATE")
+        if lo is not None:
+            accepted = accepted.filter(F.col("day") >= F.lit(lo.date()))
+        if hi < END_OF_INPUT:
+            accepted = accepted.filter(F.col("day") <= F.lit((hi + bound).date()))
+        accepted = accepted.drop("day")
         m = _detect_in_range(spark, accepted, tc, lo, hi, f"{self.run.root}/steps/b={batch_id}", self.pattern)
         write_batch(m, self.run.table, batch_id)
 
@@ -261,13 +270,20 @@ def route_matches_merge(
     bound_days = -(-pattern.within_ms * 1000 // DAY_US)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, landed, batch_id)
+        write_batch(batch.withColumn("day", time_bucket("ts", 86400)), landed, batch_id, partition_by="day")
         day = time_bucket("ts", 86400)
         scope = batch.select("prod_id", day.alias("d")).distinct()
         scope = scope.select(
             "prod_id", F.explode(F.sequence(F.col("d") - bound_days, F.col("d"))).alias("start_day")
         ).distinct().persist()
-        all_legs = read_batches(spark, landed, LEGS_SCHEMA)
+        span = scope.agg(F.min("start_day").alias("lo"), F.max("start_day").alias("hi")).first()
+        if span["lo"] is None:
+            scope.unpersist()
+            return
+        # Only the days the affected starts can reach are read.
+        all_legs = read_batches(spark, landed, LEGS_SCHEMA + ", day BIGINT").filter(
+            F.col("day").between(span["lo"], span["hi"] + bound_days)
+        ).drop("day")
         legs = all_legs.withColumn("_day", time_bucket("ts", 86400)).join(
             scope.withColumnRenamed("start_day", "_sd"), ["prod_id"]
         ).filter((F.col("_day") >= F.col("_sd")) & (F.col("_day") <= F.col("_sd") + bound_days)).drop(

@@ -18,10 +18,17 @@ def batch_folder(table: str, batch_id: int) -> str:
     return f"{table}/batch={int(batch_id)}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int, single_writer: bool = False) -> None:
-    """Write one micro-batch's rows as Parquet, replacing an earlier attempt."""
+def write_batch(
+    df: DataFrame, table: str, batch_id: int, single_writer: bool = False, partition_by: str | None = None
+) -> None:
+    """Write one micro-batch's rows as Parquet, replacing an earlier attempt;
+    ``partition_by`` names a column to lay out sub-folders by, so readers
+    that filter on it skip the others."""
     out = df.coalesce(1) if single_writer else df
-    out.write.mode("overwrite").parquet(batch_folder(table, batch_id))
+    writer = out.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(batch_folder(table, batch_id))
 
 
 def write_text_batch(lines: DataFrame, folder: str, batch_id: int) -> None:
