@@ -146,3 +146,22 @@ def test_match_lines_render_like_the_sample(spark):
     mid = "[" + ", ".join(f"Transport{{prodId=1, from={x}, to={y}}}" for x, y in ["bc", "cd", "de", "ef", "fg"]) + "]"
     e = "[Transport{prodId=1, from=g, to=h}]"
     assert lines == [s, s + mid, s + mid + e]
+
+
+def test_busy_product_across_many_buckets_agrees_with_brute_force(spark):
+    """One product holds most legs and spans many small time buckets, so most
+    links cross a bucket border and go through the per-bucket summary."""
+    rng = random.Random(11)
+    rows, key = [], 0
+    for prod, n in [(1, 900), (2, 40), (3, 25)]:
+        t = T0
+        for _ in range(n):
+            t += dt.timedelta(seconds=rng.choice([0, 1, 30, 90, 400]))
+            rows.append((prod, key, t, rng.choice("abcdefgh"), rng.choice("abcdefghh")))
+            key += 1
+    pattern = RoutePattern("a", "h", 2, 2 * 3600 * 1000)
+    legs = spark.createDataFrame(rows, "prod_id BIGINT, key BIGINT, t TIMESTAMP, src STRING, dst STRING")
+    chains = follow_chains(spark, legs, rules_frame(spark, [pattern]), run_dir(spark, "test_busy"), bucket_seconds=60)
+    got = {tuple(r) for r in chains.matches().select("prod_id", "start_key", "end_key", "n_middle").collect()}
+    assert got == brute_force(rows, pattern)
+    assert len(got) > 0

@@ -83,25 +83,31 @@ class RouteChains:
             "rule_id", "prod_id", "start_key", F.col("end.key").alias("end_key"),
             F.col("step").cast("int").alias("n_middle"), "start_t", F.col("end.t").alias("end_t"),
         )
-        return found.join(self.paths(), ["rule_id", "prod_id", "start_key"]).select(
+        started = found.select("rule_id", "prod_id", "start_key").distinct()
+        return found.join(self.paths(started), ["rule_id", "prod_id", "start_key"]).select(
             "rule_id", "prod_id", "start_key", "end_key", "n_middle", "start_t", "end_t",
             F.transform(F.slice("path", 2, F.col("n_middle")), lambda leg: leg["key"]).alias("middle_keys"),
             "path",
         )
 
-    def paths(self) -> DataFrame:
-        """Per start, its chain as an array of ``struct<step, key, t, src,
-        dst>`` in step order (the start first)."""
-        return self.chains.groupBy("rule_id", "prod_id", "start_key").agg(
+    def paths(self, starts: DataFrame | None = None) -> DataFrame:
+        """Per start (of ``starts``, if given), its chain as an array of
+        ``struct<step, key, t, src, dst>`` in step order (the start first)."""
+        chains = self.chains
+        if starts is not None:
+            chains = chains.join(starts, ["rule_id", "prod_id", "start_key"], "left_semi")
+        return chains.groupBy("rule_id", "prod_id", "start_key").agg(
             F.array_sort(F.collect_list(F.struct("step", "key", "t", "src", "dst"))).alias("path")
         )
 
 
 def _check_rules(rules: DataFrame) -> list[str]:
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"{n} route rules; at most {MAX_RULES} are supported")
-    return [r["destination"] for r in rules.select("destination").distinct().collect()]
+    """Distinct destinations of the rules, read after checking the rule
+    count against ``MAX_RULES`` (the rules are broadcast to every task)."""
+    rows = rules.select("destination").limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} route rules")
+    return sorted({r["destination"] for r in rows}, key=str)
 
 
 def follow_chains(
