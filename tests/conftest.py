@@ -27,11 +27,14 @@ def spark():
         .config("spark.driver.memory", "8g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoint")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
     )
     session = apply_recommended(builder).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
+    # Use the checkpoint folder the installation names; only without one
+    # does the test run bring its own.
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoint")
     yield session
     session.stop()
 

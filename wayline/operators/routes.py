@@ -101,6 +101,20 @@ class RouteChains:
         )
 
 
+# Rows of the pointer table per partition: small tables get few partitions
+# (each chain step then runs few tasks), large ones about a million rows each.
+MIN_ROWS_PER_PARTITION = 100_000
+MAX_ROWS_PER_PARTITION = 1_000_000
+
+
+def _pointer_partitions(spark: SparkSession, pointers: DataFrame) -> int:
+    """Partitions for the cached pointer table, from its row count."""
+    n = pointers.count()
+    ceiling = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // MAX_ROWS_PER_PARTITION))
+    parts = max(1, min(-(-n // MIN_ROWS_PER_PARTITION), ceiling))
+    return parts
+
+
 def _check_rules(rules: DataFrame) -> list[str]:
     """Distinct destinations of the rules, read after checking the rule
     count against ``MAX_RULES`` (the rules are broadcast to every task)."""
@@ -128,9 +142,9 @@ def follow_chains(
     destinations = _check_rules(rules)
     pointers = next_departures(legs, destinations, bucket_seconds)
     ends = F.create_map(*[x for i, d in enumerate(destinations) for x in (F.lit(d), F.col(f"to_{i}"))])
-    pointers = pointers.select("prod_id", "key", "t", "src", "dst", "nxt", ends.alias("ends"))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pointers = pointers.repartition(partitions, "prod_id", "key").persist()
+    staged_pointers = pointers.select("prod_id", "key", "t", "src", "dst", "nxt", ends.alias("ends")).persist()
+    parts = _pointer_partitions(spark, staged_pointers)
+    pointers = staged_pointers.repartition(parts, "prod_id", "key").persist()
 
     rule_cols = F.broadcast(
         rules.select(
@@ -169,6 +183,7 @@ def follow_chains(
             )
     finally:
         pointers.unpersist()
+        staged_pointers.unpersist()
     chains = spark.read.option("basePath", work_dir).parquet(f"{work_dir}/step=*")
     return RouteChains(chains.withColumn("step", F.col("step").cast("int")))
 

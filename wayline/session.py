@@ -16,25 +16,21 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by the session.
 
-    Raises ``RuntimeError`` when none is set, since a machine-local
-    fallback would break on a cluster.
+    Raises ``RuntimeError`` when none is set on a cluster, since a
+    machine-local fallback would break there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a "
                 "folder shared by all executors"
             )
         # A local-mode session runs on one machine, so a fresh folder of its
         # own is shared by every task.
-        root = tempfile.mkdtemp(prefix="wayline-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    # SparkContext.setCheckpointDir appends a per-application subfolder; keep it.
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="wayline-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
