@@ -18,6 +18,7 @@ BATCH_JOBS = [
     (routes.legs_quality, "leg_records_report"),
     (routes.route_detection, "standard_routes"),
     (routes.route_detection_by_rule, "routes_by_rule"),
+    (routes.route_rule_summary, "route_rule_report"),
     (routes.route_chains, "standard_route_chains"),
     (routes.route_summary_by_product, "route_summary_per_product"),
     (routes.route_starts_unmatched, "stranded_route_starts"),

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.text import split_whitespace
 from wayline.operators.lateness import mark_late_lines
-from wayline.operators.words import window_counts
-from wayline.sources.tables import LINE_FEED_SCHEMA, table_path
+from wayline.sources.tables import stream_line_feed, table_path
 from wayline.streaming.batches import write_batch
 from wayline.streaming.runner import StreamRun, drop_end_marker, replay, run_stream
 
@@ -71,8 +70,6 @@ def mark_stream(
         )
         batch.unpersist()
 
-    from wayline.sources.tables import stream_line_feed
-
     run_stream(stream_line_feed(spark, line_feed_path), run, "append", write)
     return run
 

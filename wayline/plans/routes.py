@@ -186,3 +186,31 @@ def departures_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def legs_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation report of the leg records per day."""
     return L.legs_quality(_legs(spark, tables_dir))
+
+
+def route_rule_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule of ``route_rules``: how many legs start its chains, how many
+    matches it finds in how many products, and its longest match.  All rules
+    share one pass over the legs."""
+    rules = read_route_rules(spark, table_path(tables_dir, "route_rules"))
+    chains = follow_chains(
+        spark, L.legs_for_routes(_legs(spark, tables_dir)), rules, run_dir(spark, "route_rule_summary")
+    )
+    starts = chains.chains.filter(F.col("step") == 0).groupBy("rule_id").agg(F.count(F.lit(1)).alias("n_starts"))
+    found = chains.matches().groupBy("rule_id").agg(
+        F.count(F.lit(1)).alias("n_matches"),
+        F.countDistinct("prod_id").alias("n_products"),
+        F.max("n_middle").alias("max_middle"),
+    )
+    return (
+        rules.select("rule_id", "rule_name")
+        .join(starts, "rule_id", "left")
+        .join(found, "rule_id", "left")
+        .select(
+            "rule_id", "rule_name",
+            F.coalesce("n_starts", F.lit(0)).cast("bigint").alias("n_starts"),
+            F.coalesce("n_matches", F.lit(0)).cast("bigint").alias("n_matches"),
+            F.coalesce("n_products", F.lit(0)).cast("bigint").alias("n_products"),
+            "max_middle",
+        )
+    )

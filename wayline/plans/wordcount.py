@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from wayline.functions.render import tuple_line, word_count_line
 from wayline.functions.text import split_space, split_whitespace
-from wayline.operators.words import Splitter, tokens, window_counts, word_counts
-from wayline.sources.tables import LINE_FEED_SCHEMA, table_path
+from wayline.operators.words import Splitter, tokens, word_counts
+from wayline.sources.tables import LINE_FEED_SCHEMA, stream_line_feed, table_path
 from wayline.streaming.batches import read_batches, write_batch, write_text_batch
-from wayline.streaming.runner import StreamRun, drop_end_marker, replay
+from wayline.streaming.runner import StreamRun, drop_end_marker, replay, run_stream
+from wayline.streaming.upsert import KeyedTable
 
 # Arrival stamps are set by the receiver in arrival order; this delay only
 # absorbs small disorder between files of a replay.
@@ -230,9 +231,6 @@ def word_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table's rows for those words.  A snapshot is written per batch id, so a
     batch replayed after a restart is not merged twice.
     """
-    from wayline.sources.tables import stream_line_feed
-    from wayline.streaming.upsert import KeyedTable
-
     run = StreamRun.new(spark, "word_totals_upsert")
     table = KeyedTable(spark, run.table, WORD_TOTALS_SCHEMA, ["word"])
     lines = stream_line_feed(spark, table_path(tables_dir, "line_feed"))
@@ -245,7 +243,5 @@ def word_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     def write(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch_id, batch)
 
-    from wayline.streaming.runner import run_stream
-
     run_stream(totals, run, "update", write)
     return table.snapshot()
