@@ -88,7 +88,7 @@ def window_fold_counts(records: DataFrame, time_col: str, size: str, salt_bucket
     sub-lists by a hash of the line; the function folds each sub-list and the
     partial results are added.
     """
-    salted = records.withColumn("_salt", F.abs(F.xxhash64("line_id", "position")) % salt_buckets)
+    salted = records.withColumn("_salt", F.pmod(F.xxhash64("line_id", "position"), F.lit(salt_buckets)))
     parts = salted.groupBy(F.window(time_col, size).alias("w"), "word", "_salt").agg(
         F.collect_list(F.struct(F.col("word"), F.lit(1).cast("bigint").alias("one"))).alias("records")
     )
