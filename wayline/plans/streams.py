@@ -174,12 +174,14 @@ class EventTimeRoutes:
         lo = carried - self.delay - bound if carried is not None else None
         if lo is not None and hi <= lo:
             return
-        # Only the days the final starts can reach are read.
+        # Only the days the final starts can reach are read (one day of slack
+        # on each side: driver-side datetimes are in the local time zone).
         accepted = read_batches(spark, self.accepted, LEGS_SCHEMA + ", day DATE")
+        slack = dt.timedelta(days=1)
         if lo is not None:
-            accepted = accepted.filter(F.col("day") >= F.lit(lo.date()))
-        if hi < END_OF_INPUT:
-            accepted = accepted.filter(F.col("day") <= F.lit((hi + bound).date()))
+            accepted = accepted.filter(F.col("day") >= F.lit((lo - slack).date()))
+        if hi < END_OF_INPUT - bound - slack:
+            accepted = accepted.filter(F.col("day") <= F.lit((hi + bound + slack).date()))
         accepted = accepted.drop("day")
         m = _detect_in_range(spark, accepted, tc, lo, hi, f"{self.run.root}/steps/b={batch_id}", self.pattern)
         write_batch(m, self.run.table, batch_id)
