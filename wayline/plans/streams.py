@@ -286,11 +286,15 @@ def route_matches_merge(
         all_legs = read_batches(spark, landed, LEGS_SCHEMA + ", day BIGINT").filter(
             F.col("day").between(span["lo"], span["hi"] + bound_days)
         ).drop("day")
-        legs = all_legs.withColumn("_day", time_bucket("ts", 86400)).join(
-            scope.withColumnRenamed("start_day", "_sd"), ["prod_id"]
-        ).filter((F.col("_day") >= F.col("_sd")) & (F.col("_day") <= F.col("_sd") + bound_days)).drop(
-            "_day", "_sd"
-        ).dropDuplicates(["leg_id"])
+        # A leg of day L can serve starts of days L - bound_days .. L; keep
+        # the legs serving an affected (product, start day) by equi-join.
+        day_of = time_bucket("ts", 86400)
+        legs = (
+            all_legs.withColumn("start_day", F.explode(F.sequence(day_of - bound_days, day_of)))
+            .join(scope, ["prod_id", "start_day"], "left_semi")
+            .drop("start_day")
+            .distinct()
+        )
 
         def in_scope(starts: DataFrame) -> DataFrame:
             return starts.withColumn("start_day", time_bucket("t", 86400)).join(
