@@ -69,3 +69,21 @@ def test_batch_job_matches_sql(spark, data_dir, folder, job, sql):
 def test_stream_job_matches_sql(spark, data_dir, job, sql):
     tables = _tables(data_dir, "sf0.001")
     assert_same_rows(job(spark, tables).toPandas(), duckdb_result(expected_sql(sql), tables))
+
+
+ORDER_SENSITIVE_STREAM_JOBS = [
+    (event_time.late_lines, "skipped_lines"),
+    (event_time.wordcount_event_time, "event_time_word_counts"),
+    (streams.late_legs, "late_leg_records"),
+    (streams.route_detection_stream, "routes_behind_watermark"),
+    (streams.route_detection_arrival, "routes_by_recording_time"),
+]
+
+
+@pytest.mark.parametrize(
+    "job,sql", ORDER_SENSITIVE_STREAM_JOBS, ids=[j.__name__ for j, _ in ORDER_SENSITIVE_STREAM_JOBS]
+)
+def test_stream_job_on_shuffled_feed_matches_sql(spark, data_dir, job, sql):
+    """The copy with odd rows stores lines and legs far out of arrival order."""
+    tables = _tables(data_dir, "odd")
+    assert_same_rows(job(spark, tables).toPandas(), duckdb_result(expected_sql(sql), tables))
