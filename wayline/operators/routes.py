@@ -31,7 +31,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.render import stage_text
@@ -164,10 +164,15 @@ def follow_chains(
     try:
         while True:
             path = f"{work_dir}/step={step}"
-            frontier.select(*[c for c in CHAIN_COLUMNS if c != "step"]).write.mode("overwrite").parquet(path)
-            written = spark.read.parquet(path)
-            if written.isEmpty():
+            # The row count is gathered while the step is written, so no
+            # separate job is needed to see that no chain is left open.
+            written_rows = Observation(f"chain_step_{step}")
+            frontier.select(*[c for c in CHAIN_COLUMNS if c != "step"]).observe(
+                written_rows, F.count(F.lit(1)).alias("rows")
+            ).write.mode("overwrite").parquet(path)
+            if written_rows.get["rows"] == 0:
                 break
+            written = spark.read.parquet(path)
             open_chains = written.filter(
                 F.col("nxt").isNotNull()
                 & (F.unix_micros("nxt.t") < F.unix_micros("start_t") + F.col("within_us"))
