@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wayline.functions.text import split_whitespace
 from wayline.operators.lateness import mark_late_lines
 from wayline.sources.tables import stream_line_feed, table_path
-from wayline.streaming.batches import write_batch
+from wayline.streaming.batches import carried_before, carry, write_batch
 from wayline.streaming.runner import StreamRun, drop_end_marker, replay, run_stream
 
 MARKED_SCHEMA = (
@@ -33,19 +33,6 @@ MARKED_SCHEMA = (
 LATE_LINES_COLUMNS = ["line_id", "channel", "received_at", "event_time", "reason", "window_start", "watermark"]
 
 
-def _carried_max(spark: SparkSession, root: str, batch_id: int) -> dt.datetime | None:
-    """Largest event_time over micro-batches before ``batch_id``."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/carried/b=*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = sorted(int(st.getPath().getParent().getName()[2:]) for st in (fs.globStatus(pattern) or []))
-    earlier = [b for b in found if b < batch_id]
-    if not earlier:
-        return None
-    row = spark.read.parquet(f"{root}/carried/b={earlier[-1]}").first()
-    return row["m"] if row else None
-
-
 def mark_stream(
     spark: SparkSession,
     line_feed_path: str,
@@ -59,15 +46,13 @@ def mark_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        carried = _carried_max(spark, run.root, batch_id)
+        carried = carried_before(spark, run.root, batch_id)
         marked = mark_late_lines(batch, window, delay_seconds, carried)
         write_batch(marked.select(*[f.split()[0] for f in MARKED_SCHEMA.split(", ")]), run.table, batch_id)
         batch_max = batch.agg(F.max("event_time").alias("m")).first()["m"]
         values = [v for v in (carried, batch_max) if v is not None]
         newest = max(values) if values else None
-        spark.createDataFrame([(newest,)], "m TIMESTAMP").write.mode("overwrite").parquet(
-            f"{run.root}/carried/b={int(batch_id)}"
-        )
+        carry(spark, run.root, batch_id, newest)
         batch.unpersist()
 
     run_stream(stream_line_feed(spark, line_feed_path), run, "append", write)

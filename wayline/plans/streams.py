@@ -32,7 +32,7 @@ from wayline.operators.ordered import prior_max, time_bucket
 from wayline.operators.routes import RoutePattern, follow_chains, rules_frame
 from wayline.session import glob_exists
 from wayline.sources.tables import LEGS_SCHEMA, LINE_FEED_SCHEMA, stream_legs, stream_line_feed, table_path
-from wayline.streaming.batches import read_batches, write_batch
+from wayline.streaming.batches import carried_before, carry, read_batches, write_batch
 from wayline.streaming.runner import END_OF_INPUT, StreamRun, replay, run_stream
 from wayline.streaming.upsert import KeyedTable
 
@@ -98,18 +98,6 @@ def product_position_upsert(spark: SparkSession, tables_dir: str, max_files_per_
     return table.snapshot()
 
 
-def _latest_before(spark: SparkSession, root: str, batch_id: int) -> dt.datetime | None:
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/carried/b=*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = sorted(int(st.getPath().getParent().getName()[2:]) for st in (fs.globStatus(pattern) or []))
-    earlier = [b for b in found if b < batch_id]
-    if not earlier:
-        return None
-    row = spark.read.parquet(f"{root}/carried/b={earlier[-1]}").first()
-    return row["m"] if row else None
-
-
 def _detect_in_range(
     spark: SparkSession, accepted: DataFrame, time_col: str, lo: dt.datetime | None, hi: dt.datetime, work_dir: str,
     pattern: RoutePattern,
@@ -143,7 +131,7 @@ class EventTimeRoutes:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         spark, tc = self.spark, self.time_col
         batch = batch.persist()
-        carried = _latest_before(spark, self.run.root, batch_id)
+        carried = carried_before(spark, self.run.root, batch_id)
         marked = prior_max(
             batch, tc, ["recorded_at", "leg_id"], time_bucket("recorded_at", 3600), "max_before"
         )
@@ -162,9 +150,7 @@ class EventTimeRoutes:
         )
         batch_max = batch.agg(F.max(tc).alias("m")).first()["m"]
         newest = max([v for v in (carried, batch_max) if v is not None], default=None)
-        spark.createDataFrame([(newest,)], "m TIMESTAMP").write.mode("overwrite").parquet(
-            f"{self.run.root}/carried/b={int(batch_id)}"
-        )
+        carry(spark, self.run.root, batch_id, newest)
         data.unpersist()
         batch.unpersist()
         if newest is None:

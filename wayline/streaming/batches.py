@@ -55,3 +55,26 @@ def appending(table: str, transform: Callable[[DataFrame], DataFrame]) -> Callab
         write_batch(transform(batch), table, batch_id)
 
     return write
+
+
+def carried_before(spark: SparkSession, root: str, batch_id: int):
+    """The value ``carry`` saved by the newest micro-batch before
+    ``batch_id`` (None if there is none): state that a ``foreachBatch``
+    writer hands from one batch to the next, such as a running maximum."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/carried/b=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = sorted(int(st.getPath().getParent().getName()[2:]) for st in (fs.globStatus(pattern) or []))
+    earlier = [b for b in found if b < batch_id]
+    if not earlier:
+        return None
+    row = spark.read.parquet(f"{root}/carried/b={earlier[-1]}").first()
+    return row["m"] if row else None
+
+
+def carry(spark: SparkSession, root: str, batch_id: int, value, value_type: str = "TIMESTAMP") -> None:
+    """Save ``value`` as the state after micro-batch ``batch_id`` (rewritten,
+    not added to, when the batch runs again)."""
+    spark.createDataFrame([(value,)], f"m {value_type}").write.mode("overwrite").parquet(
+        f"{root}/carried/b={int(batch_id)}"
+    )
