@@ -1,9 +1,7 @@
 """Sources: the socket reader's schema (the reader is declared, never
 connected) and the live entry point's plan."""
 
-import argparse
-
-from wayline.cli import build_query
+from wayline.cli import build_query, parse_args
 from wayline.sources.socket import socket_lines
 
 
@@ -20,9 +18,15 @@ def test_socket_lines_schema(spark):
 
 
 def test_cli_defaults_to_localhost_8080(spark, scratch_dir):
-    args = argparse.Namespace(
-        job="wordcount_tumbling", source="socket", host="localhost", port=8080, path=None,
-        output=f"{scratch_dir}/out", checkpoint=f"{scratch_dir}/ck", delay="0 seconds", trigger="1 second",
+    args = parse_args(["wordcount_tumbling", "--output", f"{scratch_dir}/out", "--checkpoint", f"{scratch_dir}/ck"])
+    assert (args.source, args.host, args.port) == ("socket", "localhost", 8080)
+    assert build_query(spark, args) is not None
+
+
+def test_cli_reads_a_folder_of_files(spark, scratch_dir):
+    args = parse_args(
+        ["wordcount_sliding", "--source", "files", "--path", scratch_dir, "--output", f"{scratch_dir}/out",
+         "--checkpoint", f"{scratch_dir}/ck"]
     )
-    writer = build_query(spark, args)
-    assert writer is not None
+    assert args.source == "files"
+    assert build_query(spark, args) is not None

@@ -47,7 +47,7 @@ def build_query(spark: SparkSession, args: argparse.Namespace):
     )
 
 
-def main(argv: list[str] | None = None) -> None:
+def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--source", choices=["socket", "files"], default="socket")
@@ -58,7 +58,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--delay", default="0 seconds", help="watermark delay on the arrival stamp")
     parser.add_argument("--trigger", default="1 second")
-    args = parser.parse_args(argv)
+    return parser.parse_args(argv)
+
+
+def main(argv: list[str] | None = None) -> None:
+    args = parse_args(argv)
     spark = SparkSession.builder.appName(f"wayline-{args.job}").getOrCreate()
     build_query(spark, args).start().awaitTermination()
 
