@@ -39,3 +39,12 @@ def stage_text(legs: Column) -> Column:
     with fields ``prod_id``, ``src`` and ``dst``."""
     rendered = F.transform(legs, lambda leg: transport_text(leg["prod_id"], leg["src"], leg["dst"]))
     return F.concat(F.lit("["), F.array_join(rendered, ", "), F.lit("]"))
+
+
+def last_stop_and_count(legs: Column) -> Column:
+    """``struct<location, stops>`` of an ordered array of legs with a ``dst``
+    field: the last leg's destination and the number of legs, or ``("", 0)``
+    for an empty array.  A null destination of the last leg stays null."""
+    n = F.size(legs)
+    last = F.when(n > 0, F.try_element_at(legs, F.lit(-1))["dst"]).otherwise(F.lit(""))
+    return F.struct(last.alias("location"), F.greatest(n, F.lit(0)).cast("int").alias("stops"))

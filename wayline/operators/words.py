@@ -98,3 +98,39 @@ def word_counts(
     time over whitespace tokens."""
     toks = tokens(lines, splitter, keep=(time_col, *keys))
     return window_counts(toks, time_col, size, slide, keys=(*keys, "word"))
+
+
+def window_reduce(
+    rows: DataFrame,
+    time_col: str,
+    size: str,
+    keys: Sequence[str],
+    value: Column,
+    merge: Callable[[Column, Column], Column],
+    slide: str | None = None,
+    salt_buckets: int = 16,
+) -> DataFrame:
+    """Combine the ``value`` of each key's rows in a window pairwise with
+    ``merge``, which must be associative and commutative (rows meet in no
+    fixed order after a shuffle).  Returns ``window_start, window_end,
+    *keys, value``.
+
+    Rows are spread over ``salt_buckets`` sub-groups by a hash of the whole
+    row; each sub-group is reduced, then the partial results are reduced, so
+    a key holding a large share of a window is still split over tasks.
+    """
+    win = F.window(time_col, size, slide) if slide else F.window(time_col, size)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salt_buckets)))
+
+    def fold(values: Column) -> Column:
+        return F.aggregate(F.slice(values, 2, F.size(values)), F.element_at(values, 1), merge)
+
+    parts = salted.groupBy(win.alias("w"), *keys, "_salt").agg(F.collect_list(value).alias("_values"))
+    parts = parts.select("w", *keys, fold(F.col("_values")).alias("_partial"))
+    whole = parts.groupBy("w", *keys).agg(F.collect_list("_partial").alias("_values"))
+    return whole.select(
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        *keys,
+        fold(F.col("_values")).alias("value"),
+    )
