@@ -12,6 +12,7 @@ BATCH_JOBS = [
     (lines.line_tokens, "line_token_arrays"),
     (lines.token_occurrences, "token_positions"),
     (lines.line_feed_quality, "line_feed_report"),
+    (wordcount.wordcount_backfill, "whitespace_tumbling_word_counts"),
     (routes.leg_sequence, "leg_order"),
     (routes.next_connecting_leg, "next_connecting_legs"),
     (routes.departures_hourly, "hourly_departures"),

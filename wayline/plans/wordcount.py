@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wayline.functions.render import tuple_line, word_count_line
 from wayline.functions.text import split_space, split_whitespace
 from wayline.operators.words import Splitter, tokens, word_counts
-from wayline.sources.tables import LINE_FEED_SCHEMA, stream_line_feed, table_path
+from wayline.sources.tables import LINE_FEED_SCHEMA, read_line_feed, stream_line_feed, table_path
 from wayline.streaming.batches import read_batches, write_batch, write_text_batch
 from wayline.streaming.runner import StreamRun, drop_end_marker, replay, run_stream
 from wayline.streaming.upsert import KeyedTable
@@ -245,3 +245,11 @@ def word_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     run_stream(totals, run, "update", write)
     return table.snapshot()
+
+
+def wordcount_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5-second arrival-time word count as a batch job over the stored
+    feed, for backfills: the same rows as ``wordcount_tumbling`` without
+    holding any window in streaming state."""
+    lines = read_line_feed(spark, table_path(tables_dir, "line_feed"))
+    return word_counts(lines, "received_at", "5 seconds", None, split_whitespace)
