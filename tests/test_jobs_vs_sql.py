@@ -88,3 +88,11 @@ def test_stream_job_on_shuffled_feed_matches_sql(spark, data_dir, job, sql):
     """The copy with odd rows stores lines and legs far out of arrival order."""
     tables = _tables(data_dir, "odd")
     assert_same_rows(job(spark, tables).toPandas(), duckdb_result(expected_sql(sql), tables))
+
+
+def test_rule_one_gives_the_standard_routes(spark, data_dir):
+    tables = _tables(data_dir, "sf0.01")
+    by_rule = routes.route_detection_by_rule(spark, tables).filter("rule_id = 1").drop("rule_id")
+    standard = routes.route_detection(spark, tables)
+    assert by_rule.count() == standard.count() > 0
+    assert by_rule.exceptAll(standard).count() == 0
