@@ -31,7 +31,7 @@ SIMILAR_PERCENT = 75
 BINS = 128
 BAND_BINS = 4
 BUCKET_BLOCK = 2048
-_PARTNERS = 3
+_PARTNERS = 8
 _PLAUSIBLE = 0.55  # of equal bins; five standard deviations below the similarity asked for
 
 _SIGNATURES = "doc_id bigint, n_shingles bigint, set_id binary, sketch binary, bands array<bigint>"
@@ -161,12 +161,13 @@ def _bucket_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def candidate_pairs(classes: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of ids worth comparing, from ``classes(doc_id, sketch, bands)``."""
-    members = classes.select("doc_id", "sketch", F.explode("bands").alias("key"))
+    members = classes.select("doc_id", F.explode("bands").alias("key"))
     buckets = members.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("n > 1")
     larger = members.join(buckets.where("n > 2").select("key", "n", "first"), "key")
     # A very large bucket is split; its parts are tied together by its first class.
     block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BUCKET_BLOCK))
-    dealt = larger.select("key", block.alias("block"), "doc_id", "sketch").repartition("key", "block").sortWithinPartitions("key", "block")
+    dealt = larger.select("key", block.alias("block"), "doc_id").join(classes.select("doc_id", "sketch"), "doc_id")
+    dealt = dealt.repartition("key", "block").sortWithinPartitions("key", "block").select("key", "block", "doc_id", "sketch")
     return (
         buckets.where("n = 2").select(F.col("first").alias("a"), F.col("last").alias("b"))
         .union(larger.where(F.col("n") > BUCKET_BLOCK).select("first", "doc_id"))
