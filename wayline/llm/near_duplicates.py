@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayline.llm.arrays import LOWER, Texts, blocks, mix, prefix_sums, span_hashes, sums_by, window_hashes, words
@@ -32,7 +32,8 @@ BINS = 128
 BAND_BINS = 4
 BUCKET_BLOCK = 2048
 _PARTNERS = 8
-_PLAUSIBLE = 0.55  # of equal bins; five standard deviations below the similarity asked for
+# Shares of equal bins, five standard deviations below and above the similarity asked for.
+_PLAUSIBLE, _SURE = 0.55, 0.9
 
 _SIGNATURES = "doc_id bigint, n_shingles bigint, set_id binary, sketch binary, bands array<bigint>"
 
@@ -113,8 +114,8 @@ def signatures(documents: DataFrame) -> DataFrame:
 
 
 def closest_pairs(sketch: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Row pairs that tie similar sketches together: a widest spanning tree and each row's closest partners."""
-    least = int(_PLAUSIBLE * sketch.shape[1])
+    """Row pairs that tie similar sketches together: a widest spanning tree, and the closest partners of rows that have no sure one."""
+    least, sure = int(_PLAUSIBLE * sketch.shape[1]), int(_SURE * sketch.shape[1])
     likeness, parent = np.full(len(sketch), -1), np.zeros(len(sketch), np.int64)
     waiting = np.ones(len(sketch), bool)
     row = 0
@@ -122,9 +123,10 @@ def closest_pairs(sketch: np.ndarray) -> Iterator[tuple[int, int]]:
         waiting[row] = False
         equal = (sketch == sketch[row]).sum(1)
         equal[row] = 0
-        for other in np.argpartition(-equal, min(_PARTNERS, len(equal) - 1))[:_PARTNERS]:
-            if equal[other] >= least:
-                yield row, int(other)
+        if least <= equal.max() < sure:
+            for other in np.argpartition(-equal, min(_PARTNERS, len(equal) - 1))[:_PARTNERS]:
+                if equal[other] >= least:
+                    yield row, int(other)
         closer = waiting & (equal > likeness)
         likeness[closer], parent[closer] = equal[closer], row
         row = int(np.where(waiting, likeness, -2).argmax())
@@ -161,16 +163,17 @@ def _bucket_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def candidate_pairs(classes: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of ids worth comparing, from ``classes(doc_id, sketch, bands)``."""
+    bucket = Window.partitionBy("key")
     members = classes.select("doc_id", F.explode("bands").alias("key"))
-    buckets = members.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("n > 1")
-    larger = members.join(buckets.where("n > 2").select("key", "n", "first"), "key")
+    members = members.select("*", F.count("*").over(bucket).alias("n"), F.min("doc_id").over(bucket).alias("first"))
+    pairs = members.where("n = 2 AND doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    larger = members.where("n > 2")
     # A very large bucket is split; its parts are tied together by its first class.
     block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BUCKET_BLOCK))
     dealt = larger.select("key", block.alias("block"), "doc_id").join(classes.select("doc_id", "sketch"), "doc_id")
     dealt = dealt.repartition("key", "block").sortWithinPartitions("key", "block").select("key", "block", "doc_id", "sketch")
     return (
-        buckets.where("n = 2").select(F.col("first").alias("a"), F.col("last").alias("b"))
-        .union(larger.where(F.col("n") > BUCKET_BLOCK).select("first", "doc_id"))
+        pairs.union(larger.where(F.col("n") > BUCKET_BLOCK).select("first", "doc_id"))
         .union(dealt.mapInArrow(_bucket_pairs, "a bigint, b bigint"))
         .where("a <> b")
         .distinct()
@@ -197,7 +200,8 @@ def confirmed_links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(ids, "doc_id", "left_semi")
+    # The hint keeps this join the same at every size; few ids would otherwise be broadcast.
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(ids.hint("merge"), "doc_id", "left_semi")
     sets = texts.mapInArrow(collect, "id bigint, shingles binary")
     sided = pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
     return sided.select("a", "b", "shingles_a", "shingles_b").mapInArrow(compare, "a bigint, b bigint")
