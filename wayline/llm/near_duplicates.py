@@ -31,7 +31,7 @@ SIMILAR_PERCENT = 75
 BINS = 128
 BAND_BINS = 4
 BUCKET_BLOCK = 2048
-_PARTNERS = 8
+_PARTNERS = 24
 # Shares of equal bins, five standard deviations below and above the similarity asked for.
 _PLAUSIBLE, _SURE = 0.55, 0.9
 
@@ -113,8 +113,11 @@ def signatures(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(sign, _SIGNATURES)
 
 
-def closest_pairs(sketch: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Row pairs that tie similar sketches together: a widest spanning tree, and the closest partners of rows that have no sure one."""
+def closest_pairs(sketch: np.ndarray, band: int = 0) -> Iterator[tuple[int, int]]:
+    """Row pairs that tie similar sketches together: a widest spanning tree, and the closest partners of rows that have no sure one.
+
+    Partners that share an earlier band than ``band`` have met in its bucket.
+    """
     least, sure = int(_PLAUSIBLE * sketch.shape[1]), int(_SURE * sketch.shape[1])
     likeness, parent = np.full(len(sketch), -1), np.zeros(len(sketch), np.int64)
     waiting = np.ones(len(sketch), bool)
@@ -124,9 +127,11 @@ def closest_pairs(sketch: np.ndarray) -> Iterator[tuple[int, int]]:
         equal = (sketch == sketch[row]).sum(1)
         equal[row] = 0
         if least <= equal.max() < sure:
-            for other in np.argpartition(-equal, min(_PARTNERS, len(equal) - 1))[:_PARTNERS]:
-                if equal[other] >= least:
-                    yield row, int(other)
+            closest = np.argpartition(-equal, min(_PARTNERS, len(equal) - 1))[:_PARTNERS]
+            closest = closest[equal[closest] >= least]
+            earlier = (sketch[closest, : band * BAND_BINS] == sketch[row, : band * BAND_BINS]).reshape(len(closest), band, BAND_BINS)
+            for other in closest[~earlier.all(2).any(1)]:
+                yield row, int(other)
         closer = waiting & (equal > likeness)
         likeness[closer], parent[closer] = equal[closer], row
         row = int(np.where(waiting, likeness, -2).argmax())
@@ -142,8 +147,9 @@ def _bucket_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ids = rows.column("doc_id").to_numpy()
         sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
         group = np.stack([rows.column("key").to_numpy(), rows.column("block").to_numpy()], 1)
+        band = rows.column("band").to_numpy()
         cuts = np.flatnonzero(np.r_[True, (np.diff(group, axis=0) != 0).any(1), True])
-        found = {tuple(sorted((int(ids[a + i]), int(ids[a + j])))) for a, b in zip(cuts[:-1], cuts[1:]) for i, j in closest_pairs(sketch[a:b])}
+        found = {tuple(sorted((int(ids[a + i]), int(ids[a + j])))) for a, b in zip(cuts[:-1], cuts[1:]) for i, j in closest_pairs(sketch[a:b], int(band[a]))}
         a, b = zip(*found) if found else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
@@ -164,14 +170,14 @@ def _bucket_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def candidate_pairs(classes: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of ids worth comparing, from ``classes(doc_id, sketch, bands)``."""
     bucket = Window.partitionBy("key")
-    members = classes.select("doc_id", F.explode("bands").alias("key"))
+    members = classes.select("doc_id", F.posexplode("bands").alias("band", "key"))
     members = members.select("*", F.count("*").over(bucket).alias("n"), F.min("doc_id").over(bucket).alias("first"))
     pairs = members.where("n = 2 AND doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     larger = members.where("n > 2")
     # A very large bucket is split; its parts are tied together by its first class.
     block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BUCKET_BLOCK))
-    dealt = larger.select("key", block.alias("block"), "doc_id").join(classes.select("doc_id", "sketch"), "doc_id")
-    dealt = dealt.repartition("key", "block").sortWithinPartitions("key", "block").select("key", "block", "doc_id", "sketch")
+    dealt = larger.select("key", "band", block.alias("block"), "doc_id").join(classes.select("doc_id", "sketch"), "doc_id")
+    dealt = dealt.repartition("key", "block").sortWithinPartitions("key", "block").select("key", "band", "block", "doc_id", "sketch")
     return (
         pairs.union(larger.where(F.col("n") > BUCKET_BLOCK).select("first", "doc_id"))
         .union(dealt.mapInArrow(_bucket_pairs, "a bigint, b bigint"))
