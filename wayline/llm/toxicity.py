@@ -25,7 +25,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.llm.arrays import LOWER, SPACE, Texts, blocks, prefix_sums, span_hashes, sums_by, words
+from wayline.llm.arrays import LOWER, SPACE, Texts, blocks, mix, prefix_sums, span_hashes, sums_by, words
 from wayline.llm.tables import stored, table
 
 THRESHOLD = 0.3
@@ -80,9 +80,12 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text"):
         spans, _, _, terms = _word_terms(Texts.of(block.column("text")))
         toxic = block.column("toxic").to_numpy()
-        keys = np.unique(np.stack([np.tile(spans.text, len(terms)).astype(np.uint64), np.concatenate(terms)], 1), axis=0)
-        values, inverse = np.unique(keys[:, 1], return_inverse=True)
-        n_toxic = np.bincount(inverse, toxic[keys[:, 0].astype(np.int64)], minlength=len(values)).astype(np.int64)
+        owner, values = np.tile(spans.text, len(terms)), np.concatenate(terms)
+        # Each term counts once for a text.
+        once = np.unique(mix(values + owner.astype(np.uint64)), return_index=True)[1]
+        owner, values = owner[once], values[once]
+        values, inverse = np.unique(values, return_inverse=True)
+        n_toxic = np.bincount(inverse, toxic[owner], minlength=len(values)).astype(np.int64)
         total = np.bincount(inverse, minlength=len(values))
         yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n_toxic), pa.array(total - n_toxic)], ["term", "toxic", "other"])
 
