@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayline.llm.arrays import Texts, blocks, gather, mix, prefix_sums, span_hashes, window_hashes, words
@@ -109,7 +109,7 @@ def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, "text"):
+    for block in blocks((x.filter(x.column("anchors").is_valid()) for x in batches), "text"):
         _, hashes, owner, anchor, first, length, identity = _stretches(Texts.of(block.column("text")))
         lists = block.column("anchors")
         wanted = lists.flatten().to_numpy().view(np.uint64)
@@ -198,9 +198,11 @@ def without_repeated_windows(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     anchors = texts.where("doc_id IS NOT NULL").mapInArrow(_anchors, "doc_id bigint, anchor bigint")
-    ranges = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
-    shared = anchors.join(ranges, "anchor").groupBy(F.col("doc_id").alias("anchor_doc")).agg(F.collect_set("anchor").alias("anchors"))
-    stretches = texts.join(shared, F.col("doc_id") == F.col("anchor_doc")).select("doc_id", "text", "anchors").mapInArrow(_shared_stretches, "doc_id bigint, anchor bigint, stretch bigint, word_hashes binary")
+    same = Window.partitionBy("anchor")
+    shared = anchors.select("*", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high")).where("low < high")
+    shared = shared.groupBy(F.col("doc_id").alias("anchor_doc")).agg(F.collect_set("anchor").alias("anchors"))
+    # Both joins with the texts are outer ones, so that one shuffle of the texts serves both.
+    stretches = texts.join(shared, F.col("doc_id") == F.col("anchor_doc"), "left").select("doc_id", "text", "anchors").mapInArrow(_shared_stretches, "doc_id bigint, anchor bigint, stretch bigint, word_hashes binary")
     different = stretches.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("doc_id"), F.first("word_hashes").alias("word_hashes"))
     owners = different.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_index_shards, "stretch bigint, owners array<bigint>")
     # Only what makes some document lose words goes on.
