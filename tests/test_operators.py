@@ -44,3 +44,9 @@ def test_window_reduce_keeps_the_largest(spark):
     df = spark.createDataFrame(rows, "ts TIMESTAMP, key STRING, v BIGINT")
     out = window_reduce(df, "ts", "5 seconds", ["key"], F.col("v"), lambda a, b: F.greatest(a, b))
     assert sorted((r["window_start"], r["value"]) for r in out.collect()) == [(t0, 9), (t0 + dt.timedelta(seconds=5), 1)]
+
+
+def test_window_reduce_of_nulls_only(spark):
+    rows = spark.sql("SELECT timestamp'2025-01-01' AS ts, k, CAST(v AS INT) AS v FROM VALUES ('a', NULL), ('a', NULL), ('b', 3), ('b', NULL), ('b', 3) AS t(k, v)")
+    found = window_reduce(rows, "ts", "5 seconds", ["k"], F.col("v"), lambda a, b: a * b)
+    assert {x.k: x.value for x in found.collect()} == {"a": None, "b": 9}

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from wayline.operators.routes import RoutePattern, follow_chains, rules_frame
+from wayline.operators.routes import RULES_SCHEMA, RoutePattern, follow_chains, rules_frame
 from wayline.session import run_dir
 
 T0 = dt.datetime(2024, 1, 1)
@@ -165,3 +165,10 @@ def test_busy_product_across_many_buckets_agrees_with_brute_force(spark):
     got = {tuple(r) for r in chains.matches().select("prod_id", "start_key", "end_key", "n_middle").collect()}
     assert got == brute_force(rows, pattern)
     assert len(got) > 0
+
+
+@pytest.mark.parametrize("n_rules", [0, 1001])
+def test_any_number_of_rules(spark, tmp_path, n_rules):
+    legs = spark.createDataFrame([(1, i, 10 * i, x, y) for i, (x, y) in enumerate(["ab", "bc", "cd", "de", "ef", "fh"])], "prod_id bigint, key bigint, t bigint, src string, dst string").withColumn("t", F.timestamp_millis("t"))
+    rules = spark.createDataFrame([(i, "a", "h", 4, 1000) for i in range(n_rules)], RULES_SCHEMA)
+    assert follow_chains(spark, legs, rules, str(tmp_path / "work")).matches().count() == n_rules

@@ -1,6 +1,8 @@
 """Tokenizers follow the JDK's String.split rule for one-character
 delimiters: trailing empty tokens dropped, all others kept."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +76,10 @@ def test_renderings(spark):
     assert [r["wc"] for r in rows] == ["w : 2", " : 3"]
     assert [r["t"] for r in rows] == ["(w,2)", "(,3)"]
     assert [r["tr"] for r in rows] == ["Transport{prodId=1, from=a, to=null}", "Transport{prodId=1, from=null, to=b}"]
+
+
+def test_long_runs_of_whitespace_take_linear_time(spark):
+    began = time.monotonic()
+    rows = spark.createDataFrame([("a" + " " * 200_000 + "b",)], "value string").select(F.size(split_whitespace("value")).alias("n"))
+    assert rows.first().n == 200_001
+    assert time.monotonic() - began < 20

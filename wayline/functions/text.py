@@ -34,8 +34,7 @@ def java_split(col: Column | str, delimiters: str) -> Column:
     """
     value = F.col(col) if isinstance(col, str) else col
     cls = _char_class(delimiters)
-    # \z is the true end of input; Java's $ would also match before a final \n.
-    body = F.regexp_replace(value, cls + "+\\z", "")
+    body = F.rtrim(value, F.lit(delimiters))
     empty = F.array().cast("array<string>")
     return (
         F.when(value == "", F.array(F.lit("")))
@@ -52,6 +51,3 @@ def split_whitespace(col: Column | str) -> Column:
 def split_space(col: Column | str) -> Column:
     """Tokens of ``col`` split at each space (U+0020) only."""
     return java_split(col, " ")
-
-
-SPLITTERS = {"whitespace": split_whitespace, "space": split_space}

@@ -195,7 +195,9 @@ def legs_quality(legs: DataFrame, late_after_hours: int = 1) -> DataFrame:
         F.count_if(bad("src") | bad("dst")).alias("n_bad_location"),
         F.count_if(late).alias("n_late"),
     )
-    per_day = per_time.groupBy(F.to_date("ts").alias("day")).agg(
+    # Days of UTC, whatever the session's zone.
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int"))
+    per_day = per_time.groupBy(day.alias("day")).agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.sum("n_legs").cast("bigint").alias("n_legs"),
         F.sum("n_null_src").cast("bigint").alias("n_null_src"),

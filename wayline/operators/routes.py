@@ -37,9 +37,6 @@ from pyspark.sql import functions as F
 from wayline.functions.render import stage_text
 from wayline.operators.legs import DEFAULT_BUCKET_SECONDS, next_departures
 
-# Rules are configuration rows; this bounds how many are read to the driver.
-MAX_RULES = 1000
-
 RULES_SCHEMA = "rule_id BIGINT, origin STRING, destination STRING, min_middle INT, within_ms BIGINT"
 
 
@@ -115,13 +112,11 @@ def _pointer_partitions(spark: SparkSession, pointers: DataFrame) -> int:
     return parts
 
 
-def _check_rules(rules: DataFrame) -> list[str]:
-    """Distinct destinations of the rules, read after checking the rule
-    count against ``MAX_RULES`` (the rules are broadcast to every task)."""
-    rows = rules.select("destination").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} route rules")
-    return sorted({r["destination"] for r in rows}, key=str)
+def _destinations(rules: DataFrame) -> list[str]:
+    """Distinct destinations of the rules.  Without rules the standard one
+    stands in, so that the pointer table keeps its shape."""
+    rows = rules.select("destination").distinct().collect()
+    return sorted({r["destination"] for r in rows}, key=str) or [RoutePattern.destination]
 
 
 def follow_chains(
@@ -139,18 +134,16 @@ def follow_chains(
     incremental jobs use it to recompute only the starts a batch affects.
     """
     rules = rules.select(*[c.split()[0] for c in RULES_SCHEMA.split(", ")])
-    destinations = _check_rules(rules)
+    destinations = _destinations(rules)
     pointers = next_departures(legs, destinations, bucket_seconds)
     ends = F.create_map(*[x for i, d in enumerate(destinations) for x in (F.lit(d), F.col(f"to_{i}"))])
     staged_pointers = pointers.select("prod_id", "key", "t", "src", "dst", "nxt", ends.alias("ends")).persist()
     parts = _pointer_partitions(spark, staged_pointers)
     pointers = staged_pointers.repartition(parts, "prod_id", "key").persist()
 
-    rule_cols = F.broadcast(
-        rules.select(
-            "rule_id", "origin", "destination", "min_middle",
-            (F.col("within_ms") * 1000).alias("within_us"),
-        )
+    rule_cols = rules.select(
+        "rule_id", "origin", "destination", "min_middle",
+        (F.col("within_ms") * 1000).alias("within_us"),
     )
     starts = pointers.join(rule_cols, pointers["src"].eqNullSafe(rule_cols["origin"]))
     if starts_where is not None:

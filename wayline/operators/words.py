@@ -113,7 +113,7 @@ def window_reduce(
     """Combine the ``value`` of each key's rows in a window pairwise with
     ``merge``, which must be associative and commutative (rows meet in no
     fixed order after a shuffle).  Returns ``window_start, window_end,
-    *keys, value``.
+    *keys, value``.  Null values are left out; a group of nulls gives null.
 
     Rows are spread over ``salt_buckets`` sub-groups by a hash of the whole
     row; each sub-group is reduced, then the partial results are reduced, so
@@ -123,7 +123,7 @@ def window_reduce(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salt_buckets)))
 
     def fold(values: Column) -> Column:
-        return F.aggregate(F.slice(values, 2, F.size(values)), F.element_at(values, 1), merge)
+        return F.aggregate(F.slice(values, 2, F.size(values)), F.get(values, F.lit(0)), merge)
 
     parts = salted.groupBy(win.alias("w"), *keys, "_salt").agg(F.collect_list(value).alias("_values"))
     parts = parts.select("w", *keys, fold(F.col("_values")).alias("_partial"))

@@ -7,7 +7,6 @@ never doubles it.  Reading the table back drops the ``batch`` column.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,15 +47,6 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return df.drop("batch") if "batch" in df.columns else df
 
 
-def appending(table: str, transform: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes ``transform(batch)``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(transform(batch), table, batch_id)
-
-    return write
-
-
 def carried_before(spark: SparkSession, root: str, batch_id: int):
     """The value ``carry`` saved by the newest micro-batch before
     ``batch_id`` (None if there is none): state that a ``foreachBatch``

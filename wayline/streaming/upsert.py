@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayline.session import glob_exists
 
 
 class KeyedTable:
@@ -57,6 +56,3 @@ class KeyedTable:
         kept = base.join(scope.select(*scope_cols).distinct(), list(scope_cols), "left_anti")
         result = kept.unionByName(rows.select(*base.columns))
         result.write.mode("overwrite").parquet(f"{self.root}/v={int(batch_id)}")
-
-    def exists(self) -> bool:
-        return glob_exists(self.spark, f"{self.root}/v=*/_SUCCESS")
