@@ -26,6 +26,8 @@ from wayline.llm.tables import table
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
 SHARD_SYMBOLS = 1 << 20
+#: Bytes of a word's hash that go to its shard.
+HASH_BYTES = 6
 
 
 class FullTextIndex:
@@ -101,24 +103,39 @@ def _stretches(texts: Texts) -> tuple:
     return spans, hashes, owner[begins], least[begins], first, length, identity
 
 
-def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's different stretches, by identity only."""
     for block in blocks(batches, "text"):
-        _, _, owner, anchor, *_ = _stretches(Texts.of(block.column("text")))
-        pairs = np.unique(np.stack([owner.astype(np.uint64), anchor], 1), axis=0) if len(owner) else np.zeros((0, 2), np.uint64)
-        yield pa.RecordBatch.from_arrays([block.column("doc_id").take(pa.array(pairs[:, 0].astype(np.int64))), pa.array(pairs[:, 1].copy().view(np.int64))], ["doc_id", "anchor"])
+        *_, owner, anchor, _, _, identity = _stretches(Texts.of(block.column("text")))
+        once = np.unique(_owned(owner, identity), return_index=True)[1]
+        yield pa.RecordBatch.from_arrays(
+            [block.column("doc_id").take(pa.array(owner[once])), pa.array(anchor[once].view(np.int64)), pa.array(identity[once].view(np.int64))],
+            ["doc_id", "anchor", "stretch"],
+        )
+
+
+def _owned(owner: np.ndarray, identity: np.ndarray) -> np.ndarray:
+    """One key for a stretch in one text of a block."""
+    return mix(identity + mix(owner.astype(np.uint64)))
 
 
-def _shared_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks((x.filter(x.column("anchors").is_valid()) for x in batches), "text"):
+def _wanted_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of those stretches that each document's list names."""
+    for block in blocks((x.filter(x.column("wanted").is_valid()) for x in batches), "text"):
         _, hashes, owner, anchor, first, length, identity = _stretches(Texts.of(block.column("text")))
-        lists = block.column("anchors")
-        wanted = lists.flatten().to_numpy().view(np.uint64)
-        keep = np.isin(anchor, wanted)
-        owner, anchor, first, length, identity = (x[keep] for x in (owner, anchor, first, length, identity))
-        data = gather(hashes, first, length).tobytes()
-        ends = np.r_[0, np.cumsum(length) * 8].tolist()
+        lists = block.column("wanted")
+        wanted = _owned(lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy().view(np.uint64))
+        keys, once = np.unique(_owned(owner, identity), return_index=True)
+        keep = once[np.isin(keys, wanted)]
+        ends = np.r_[0, np.cumsum(length[keep]) * HASH_BYTES].tolist()
+        data = gather(hashes, first[keep], length[keep]).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
         yield pa.RecordBatch.from_arrays(
-            [block.column("doc_id").take(pa.array(owner)), pa.array(anchor.view(np.int64)), pa.array(identity.view(np.int64)), pa.array([data[a:b] for a, b in zip(ends[:-1], ends[1:])], pa.binary())],
+            [
+                block.column("doc_id").take(pa.array(owner[keep])),
+                pa.array(anchor[keep].view(np.int64)),
+                pa.array(identity[keep].view(np.int64)),
+                pa.array([data[a:b] for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
+            ],
             ["doc_id", "anchor", "stretch", "word_hashes"],
         )
 
@@ -130,8 +147,10 @@ def _index_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     def search(rows: pa.Table) -> pa.RecordBatch:
         ids, docs = rows.column("stretch").to_numpy(), rows.column("doc_id").to_numpy()
         data = rows.column("word_hashes").to_pylist()
-        length = np.array([len(x) // 8 for x in data])
-        symbols = np.unique(np.frombuffer(b"".join(data), np.uint64), return_inverse=True)[1] + 1
+        length = np.array([len(x) // HASH_BYTES for x in data])
+        hashes = np.zeros((int(length.sum()), 8), np.uint8)
+        hashes[:, :HASH_BYTES] = np.frombuffer(b"".join(data), np.uint8).reshape(-1, HASH_BYTES)
+        symbols = np.unique(hashes.view(np.uint64).ravel(), return_inverse=True)[1] + 1
         text = np.insert(symbols, np.cumsum(length), 0)
         begin = np.cumsum(length + 1) - length - 1
         n_windows = length - WINDOW_WORDS + 1
@@ -159,7 +178,7 @@ def _index_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 last = np.flatnonzero(anchor != anchor[-1])
                 run = int(last[-1]) + 1 if len(last) else len(batch)
             kept.append(batch.slice(0, run))
-            size += sum(map(len, kept[-1].column("word_hashes").to_pylist())) // 8
+            size += sum(map(len, kept[-1].column("word_hashes").to_pylist())) // HASH_BYTES
             batch = batch.slice(run)
     if kept:
         yield search(pa.Table.from_batches(kept))
@@ -173,10 +192,10 @@ def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
         for i, (doc, found) in enumerate(zip(block.column("doc_id").to_pylist(), block.column("found").to_pylist())):
             if found and doc is not None:
-                owners = {x["stretch"]: x["owners"] for x in found}
+                lost = {x["stretch"]: x["lost"] for x in found}
                 for j in range(cuts[i], cuts[i + 1]):
-                    for k, other in enumerate(owners.get(int(identity[j].view(np.int64)), ())):
-                        if other < doc:
+                    for k, goes in enumerate(lost.get(int(identity[j].view(np.int64)), ())):
+                        if goes:
                             covered[first[j] + k] += 1
                             covered[first[j] + k + WINDOW_WORDS] -= 1
         gone = np.cumsum(covered[:-1]) > 0
@@ -197,17 +216,20 @@ def without_repeated_windows(documents: DataFrame) -> DataFrame:
     neither lose words nor make others lose them.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    anchors = texts.where("doc_id IS NOT NULL").mapInArrow(_anchors, "doc_id bigint, anchor bigint")
+    places = texts.where("doc_id IS NOT NULL").mapInArrow(_places, "doc_id bigint, anchor bigint, stretch bigint")
     same = Window.partitionBy("anchor")
-    shared = anchors.select("*", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high")).where("low < high")
-    shared = shared.groupBy(F.col("doc_id").alias("anchor_doc")).agg(F.collect_set("anchor").alias("anchors"))
+    shared = places.select("*", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high")).where("low < high")
+    # Only the first document with a stretch sends its words to the shard.
+    firsts = shared.withColumn("holder", F.min("doc_id").over(Window.partitionBy("anchor", "stretch"))).where("doc_id = holder")
+    wanted = firsts.groupBy(F.col("doc_id").alias("first_doc")).agg(F.collect_list("stretch").alias("wanted"))
     # Both joins with the texts are outer ones, so that one shuffle of the texts serves both.
-    stretches = texts.join(shared, F.col("doc_id") == F.col("anchor_doc"), "left").select("doc_id", "text", "anchors").mapInArrow(_shared_stretches, "doc_id bigint, anchor bigint, stretch bigint, word_hashes binary")
-    different = stretches.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("doc_id"), F.first("word_hashes").alias("word_hashes"))
+    held = texts.join(wanted, F.col("doc_id") == F.col("first_doc"), "left").select("doc_id", "text", "wanted")
+    different = held.mapInArrow(_wanted_stretches, "doc_id bigint, anchor bigint, stretch bigint, word_hashes binary")
     owners = different.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_index_shards, "stretch bigint, owners array<bigint>")
-    # Only what makes some document lose words goes on.
-    losing = stretches.select("doc_id", "stretch").distinct().join(owners, "stretch").where(F.array_min("owners") < F.col("doc_id"))
-    found = losing.groupBy(F.col("doc_id").alias("found_doc")).agg(F.collect_list(F.struct("stretch", "owners")).alias("found"))
+    # The smallest document around an anchor loses nothing there; of the others, only stretches with a loss go on.
+    losing = shared.where("doc_id > low").select("doc_id", "stretch").join(owners, "stretch").where(F.array_min("owners") < F.col("doc_id"))
+    lost = F.transform("owners", lambda owner: owner < F.col("doc_id")).alias("lost")
+    found = losing.select("doc_id", F.struct("stretch", lost).alias("part")).groupBy(F.col("doc_id").alias("found_doc")).agg(F.collect_list("part").alias("found"))
     return texts.join(found, F.col("doc_id") == F.col("found_doc"), "left").select("doc_id", "text", "found").mapInArrow(_remove, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string")
 
 
