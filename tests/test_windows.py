@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from wayline.operators.words import word_counts
@@ -114,3 +115,23 @@ def test_stream_equals_batch_on_real_feed(spark, data_dir):
 
     n_tokens = lines.select(F.sum(F.size(split_whitespace("value")))).first()[0]
     assert streamed.agg(F.sum("count")).first()[0] == n_tokens
+
+
+@pytest.mark.parametrize("job", ["wordcount_tumbling", "wordcount_sliding", "wordcount_apply"])
+def test_lines_count_in_whatever_order_files_arrive_and_across_stops(spark, scratch_dir, data_dir, job):
+    from wayline.plans import wordcount
+    from wayline.sources.tables import read_line_feed
+
+    count = getattr(wordcount, job)
+    feed = read_line_feed(spark, f"{data_dir}/sf0.001/line_feed.parquet").where("line_id % 7 = 0").persist()
+    folder = f"{scratch_dir}/line_feed.parquet"
+    run = StreamRun(f"{scratch_dir}/run")
+    # One file per producer group: each spans the whole feed's time.
+    for group in range(3):
+        feed.where(F.pmod(F.xxhash64("channel"), F.lit(3)) == group).coalesce(1).write.mode("append").parquet(folder)
+        if group:
+            streamed = count(spark, scratch_dir, run=run, max_files_per_trigger=1)
+    feed.write.parquet(f"{scratch_dir}/whole/line_feed.parquet")
+    whole = count(spark, f"{scratch_dir}/whole")
+    assert sorted(streamed.collect()) == sorted(whole.collect())
+    assert whole.count() > 0

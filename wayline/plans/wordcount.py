@@ -1,12 +1,13 @@
 """Word counts over the line feed, as streams that land in tables.
 
-Every job reads ``line_feed`` as a file stream with its declared schema,
-counts tokens per window of arrival time (``received_at``) or producer time
-(``event_time``), emits each window once when the watermark passes its end,
-and writes the rows to a table under the session's checkpoint folder.  A
-replay of stored files ends with an end-of-input marker so the last windows
-are emitted too (see ``wayline.streaming.runner``).  The returned DataFrame
-reads that table.
+Every job reads ``line_feed`` as a file stream with its declared schema and
+lands the counts of each micro-batch in a table; readers get their sums.  A
+line thus counts whenever its file arrives: no watermark decides that a window
+is over, and no window waits in state.  Once the source is drained, the job
+returns every window once.
+
+Started again with the same ``run``, a job reads the files that have come
+since, and returns the counts of all files so far.
 """
 
 from __future__ import annotations
@@ -18,22 +19,40 @@ from pyspark.sql import functions as F
 
 from wayline.functions.render import tuple_line, word_count_line
 from wayline.functions.text import split_space, split_whitespace
-from wayline.operators.words import Splitter, tokens, word_counts
-from wayline.sources.tables import LINE_FEED_SCHEMA, read_line_feed, stream_line_feed, table_path
-from wayline.streaming.batches import read_batches, write_batch, write_text_batch
-from wayline.streaming.runner import StreamRun, drop_end_marker, replay, run_stream
+from wayline.operators.words import Splitter, tokens, window_counts, word_counts
+from wayline.session import run_dir
+from wayline.sources.tables import read_line_feed, stream_line_feed, table_path
+from wayline.streaming.batches import read_batches, write_batch
+from wayline.streaming.runner import StreamRun, run_stream
 from wayline.streaming.upsert import KeyedTable
 
-# Arrival stamps are set by the receiver in arrival order; this delay only
-# absorbs small disorder between files of a replay.
-ARRIVAL_DELAY = "5 seconds"
+def _landed_counts(
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    size: str,
+    slide: str | None,
+    count: Callable[[DataFrame, str], DataFrame],
+    keys: tuple[str, ...] = (),
+    run: StreamRun | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Land ``count(lines, pane)`` per micro-batch and return its sums per window.
 
-WORD_COUNT_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT"
+    A pane is as long as the slide, so a token is stored once, however many
+    windows it falls in.
+    """
+    run = run or StreamRun.new(spark, name)
+    pane = slide or size
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(count(batch, pane), run.table, batch_id)
 
-def arrival_lines(source: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Lines with a watermark on their arrival stamp, end marker removed."""
-    return drop_end_marker(source.withWatermark("received_at", delay), "received_at")
+    lines = stream_line_feed(spark, table_path(tables_dir, "line_feed"), max_files_per_trigger=max_files_per_trigger)
+    run_stream(lines, run, foreach_batch=write)
+    schema = ", ".join(["window_start TIMESTAMP, window_end TIMESTAMP", *(f"{k} STRING" for k in keys), "word STRING, count BIGINT"])
+    panes = read_batches(spark, run.table, schema)
+    return window_counts(panes, "window_start", size, slide, (*keys, "word"), F.col("count"))
 
 
 def _counts_job(
@@ -44,179 +63,117 @@ def _counts_job(
     slide: str | None,
     splitter: Splitter,
     keys: tuple[str, ...] = (),
+    **options: StreamRun | int | None,
 ) -> DataFrame:
-    def build(source: DataFrame) -> DataFrame:
-        return word_counts(arrival_lines(source), "received_at", size, slide, splitter, keys)
+    def count(lines: DataFrame, pane: str) -> DataFrame:
+        return word_counts(lines, "received_at", pane, None, splitter, keys)
 
-    run = replay(spark, name, table_path(tables_dir, "line_feed"), LINE_FEED_SCHEMA, build)
-    return spark.read.parquet(run.table)
+    return _landed_counts(spark, tables_dir, name, size, slide, count, keys, **options)
 
 
-def wordcount_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
+def wordcount_tumbling(spark: SparkSession, tables_dir: str, **options: StreamRun | int | None) -> DataFrame:
     """Whitespace-split words per 5-second tumbling window of arrival time."""
-    return _counts_job(spark, tables_dir, "wordcount_tumbling", "5 seconds", None, split_whitespace)
+    return _counts_job(spark, tables_dir, "wordcount_tumbling", "5 seconds", None, split_whitespace, **options)
 
 
-def wordcount_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
+def wordcount_sliding(spark: SparkSession, tables_dir: str, **options: StreamRun | int | None) -> DataFrame:
     """Whitespace-split words per 5-second window sliding every second."""
-    return _counts_job(spark, tables_dir, "wordcount_sliding", "5 seconds", "1 second", split_whitespace)
+    return _counts_job(spark, tables_dir, "wordcount_sliding", "5 seconds", "1 second", split_whitespace, **options)
 
 
-def wordcount_tuple(spark: SparkSession, tables_dir: str) -> DataFrame:
+def wordcount_tuple(spark: SparkSession, tables_dir: str, **options: StreamRun | int | None) -> DataFrame:
     """Space-split words per 5-second tumbling window of arrival time."""
-    return _counts_job(spark, tables_dir, "wordcount_tuple", "5 seconds", None, split_space)
+    return _counts_job(spark, tables_dir, "wordcount_tuple", "5 seconds", None, split_space, **options)
 
 
-def wordcount_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def wordcount_by_channel(spark: SparkSession, tables_dir: str, **options: StreamRun | int | None) -> DataFrame:
     """Whitespace-split words per producer channel and 5-second window."""
     return _counts_job(
-        spark, tables_dir, "wordcount_by_channel", "5 seconds", None, split_whitespace, ("channel",)
-    ).select("window_start", "window_end", "channel", "word", "count")
+        spark, tables_dir, "wordcount_by_channel", "5 seconds", None, split_whitespace, ("channel",), **options
+    )
 
 
-def wordcount_sliding_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def wordcount_sliding_hour(spark: SparkSession, tables_dir: str, **options: StreamRun | int | None) -> DataFrame:
     """Whitespace-split words per one-hour window sliding every minute."""
-    return _counts_job(spark, tables_dir, "wordcount_sliding_hour", "1 hour", "1 minute", split_whitespace)
+    return _counts_job(spark, tables_dir, "wordcount_sliding_hour", "1 hour", "1 minute", split_whitespace, **options)
 
 
 def window_fold_counts(records: DataFrame, time_col: str, size: str, salt_buckets: int = 16) -> DataFrame:
     """Counts computed by a whole-window function over each word's records.
 
-    The function folds the list of ``(word, 1)`` records of one word and
-    window into a count.  So that a very frequent word's window is never
+    The function folds the list of ones that one word has in a window into a
+    count; the word itself is the key and isn't repeated in the list.  So that a very frequent word's window is never
     gathered into one task, records are first split into ``salt_buckets``
     sub-lists by a hash of the line; the function folds each sub-list and the
     partial results are added.
     """
     salted = records.withColumn("_salt", F.pmod(F.xxhash64("line_id", "position"), F.lit(salt_buckets)))
     parts = salted.groupBy(F.window(time_col, size).alias("w"), "word", "_salt").agg(
-        F.collect_list(F.struct(F.col("word"), F.lit(1).cast("bigint").alias("one"))).alias("records")
-    )
-    folded = parts.withColumn(
-        "partial", F.aggregate("records", F.lit(0).cast("bigint"), lambda acc, r: acc + r["one"])
+        F.collect_list(F.lit(1)).alias("ones")
     )
+    folded = parts.withColumn("partial", F.aggregate("ones", F.lit(0).cast("bigint"), lambda total, one: total + one))
     return folded.groupBy("w", "word").agg(F.sum("partial").cast("bigint").alias("count")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"
     )
 
 
-def wordcount_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+def wordcount_apply(spark: SparkSession, tables_dir: str, **options: StreamRun | int | None) -> DataFrame:
     """Space-split counts per 5-second window through a whole-window function."""
 
-    def build(source: DataFrame) -> DataFrame:
-        toks = tokens(arrival_lines(source), split_space, keep=("received_at", "line_id"), with_position=True)
-        return window_fold_counts(toks, "received_at", "5 seconds")
+    def count(lines: DataFrame, pane: str) -> DataFrame:
+        toks = tokens(lines, split_space, keep=("received_at", "line_id"), with_position=True)
+        return window_fold_counts(toks, "received_at", pane)
 
-    run = replay(spark, "wordcount_apply", table_path(tables_dir, "line_feed"), LINE_FEED_SCHEMA, build)
-    return spark.read.parquet(run.table)
+    return _landed_counts(spark, tables_dir, "wordcount_apply", "5 seconds", None, count, **options)
 
 
-def _printed_job(
-    spark: SparkSession,
-    tables_dir: str,
-    name: str,
-    slide: str | None,
-    splitter: Splitter,
-    render: Callable,
-) -> DataFrame:
-    """Counts rendered as text lines; each micro-batch's lines are written to
-    a text folder by one writer, and kept with their windows in a table."""
-
-    def build(source: DataFrame) -> DataFrame:
-        counts = word_counts(arrival_lines(source), "received_at", "5 seconds", slide, splitter)
-        return counts.select("window_start", "window_end", render("word", "count").alias("line"))
-
-    def sink(run: StreamRun):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            write_text_batch(batch, f"{run.root}/text", batch_id)
-            write_batch(batch, run.table, batch_id)
-            batch.unpersist()
-
-        return write
+def _printed(counts: DataFrame, name: str, render: Callable) -> DataFrame:
+    """``counts`` rendered as text lines: a table written by all tasks, and a
+    text folder that one writer fills from it."""
+    spark = counts.sparkSession
+    folder = run_dir(spark, name)
+    counts.select("window_start", "window_end", render("word", "count").alias("line")).write.parquet(f"{folder}/table")
+    lines = spark.read.parquet(f"{folder}/table")
+    lines.select("line").coalesce(1).write.text(f"{folder}/text")
+    return lines
 
-    run = replay(spark, name, table_path(tables_dir, "line_feed"), LINE_FEED_SCHEMA, build, foreach_batch=sink)
-    return read_batches(spark, run.table, "window_start TIMESTAMP, window_end TIMESTAMP, line STRING")
 
-
-def wordcount_sliding_print(spark: SparkSession, tables_dir: str) -> DataFrame:
+def wordcount_sliding_print(spark: SparkSession, tables_dir: str, **options: StreamRun | int | None) -> DataFrame:
     """Sliding 5 s / 1 s counts as ``word : count`` lines."""
-    return _printed_job(spark, tables_dir, "wordcount_sliding_print", "1 second", split_whitespace, word_count_line)
+    counts = _counts_job(spark, tables_dir, "wordcount_sliding_print", "5 seconds", "1 second", split_whitespace, **options)
+    return _printed(counts, "wordcount_sliding_lines", word_count_line)
 
 
-def wordcount_tuple_print(spark: SparkSession, tables_dir: str) -> DataFrame:
+def wordcount_tuple_print(spark: SparkSession, tables_dir: str, **options: StreamRun | int | None) -> DataFrame:
     """Space-split 5 s tumbling counts as ``(word,count)`` lines."""
-    return _printed_job(spark, tables_dir, "wordcount_tuple_print", None, split_space, tuple_line)
-
-
-def top_words_tumbling(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent whitespace-split words per 5-second window.
-
-    A closed window reaches the sink with all its words in one micro-batch,
-    so ranking inside the batch ranks the whole window."""
+    counts = _counts_job(spark, tables_dir, "wordcount_tuple_print", "5 seconds", None, split_space, **options)
+    return _printed(counts, "wordcount_tuple_lines", tuple_line)
 
-    def build(source: DataFrame) -> DataFrame:
-        return word_counts(arrival_lines(source), "received_at", "5 seconds")
 
-    def sink(run: StreamRun):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            order = Window.partitionBy("window_start").orderBy(F.desc("count"), F.col("word"))
-            ranked = batch.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-            write_batch(ranked.select("window_start", "window_end", "rank", "word", "count"), run.table, batch_id)
+def top_words_tumbling(spark: SparkSession, tables_dir: str, k: int = 10, **options: StreamRun | int | None) -> DataFrame:
+    """The ``k`` most frequent whitespace-split words per 5-second window."""
+    counts = _counts_job(spark, tables_dir, "top_words_tumbling", "5 seconds", None, split_whitespace, **options)
+    order = Window.partitionBy("window_start").orderBy(F.desc("count"), F.col("word"))
+    ranked = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return ranked.select("window_start", "window_end", "rank", "word", "count")
 
-        return write
 
-    run = replay(spark, "top_words_tumbling", table_path(tables_dir, "line_feed"), LINE_FEED_SCHEMA, build, foreach_batch=sink)
-    return read_batches(
-        spark, run.table, "window_start TIMESTAMP, window_end TIMESTAMP, rank INT, word STRING, count BIGINT"
-    )
-
-
-def distinct_words_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def distinct_words_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01, **options: StreamRun | int | None) -> DataFrame:
     """Per one-minute window: exact token count and a HyperLogLog++ estimate
     of distinct words (relative standard deviation ``rsd``)."""
-
-    def build(source: DataFrame) -> DataFrame:
-        toks = tokens(arrival_lines(source), split_whitespace)
-        return toks.groupBy(F.window("received_at", "1 minute").alias("w")).agg(
-            F.count(F.lit(1)).alias("n_tokens"),
-            F.approx_count_distinct("word", rsd).cast("double").alias("n_words_est"),
-        ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_tokens", "n_words_est")
-
-    run = replay(spark, "distinct_words_approx", table_path(tables_dir, "line_feed"), LINE_FEED_SCHEMA, build)
-    return spark.read.parquet(run.table)
+    counts = _counts_job(spark, tables_dir, "distinct_words_approx", "1 minute", None, split_whitespace, **options)
+    return counts.groupBy("window_start", "window_end").agg(
+        F.sum("count").alias("n_tokens"), F.approx_count_distinct("word", rsd).cast("double").alias("n_words_est")
+    )
 
 
-def heavy_hitters_approx(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+def heavy_hitters_approx(spark: SparkSession, tables_dir: str, share: float = 0.01, **options: StreamRun | int | None) -> DataFrame:
     """Per one-minute window, every word holding more than ``share`` of the
-    window's tokens, with its count.
-
-    Words are counted with a partial aggregation before the shuffle, so the
-    counts are exact; the window's total is summed from them when the window
-    closes."""
-
-    def build(source: DataFrame) -> DataFrame:
-        return word_counts(arrival_lines(source), "received_at", "1 minute")
-
-    def sink(run: StreamRun):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            totals = batch.groupBy("window_start").agg(F.sum("count").alias("n_tokens"))
-            hitters = batch.join(totals, "window_start").filter(F.col("count") > F.col("n_tokens") * share)
-            write_batch(
-                hitters.select(
-                    "window_start", "window_end", F.col("n_tokens").cast("bigint"), "word",
-                    F.col("count").alias("count_est"),
-                ),
-                run.table,
-                batch_id,
-            )
-
-        return write
-
-    run = replay(spark, "heavy_hitters_approx", table_path(tables_dir, "line_feed"), LINE_FEED_SCHEMA, build, foreach_batch=sink)
-    return read_batches(
-        spark, run.table, "window_start TIMESTAMP, window_end TIMESTAMP, n_tokens BIGINT, word STRING, count_est BIGINT"
-    )
+    window's tokens, with its exact count."""
+    counts = _counts_job(spark, tables_dir, "heavy_hitters_approx", "1 minute", None, split_whitespace, **options)
+    totals = counts.groupBy("window_start").agg(F.sum("count").alias("n_tokens"))
+    hitters = counts.join(totals, "window_start").filter(F.col("count") > F.col("n_tokens") * share)
+    return hitters.select("window_start", "window_end", "n_tokens", "word", F.col("count").alias("count_est"))
 
 
 WORD_TOTALS_SCHEMA = "word STRING, count BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP"

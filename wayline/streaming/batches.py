@@ -30,11 +30,6 @@ def write_batch(
     writer.parquet(batch_folder(table, batch_id))
 
 
-def write_text_batch(lines: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's ``line`` column as text through one writer."""
-    lines.select("line").coalesce(1).write.mode("overwrite").text(batch_folder(folder, batch_id))
-
-
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All micro-batch folders of ``table`` as one DataFrame with ``schema``
     (empty when no batch wrote rows)."""
