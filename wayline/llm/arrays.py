@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 1 << 13
 
 _BASE = 0x94D049BB133111EB
@@ -41,7 +41,7 @@ def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash's base and of its inverse, at least ``n`` of them."""
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, BLOCK_BYTES + 1)
+        size = max(n, 2 * len(_powers[0]), BLOCK_BYTES + 1)
         inverse = pow(_BASE, -1, 1 << 64)
         _powers = tuple(np.cumprod(np.r_[np.uint64(1), np.full(size - 1, x, np.uint64)]) for x in (_BASE, inverse))
     return _powers
@@ -84,13 +84,16 @@ class Spans:
         return np.diff(self.first)
 
 
-def blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of a block take few MB; a longer text is a block by itself."""
+def blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of a block take at most ``size`` bytes; a longer text is a block by itself.
+
+    Arrays made from a block take some hundred times its size, so small blocks keep workers small.
+    """
     for batch in batches:
         offsets = Texts.of(batch.column(column)).offsets
         row = 0
         while row < len(batch):
-            end = int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, side="right")) - 1
+            end = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
             end = min(max(end, row + 1), row + BLOCK_ROWS, len(batch))
             yield batch.slice(row, end - row)
             row = end
