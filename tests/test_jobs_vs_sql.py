@@ -25,6 +25,8 @@ BATCH_JOBS = [
     (routes.route_starts_unmatched, "stranded_route_starts"),
     (routes.route_match_legs, "route_match_leg_rows"),
     (routes.route_match_print, "route_match_lines"),
+    (routes.route_patterns_custom, "routes_of_custom_patterns"),
+    (routes.route_waits_by_location, "waits_on_standard_routes"),
 ]
 
 STREAM_JOBS = [

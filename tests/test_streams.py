@@ -31,6 +31,16 @@ def test_merge_table_equals_batch_routes(spark, split_tables):
     assert_same_rows(got.toPandas(), duckdb_result(expected_sql("standard_routes"), src))
 
 
+def test_arrival_order_routes_from_files_in_any_order(spark, data_dir, tmp_path):
+    """Each file reaches over the whole month, so most legs come long after later ones."""
+    src = f"{data_dir}/sf0.01"
+    legs = read_legs(spark, f"{src}/legs.parquet")
+    for part in range(3):
+        legs.filter(F.pmod(F.xxhash64("leg_id"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/legs.parquet")
+    got = streams.route_detection_arrival(spark, str(tmp_path), max_files_per_trigger=1)
+    assert_same_rows(got.toPandas(), duckdb_result(expected_sql("routes_by_recording_time"), src))
+
+
 def test_event_time_routes_over_many_batches(spark, split_tables):
     src, tables = split_tables
     got = streams.route_detection_stream(spark, tables, max_files_per_trigger=1)

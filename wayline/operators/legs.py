@@ -64,6 +64,8 @@ def next_departures(
     legs: DataFrame,
     destinations: Sequence[str] = (),
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    fits: Sequence[Column] = (),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """For every leg, the product's first later leg departing where it arrived.
 
@@ -71,7 +73,9 @@ def next_departures(
     product.  Locations compare null-safely (a null ``dst`` connects to a null
     ``src``).  Returns the input columns plus ``nxt`` (``struct<t, key>`` of
     that leg, or null) and, for each destination ``d`` in ``destinations``,
-    ``to_<i>``: the first later such leg whose own ``dst`` is ``d``.
+    ``to_<i>``: the first later such leg whose own ``dst`` is ``d``.  For each
+    Boolean column of ``fits`` over ``legs``, ``fit_<i>`` is the first later
+    such leg for which it is true.  Columns named in ``keep`` stay.
 
     Each leg becomes an arrival event at its ``dst`` and a departure event at
     its ``src``.  Within a (product, location, time bucket) the events are
@@ -80,8 +84,9 @@ def next_departures(
     nearest later bucket, found by the same scan over one summary row per
     bucket.  Work is linear and no task holds more than one bucket.
     """
-    dests = list(destinations)
-    base = legs.select("prod_id", "key", "t", "src", "dst")
+    tests = [f"_fits_{i}" for i in range(len(fits))]
+    own = ["src", "dst", *keep]
+    base = legs.select("prod_id", "key", "t", *own, *[fit.alias(name) for fit, name in zip(fits, tests)])
     # One arrival event at dst and one departure event at src per leg, from a
     # single scan so both uses below share it.
     sides = F.array(
@@ -90,17 +95,18 @@ def next_departures(
     )
     departing = F.col("kind") == 0
     events = (
-        base.select("prod_id", "key", "t", "src", "dst", F.explode(sides).alias("side"))
+        base.select("*", F.explode(sides).alias("side"))
         .select(
-            "prod_id", F.col("side.loc").alias("loc"), "t", "key", F.col("side.kind").alias("kind"), "src", "dst",
+            "prod_id", F.col("side.loc").alias("loc"), "t", "key", F.col("side.kind").alias("kind"), *own, *tests,
             F.when(departing, F.struct(F.col("t"), F.col("key"))).alias("dep"),
             F.when(departing, F.col("dst")).alias("dep_dst"),
         )
         .withColumn("bucket", time_bucket("t", bucket_seconds))
     )
 
-    def dep_to(i: int) -> Column:
-        return F.when(F.col("dep_dst").eqNullSafe(F.lit(dests[i])), F.col("dep"))
+    # The departures that each further pointer may lead to.
+    chosen = {f"to_{i}": F.when(F.col("dep_dst").eqNullSafe(F.lit(d)), F.col("dep")) for i, d in enumerate(destinations)}
+    chosen |= {f"fit_{i}": F.when(F.col(name), F.col("dep")) for i, name in enumerate(tests)}
 
     later_first = (
         Window.partitionBy("prod_id", "loc", "bucket")
@@ -108,14 +114,14 @@ def next_departures(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     scanned = events.select(
-        "prod_id", "loc", "bucket", "kind", "key", "t", "src", "dst",
+        "prod_id", "loc", "bucket", "kind", "key", "t", *own,
         F.last("dep", ignorenulls=True).over(later_first).alias("nxt_local"),
-        *[F.last(dep_to(i), ignorenulls=True).over(later_first).alias(f"to_{i}_local") for i in range(len(dests))],
+        *[F.last(dep, ignorenulls=True).over(later_first).alias(f"{name}_local") for name, dep in chosen.items()],
     ).filter(F.col("kind") == 1)
 
     summary = events.groupBy("prod_id", "loc", "bucket").agg(
         F.min("dep").alias("first"),
-        *[F.min(dep_to(i)).alias(f"first_to_{i}") for i in range(len(dests))],
+        *[F.min(dep).alias(f"first_{name}") for name, dep in chosen.items()],
     )
     later_bucket = (
         Window.partitionBy("prod_id", "loc").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
@@ -123,21 +129,21 @@ def next_departures(
     carried = summary.select(
         "prod_id", "loc", "bucket",
         F.last("first", ignorenulls=True).over(later_bucket).alias("nxt_later"),
-        *[F.last(f"first_to_{i}", ignorenulls=True).over(later_bucket).alias(f"to_{i}_later") for i in range(len(dests))],
+        *[F.last(f"first_{name}", ignorenulls=True).over(later_bucket).alias(f"{name}_later") for name in chosen],
     )
     joined = _eq_null_safe_join(scanned, carried, ["prod_id", "loc", "bucket"])
     return joined.select(
-        "prod_id", "key", "t", "src", "dst",
+        "prod_id", "key", "t", *own,
         F.coalesce("nxt_local", "nxt_later").alias("nxt"),
-        *[F.coalesce(f"to_{i}_local", f"to_{i}_later").alias(f"to_{i}") for i in range(len(dests))],
+        *[F.coalesce(f"{name}_local", f"{name}_later").alias(name) for name in chosen],
     )
 
 
-def legs_for_routes(legs: DataFrame, time_col: str = "ts") -> DataFrame:
+def legs_for_routes(legs: DataFrame, time_col: str = "ts", keep: Sequence[str] = ()) -> DataFrame:
     """Distinct legs as ``prod_id, key, t, src, dst`` ordered by
-    ``(time_col, leg_id)``."""
+    ``(time_col, leg_id)``, with the columns named in ``keep``."""
     return legs.select(
-        "prod_id", F.col("leg_id").alias("key"), F.col(time_col).alias("t"), "src", "dst"
+        "prod_id", F.col("leg_id").alias("key"), F.col(time_col).alias("t"), "src", "dst", *keep
     ).distinct()
 
 

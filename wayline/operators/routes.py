@@ -28,10 +28,10 @@ never truncated.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.render import stage_text
@@ -58,8 +58,19 @@ def rules_frame(spark: SparkSession, patterns: list[RoutePattern]) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class StageConditions:
+    """What a route's first leg, middle legs and last leg must satisfy besides
+    the rule: Boolean columns over the legs.  ``None`` sets no condition; a null
+    result counts as false.  Legs that fail a stage's condition are passed over."""
+
+    start: Column | None = None
+    middle: Column | None = None
+    end: Column | None = None
+
+
 CHAIN_COLUMNS = [
-    "rule_id", "destination", "min_middle", "within_us", "prod_id", "start_key", "start_t",
+    "rule_id", "middle_at", "end_at", "min_middle", "within_us", "prod_id", "start_key", "start_t",
     "step", "key", "t", "src", "dst", "nxt", "end",
 ]
 
@@ -71,15 +82,19 @@ class RouteChains:
 
     chains: DataFrame
 
-    def matches(self) -> DataFrame:
-        """One row per match: ``rule_id, prod_id, start_key, end_key,
-        n_middle, start_t, end_t, middle_keys``."""
+    def found(self) -> DataFrame:
+        """One row per match without its path: ``rule_id, prod_id, start_key,
+        end_key, n_middle, start_t, end_t``."""
         c = self.chains
         in_bound = F.unix_micros("end.t") < F.unix_micros("start_t") + F.col("within_us")
-        found = c.filter((F.col("step") >= F.col("min_middle")) & F.col("end").isNotNull() & in_bound).select(
+        return c.filter((F.col("step") >= F.col("min_middle")) & F.col("end").isNotNull() & in_bound).select(
             "rule_id", "prod_id", "start_key", F.col("end.key").alias("end_key"),
             F.col("step").cast("int").alias("n_middle"), "start_t", F.col("end.t").alias("end_t"),
         )
+
+    def matches(self) -> DataFrame:
+        """``found`` with ``middle_keys`` and the chain's ``path``."""
+        found = self.found()
         started = found.select("rule_id", "prod_id", "start_key").distinct()
         return found.join(self.paths(started), ["rule_id", "prod_id", "start_key"]).select(
             "rule_id", "prod_id", "start_key", "end_key", "n_middle", "start_t", "end_t",
@@ -112,13 +127,6 @@ def _pointer_partitions(spark: SparkSession, pointers: DataFrame) -> int:
     return parts
 
 
-def _destinations(rules: DataFrame) -> list[str]:
-    """Distinct destinations of the rules.  Without rules the standard one
-    stands in, so that the pointer table keeps its shape."""
-    rows = rules.select("destination").distinct().collect()
-    return sorted({r["destination"] for r in rows}, key=str) or [RoutePattern.destination]
-
-
 def follow_chains(
     spark: SparkSession,
     legs: DataFrame,
@@ -126,32 +134,65 @@ def follow_chains(
     work_dir: str,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     starts_where: Callable[[DataFrame], DataFrame] | None = None,
+    conditions: Mapping[int, StageConditions] | None = None,
 ) -> RouteChains:
     """Follow every chain of every rule over ``legs`` (``prod_id, key, t,
     src, dst``); steps are written under ``work_dir``.
 
     ``starts_where`` narrows the starts (a frame with ``prod_id, key, t``);
     incremental jobs use it to recompute only the starts a batch affects.
+    ``conditions`` adds conditions per stage to rules, by ``rule_id``; they may
+    use any column of ``legs``.
     """
-    rules = rules.select(*[c.split()[0] for c in RULES_SCHEMA.split(", ")])
-    destinations = _destinations(rules)
-    pointers = next_departures(legs, destinations, bucket_seconds)
-    ends = F.create_map(*[x for i, d in enumerate(destinations) for x in (F.lit(d), F.col(f"to_{i}"))])
-    staged_pointers = pointers.select("prod_id", "key", "t", "src", "dst", "nxt", ends.alias("ends")).persist()
+    rows = rules.select(*[c.split()[0] for c in RULES_SCHEMA.split(", ")]).collect()
+    # Without rules the standard destination stands in, so that the pointer table keeps its shape.
+    destinations = sorted({r["destination"] for r in rows}, key=str) or [RoutePattern.destination]
+    # Each rule names its pointers by their places in the arrays ``nexts`` and ``ends``.
+    nexts, ends = ["nxt"], [f"to_{i}" for i in range(len(destinations))]
+    begins: list[Column] = []
+    fits: list[Column] = []
+    placed = []
+    for r in rows:
+        extra = (conditions or {}).get(r["rule_id"], StageConditions())
+        begin_at, middle_at, end_at = None, 1, destinations.index(r["destination"]) + 1
+        if extra.start is not None:
+            begins.append(extra.start)
+            begin_at = len(begins)
+        if extra.middle is not None:
+            nexts.append(f"fit_{len(fits)}")
+            fits.append(extra.middle)
+            middle_at = len(nexts)
+        if extra.end is not None:
+            ends.append(f"fit_{len(fits)}")
+            fits.append(extra.end & F.col("dst").eqNullSafe(F.lit(r["destination"])))
+            end_at = len(ends)
+        within_us = None if r["within_ms"] is None else r["within_ms"] * 1000
+        placed.append((r["rule_id"], r["origin"], r["min_middle"], within_us, begin_at, middle_at, end_at))
+
+    keep = ["begins"] if begins else []
+    if begins:
+        legs = legs.withColumn("begins", F.array(*begins))
+    pointers = next_departures(legs, destinations, bucket_seconds, fits, keep)
+    staged_pointers = pointers.select(
+        "prod_id", "key", "t", "src", "dst", *keep, F.array(*nexts).alias("nexts"), F.array(*ends).alias("ends")
+    ).persist()
     parts = _pointer_partitions(spark, staged_pointers)
     pointers = staged_pointers.repartition(parts, "prod_id", "key").persist()
 
-    rule_cols = rules.select(
-        "rule_id", "origin", "destination", "min_middle",
-        (F.col("within_ms") * 1000).alias("within_us"),
+    rule_cols = spark.createDataFrame(
+        placed,
+        "rule_id BIGINT, origin STRING, min_middle INT, within_us BIGINT, begin_at INT, middle_at INT, end_at INT",
     )
     starts = pointers.join(rule_cols, pointers["src"].eqNullSafe(rule_cols["origin"]))
+    if begins:
+        starts = starts.filter(F.col("begin_at").isNull() | F.element_at("begins", F.col("begin_at")))
     if starts_where is not None:
         starts = starts_where(starts)
+    links = [F.element_at("nexts", F.col("middle_at")).alias("nxt"), F.element_at("ends", F.col("end_at")).alias("end")]
     frontier = starts.select(
-        "rule_id", "destination", "min_middle", "within_us", "prod_id",
+        "rule_id", "middle_at", "end_at", "min_middle", "within_us", "prod_id",
         F.col("key").alias("start_key"), F.col("t").alias("start_t"), F.lit(0).alias("step"),
-        "key", "t", "src", "dst", "nxt", F.element_at("ends", F.col("destination")).alias("end"),
+        "key", "t", "src", "dst", *links,
     )
     step = 0
     try:
@@ -170,14 +211,13 @@ def follow_chains(
                 F.col("nxt").isNotNull()
                 & (F.unix_micros("nxt.t") < F.unix_micros("start_t") + F.col("within_us"))
             ).select(
-                "rule_id", "destination", "min_middle", "within_us", "prod_id", "start_key", "start_t",
+                "rule_id", "middle_at", "end_at", "min_middle", "within_us", "prod_id", "start_key", "start_t",
                 F.col("nxt.key").alias("key"),
             )
             step += 1
             frontier = open_chains.join(pointers, ["prod_id", "key"]).select(
-                "rule_id", "destination", "min_middle", "within_us", "prod_id", "start_key", "start_t",
-                F.lit(step).alias("step"), "key", "t", "src", "dst", "nxt",
-                F.element_at("ends", F.col("destination")).alias("end"),
+                "rule_id", "middle_at", "end_at", "min_middle", "within_us", "prod_id", "start_key", "start_t",
+                F.lit(step).alias("step"), "key", "t", "src", "dst", *links,
             )
     finally:
         pointers.unpersist()

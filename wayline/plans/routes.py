@@ -9,13 +9,13 @@ table in the run folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.operators import legs as L
-from wayline.operators.routes import RouteChains, RoutePattern, follow_chains, render_match_lines, rules_frame
+from wayline.operators.routes import RouteChains, RoutePattern, StageConditions, follow_chains, render_match_lines, rules_frame
 from wayline.session import run_dir
-from wayline.sources.tables import read_legs, read_route_rules, table_path
+from wayline.sources.tables import read_legs, read_route_patterns, read_route_rules, table_path
 
 MATCH_COLUMNS = ["prod_id", "start_leg_id", "end_leg_id", "n_middle", "start_ts", "end_ts", "middle_leg_ids"]
 
@@ -87,7 +87,7 @@ def route_summary_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     match in milliseconds."""
     chains = standard_chains(spark, _legs(spark, tables_dir))
     starts = chains.chains.filter(F.col("step") == 0).groupBy("prod_id").agg(F.count(F.lit(1)).alias("n_starts"))
-    m = chains.matches().groupBy("prod_id").agg(
+    m = chains.found().groupBy("prod_id").agg(
         F.count(F.lit(1)).alias("n_matches"),
         F.max("n_middle").alias("max_middle"),
         F.min((F.unix_micros("end_t") - F.unix_micros("start_t")) / 1000).cast("bigint").alias("min_duration_ms"),
@@ -101,7 +101,7 @@ def route_summary_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_duration_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Median, 90th and 99th percentile of match durations in seconds, from
     a mergeable quantile summary; exact match count."""
-    m = standard_chains(spark, _legs(spark, tables_dir)).matches()
+    m = standard_chains(spark, _legs(spark, tables_dir)).found()
     dur = (F.unix_micros("end_t") - F.unix_micros("start_t")) / F.lit(1_000_000.0)
     q = m.agg(F.count(F.lit(1)).alias("n_matches"), F.percentile_approx(dur, [0.5, 0.9, 0.99], accuracy).alias("q"))
     return q.select(
@@ -113,7 +113,7 @@ def route_starts_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every leg leaving ``a`` that completes no route, with the length of its
     chain and where the chain's last leg arrived."""
     chains = standard_chains(spark, _legs(spark, tables_dir))
-    matched = chains.matches().select("prod_id", "start_key").distinct()
+    matched = chains.found().select("prod_id", "start_key").distinct()
     per_start = chains.chains.groupBy("prod_id", "start_key", "start_t").agg(
         F.max("step").cast("int").alias("n_chain"),
         F.max_by("key", "step").alias("last_leg_id"),
@@ -197,7 +197,7 @@ def route_rule_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, L.legs_for_routes(_legs(spark, tables_dir)), rules, run_dir(spark, "route_rule_summary")
     )
     starts = chains.chains.filter(F.col("step") == 0).groupBy("rule_id").agg(F.count(F.lit(1)).alias("n_starts"))
-    found = chains.matches().groupBy("rule_id").agg(
+    found = chains.found().groupBy("rule_id").agg(
         F.count(F.lit(1)).alias("n_matches"),
         F.countDistinct("prod_id").alias("n_products"),
         F.max("n_middle").alias("max_middle"),
@@ -214,3 +214,59 @@ def route_rule_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
             "max_middle",
         )
     )
+
+
+def _pattern_conditions(pattern: Row) -> StageConditions:
+    """The carrier lists and the avoided locations of a ``route_patterns`` row."""
+
+    def both(carriers: list[str] | None, avoid: list[str] | None) -> Column | None:
+        fits = [] if carriers is None else [F.coalesce(F.col("carrier").isin(carriers), F.lit(False))]
+        fits += [] if avoid is None else [~F.coalesce(F.col("dst").isin(avoid), F.lit(False))]
+        return (fits[0] & fits[-1]) if fits else None
+
+    return StageConditions(
+        both(pattern["start_carriers"], pattern["avoid"]),
+        both(pattern["middle_carriers"], pattern["avoid"]),
+        both(pattern["end_carriers"], None),
+    )
+
+
+def route_patterns_custom(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pattern of ``route_patterns`` run over the legs in one pass: rules
+    with carriers allowed per stage and locations to avoid on the way."""
+    patterns = read_route_patterns(spark, table_path(tables_dir, "route_patterns")).collect()
+    # Numbered, so that patterns that share an id stay apart.
+    rules = [RoutePattern(*[p[c] for c in ("origin", "destination", "min_middle", "within_ms")], i) for i, p in enumerate(patterns)]
+    chains = follow_chains(
+        spark, L.legs_for_routes(_legs(spark, tables_dir), keep=["carrier"]), rules_frame(spark, rules),
+        run_dir(spark, "route_patterns_custom"), conditions={i: _pattern_conditions(p) for i, p in enumerate(patterns)},
+    )
+    ids = spark.createDataFrame([(i, p["pattern_id"]) for i, p in enumerate(patterns)], "rule_id BIGINT, pattern_id BIGINT")
+    return chains.matches().join(ids, "rule_id").select(
+        "pattern_id", "prod_id", F.col("start_key").alias("start_leg_id"), F.col("end_key").alias("end_leg_id"),
+        "n_middle", F.col("start_t").alias("start_ts"), F.col("end_t").alias("end_ts"),
+        F.col("middle_keys").alias("middle_leg_ids"),
+    )
+
+
+def route_waits_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location on the way of a standard route, how long products wait for
+    their next leg.  Two consecutive legs are one stop, however many matches
+    share them."""
+    routes = standard_chains(spark, _legs(spark, tables_dir))
+    start = ["rule_id", "prod_id", "start_key"]
+    found = routes.found()
+    # A start's matches are prefixes of one chain, so the longest has all stops but those before an end.
+    longest = found.groupBy(*start).agg(F.max("n_middle").alias("longest"))
+    on_the_way = routes.chains.join(longest, start).filter(F.col("step") < F.col("longest")).withColumn("then", F.col("nxt"))
+    ends = found.select(*start, F.col("n_middle").alias("step"))
+    before_end = routes.chains.join(ends, [*start, "step"]).withColumn("then", F.col("end"))
+    stop = ["prod_id", "key", "dst", "t", "then"]
+    waits = on_the_way.select(*stop).union(before_end.select(*stop)).distinct()
+    wait_us = F.unix_micros("then.t") - F.unix_micros("t")
+    return waits.groupBy(F.col("dst").alias("location")).agg(
+        F.count(F.lit(1)).alias("n_stops"),
+        F.countDistinct("prod_id").alias("n_products"),
+        (F.sum(wait_us) / F.count(F.lit(1)) / 1_000_000).alias("mean_wait_s"),
+        (F.max(wait_us) / 1_000_000).alias("max_wait_s"),
+    )

@@ -191,14 +191,13 @@ def _event_time_routes(
     return job
 
 
-def _route_rows(job: EventTimeRoutes, time_name: str) -> DataFrame:
+def _route_rows(job: EventTimeRoutes) -> DataFrame:
     m = job.matches()
     if m is None:
-        cols = ROUTE_COLUMNS.replace("start_ts", f"start_{time_name}").replace("end_ts", f"end_{time_name}")
-        return job.spark.createDataFrame([], cols)
+        return job.spark.createDataFrame([], ROUTE_COLUMNS)
     return m.select(
         "prod_id", F.col("start_key").alias("start_leg_id"), F.col("end_key").alias("end_leg_id"), "n_middle",
-        F.col("start_t").alias(f"start_{time_name}"), F.col("end_t").alias(f"end_{time_name}"),
+        F.col("start_t").alias("start_ts"), F.col("end_t").alias("end_ts"),
         F.col("middle_keys").alias("middle_leg_ids"),
     )
 
@@ -212,7 +211,7 @@ def route_detection_stream(
         spark, tables_dir, "route_detection_stream", "ts", dt.timedelta(hours=delay_hours), RoutePattern(),
         max_files_per_trigger,
     )
-    return _route_rows(job, "ts")
+    return _route_rows(job)
 
 
 def late_legs(
@@ -226,40 +225,28 @@ def late_legs(
     return read_batches(spark, job.late, LATE_LEGS_SCHEMA)
 
 
-def route_detection_arrival(spark: SparkSession, tables_dir: str, delay_hours: float = 72.0) -> DataFrame:
-    """Routes with legs taken in recording order and the 24-hour bound on
-    ``recorded_at``, read as a stream.  Starts are final once the recording
-    watermark (largest ``recorded_at`` minus ``delay_hours``) passes their
-    bound; the delay must cover how far behind recording order a leg can
-    reach the feed."""
-    job = _event_time_routes(
-        spark, tables_dir, "route_detection_arrival", "recorded_at", dt.timedelta(hours=delay_hours), RoutePattern()
-    )
-    return _route_rows(job, "recorded_at")
-
-
 MERGED_SCHEMA = ROUTE_COLUMNS + ", start_day BIGINT"
 
 
-def route_matches_merge(
-    spark: SparkSession, tables_dir: str, pattern: RoutePattern = RoutePattern(), max_files_per_trigger: int | None = None
+def _merged_matches(
+    spark: SparkSession, tables_dir: str, name: str, time_col: str, pattern: RoutePattern, max_files_per_trigger: int | None
 ) -> DataFrame:
-    """A table of the matches over all legs received so far, kept current
-    per micro-batch.
+    """A table of the matches over all legs received so far, in the order of
+    ``time_col`` and kept current per micro-batch.  No leg comes too late.
 
     A leg at time ``t`` can only change the chains of starts in
     ``(t - bound, t]``, so each batch recomputes the starts of the
     (product, day) pairs its legs reach, over the legs of those products in
     the two days that such starts can use, and replaces those pairs' rows.
     """
-    run = StreamRun.new(spark, "route_matches_merge")
+    run = StreamRun.new(spark, name)
     table = KeyedTable(spark, run.table, MERGED_SCHEMA, ["prod_id", "start_leg_id", "n_middle"])
     landed = f"{run.root}/legs"
     bound_days = -(-pattern.within_ms * 1000 // DAY_US)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("day", time_bucket("ts", 86400)), landed, batch_id, partition_by="day")
-        day = time_bucket("ts", 86400)
+        write_batch(batch.withColumn("day", time_bucket(time_col, 86400)), landed, batch_id, partition_by="day")
+        day = time_bucket(time_col, 86400)
         scope = batch.select("prod_id", day.alias("d")).distinct()
         scope = scope.select(
             "prod_id", F.explode(F.sequence(F.col("d") - bound_days, F.col("d"))).alias("start_day")
@@ -274,7 +261,7 @@ def route_matches_merge(
         ).drop("day")
         # A leg of day L can serve starts of days L - bound_days .. L; keep
         # the legs serving an affected (product, start day) by equi-join.
-        day_of = time_bucket("ts", 86400)
+        day_of = time_bucket(time_col, 86400)
         legs = (
             all_legs.withColumn("start_day", F.explode(F.sequence(day_of - bound_days, day_of)))
             .join(scope, ["prod_id", "start_day"], "left_semi")
@@ -288,7 +275,7 @@ def route_matches_merge(
             ).drop("start_day")
 
         chains = follow_chains(
-            spark, legs_for_routes(legs), rules_frame(spark, [pattern]), f"{run.root}/steps/b={batch_id}",
+            spark, legs_for_routes(legs, time_col), rules_frame(spark, [pattern]), f"{run.root}/steps/b={batch_id}",
             starts_where=in_scope,
         )
         rows = chains.matches().select(
@@ -302,3 +289,21 @@ def route_matches_merge(
     legs = stream_legs(spark, table_path(tables_dir, "legs"), max_files_per_trigger=max_files_per_trigger)
     run_stream(dedup_legs_stream(legs), run, "append", write)
     return table.snapshot().drop("start_day")
+
+
+def route_matches_merge(
+    spark: SparkSession, tables_dir: str, pattern: RoutePattern = RoutePattern(), max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A table of the matches over all legs received so far, kept current per
+    micro-batch."""
+    return _merged_matches(spark, tables_dir, "route_matches_merge", "ts", pattern, max_files_per_trigger)
+
+
+def route_detection_arrival(
+    spark: SparkSession, tables_dir: str, pattern: RoutePattern = RoutePattern(), max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Routes with legs taken in recording order and the time bound on
+    ``recorded_at``, read as a stream.  Files may come in any order: a leg that
+    was recorded long before others still changes the matches it belongs to."""
+    found = _merged_matches(spark, tables_dir, "route_detection_arrival", "recorded_at", pattern, max_files_per_trigger)
+    return found.withColumnsRenamed({"start_ts": "start_recorded_at", "end_ts": "end_recorded_at"})

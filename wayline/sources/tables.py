@@ -24,6 +24,11 @@ ROUTE_RULES_SCHEMA = (
     "rule_id BIGINT, origin STRING, destination STRING, min_middle INT, "
     "within_ms BIGINT, rule_name STRING"
 )
+ROUTE_PATTERNS_SCHEMA = (
+    "pattern_id BIGINT, origin STRING, destination STRING, min_middle INT, within_ms BIGINT, "
+    "start_carriers ARRAY<STRING>, middle_carriers ARRAY<STRING>, end_carriers ARRAY<STRING>, "
+    "avoid ARRAY<STRING>, pattern_name STRING"
+)
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -47,6 +52,10 @@ def read_route_rules(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, ROUTE_RULES_SCHEMA)
 
 
+def read_route_patterns(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, ROUTE_PATTERNS_SCHEMA)
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """The file-source path for ``path``: a folder as is, a single file as a
     one-file glob (the file source lists folders and globs, not files)."""
