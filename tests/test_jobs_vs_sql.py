@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tests.helpers import assert_same_rows, duckdb_result
-from wayline.plans import event_time, lines, expected_sql, routes, streams, wordcount
+from wayline.plans import event_time, kept_lines, lines, expected_sql, routes, streams, wordcount
 
 BATCH_JOBS = [
     (lines.line_tokens, "line_token_arrays"),
@@ -45,6 +45,8 @@ STREAM_JOBS = [
     (event_time.wordcount_sliding_event_time, "event_time_sliding_word_counts"),
     (event_time.late_lines, "skipped_lines"),
     (streams.ingest_line_feed, "landed_line_feed"),
+    (kept_lines.lines_without_resends, "first_sent_lines"),
+    (kept_lines.latest_line_by_channel, "newest_lines_per_window"),
     (streams.ingest_legs, "landed_legs"),
     (streams.product_position_upsert, "product_positions"),
     (streams.late_legs, "late_leg_records"),

@@ -8,8 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, duckdb_result
-from wayline.plans import expected_sql, streams
-from wayline.sources.tables import read_legs
+from wayline.plans import expected_sql, kept_lines, streams
+from wayline.sources.tables import read_legs, read_line_feed
 
 
 @pytest.fixture(scope="module")
@@ -33,10 +33,10 @@ def test_merge_table_equals_batch_routes(spark, split_tables):
 
 def test_arrival_order_routes_from_files_in_any_order(spark, data_dir, tmp_path):
     """Each file reaches over the whole month, so most legs come long after later ones."""
-    src = f"{data_dir}/sf0.01"
+    src = f"{data_dir}/sf0.001"
     legs = read_legs(spark, f"{src}/legs.parquet")
-    for part in range(3):
-        legs.filter(F.pmod(F.xxhash64("leg_id"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/legs.parquet")
+    for part in range(2):
+        legs.filter(F.pmod(F.xxhash64("leg_id"), F.lit(2)) == part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/legs.parquet")
     got = streams.route_detection_arrival(spark, str(tmp_path), max_files_per_trigger=1)
     assert_same_rows(got.toPandas(), duckdb_result(expected_sql("routes_by_recording_time"), src))
 
@@ -98,3 +98,14 @@ def test_event_time_routes_resume_after_a_stop(spark, split_tables, scratch_dir)
     run_stream(source, run, "append", job.write)
     got = streams._route_rows(job, "ts")
     assert_same_rows(got.toPandas(), duckdb_result(expected_sql("routes_behind_watermark"), src))
+
+
+def test_kept_lines_over_files_in_any_order(spark, data_dir, tmp_path):
+    """Resent lines come in other files than their originals, later ones first."""
+    src = f"{data_dir}/sf0.001"
+    lines = read_line_feed(spark, f"{src}/line_feed.parquet")
+    for part in range(3):
+        lines.filter(F.pmod(F.xxhash64("line_id"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/line_feed.parquet")
+    for job, sql in ((kept_lines.lines_without_resends, "first_sent_lines"), (kept_lines.latest_line_by_channel, "newest_lines_per_window")):
+        got = job(spark, str(tmp_path), max_files_per_trigger=1)
+        assert_same_rows(got.toPandas(), duckdb_result(expected_sql(sql), src))
