@@ -63,6 +63,31 @@ def test_near_duplicates_equal_all_pairs(documents, rows):
     assert sorted(x.doc_id for x in kept.collect() if x.doc_id is not None) == sorted(i for i in sets if component[i] == i)
 
 
+def test_clusters_that_hang_on_borderline_pairs(spark, monkeypatch):
+    """Close copies in pairs of clusters; across each pair, few documents share just enough shingles."""
+    rng = random.Random(3)
+    texts = []
+    for pair in range(12):
+        base = [f"p{pair}w{i}" for i in range(300)]
+        moved = base[:262] + [f"p{pair}m{i}" for i in range(38)]
+        for words in (base, moved):
+            for _ in range(10):
+                at = rng.randrange(300)
+                texts.append(" ".join([*words[:at], f"x{rng.random()}", *words[at + 1 :]]))
+    sets = [set(zip(*(x.split()[i:] for i in range(5)))) for x in texts]
+    component = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a // 20 * 20, a):
+            if component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((component[a], component[b]))
+                component = [low if x == high else x for x in component]
+    assert 12 < len(set(component)) < 24
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for block in (near_duplicates.BUCKET_BLOCK, 4):
+        monkeypatch.setattr(near_duplicates, "BUCKET_BLOCK", block)
+        assert {x.doc_id: x.component_id for x in near_duplicates.near_duplicate_groups(documents).collect()} == dict(enumerate(component))
+
+
 def test_repeated_windows_equal_a_plain_search(documents, rows):
     first = {}
     for i, text, *_ in sorted((x for x in rows if x[0] is not None), key=lambda x: x[0]):

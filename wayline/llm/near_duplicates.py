@@ -7,15 +7,15 @@ rounds serve one bin each, so every bin fills, also for the smallest set.  Two
 sketches agree in a bin about as often as their sets overlap.
 
 Documents with equal sets form one class, which is handled once.  Classes that
-agree in a whole band of bins share a bucket.  A bucket doesn't give all its
-pairs: its classes are joined by a spanning tree of the most similar sketches,
-and by each class's closest partners, since that decides what hangs together.
-Every such pair is then confirmed on the full sets.
+agree in a whole band of bins share a bucket.  A bucket first gives a spanning
+tree of its most similar sketches, and every such pair is confirmed on the full
+sets.  Where a pair is refused, the bucket is searched again for similar
+sketches between classes that don't hang together yet, until all are compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +31,10 @@ SIMILAR_PERCENT = 75
 BINS = 128
 BAND_BINS = 4
 BUCKET_BLOCK = 2048
-_PARTNERS = 24
-# Shares of equal bins, five standard deviations below and above the similarity asked for.
-_PLAUSIBLE, _SURE = 0.55, 0.9
+# A class asks for so many partners at first, and for so many times more in each further search.
+_PARTNERS, _MORE = 4, 8
+# Share of equal bins five standard deviations below the similarity asked for.
+_PLAUSIBLE = 0.55
 
 _SIGNATURES = "doc_id bigint, n_shingles bigint, set_id binary, sketch binary, bands array<bigint>"
 
@@ -113,25 +114,15 @@ def signatures(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(sign, _SIGNATURES)
 
 
-def closest_pairs(sketch: np.ndarray, band: int = 0) -> Iterator[tuple[int, int]]:
-    """Row pairs that tie similar sketches together: a widest spanning tree, and the closest partners of rows that have no sure one.
-
-    Partners that share an earlier band than ``band`` have met in its bucket.
-    """
-    least, sure = int(_PLAUSIBLE * sketch.shape[1]), int(_SURE * sketch.shape[1])
+def tree_pairs(sketch: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Row pairs of a widest spanning tree over similar sketches."""
+    least = int(_PLAUSIBLE * sketch.shape[1])
     likeness, parent = np.full(len(sketch), -1), np.zeros(len(sketch), np.int64)
     waiting = np.ones(len(sketch), bool)
     row = 0
     for _ in range(len(sketch)):
         waiting[row] = False
         equal = (sketch == sketch[row]).sum(1)
-        equal[row] = 0
-        if least <= equal.max() < sure:
-            closest = np.argpartition(-equal, min(_PARTNERS, len(equal) - 1))[:_PARTNERS]
-            closest = closest[equal[closest] >= least]
-            earlier = (sketch[closest, : band * BAND_BINS] == sketch[row, : band * BAND_BINS]).reshape(len(closest), band, BAND_BINS)
-            for other in closest[~earlier.all(2).any(1)]:
-                yield row, int(other)
         closer = waiting & (equal > likeness)
         likeness[closer], parent[closer] = equal[closer], row
         row = int(np.where(waiting, likeness, -2).argmax())
@@ -139,55 +130,118 @@ def closest_pairs(sketch: np.ndarray, band: int = 0) -> Iterator[tuple[int, int]
             yield int(parent[row]), row
 
 
-def _bucket_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of rows sorted by ``(key, block)``; a group may go on in the next batch."""
-    kept: list[pa.RecordBatch] = []
+def open_pairs(sketch: np.ndarray, component: np.ndarray, asks: np.ndarray, partners: int) -> Iterator[tuple[int, int | None]]:
+    """For each row that ``asks``, the closest rows of other components with a similar sketch.
+
+    A row that has more than ``partners`` of them also gives a pair with None.
+    """
+    least = int(_PLAUSIBLE * sketch.shape[1])
+    for row in np.flatnonzero(asks):
+        equal = np.where(component == component[row], 0, (sketch == sketch[row]).sum(1))
+        similar = np.flatnonzero(equal >= least)
+        if len(similar) > partners:
+            similar = similar[np.argpartition(-equal[similar], partners)[:partners]]
+            yield int(row), None
+        for other in similar:
+            yield int(row), int(other)
+
+
+def _by_block(search: Callable[[pa.Table, np.ndarray], Iterable[tuple[int, int | None]]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply ``search(rows, sketches)`` to each group of rows sorted by ``(key, block)``; a group may go on in the next batch."""
 
     def pairs(rows: pa.Table) -> pa.RecordBatch:
         ids = rows.column("doc_id").to_numpy()
         sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
         group = np.stack([rows.column("key").to_numpy(), rows.column("block").to_numpy()], 1)
-        band = rows.column("band").to_numpy()
         cuts = np.flatnonzero(np.r_[True, (np.diff(group, axis=0) != 0).any(1), True])
-        found = {tuple(sorted((int(ids[a + i]), int(ids[a + j])))) for a, b in zip(cuts[:-1], cuts[1:]) for i, j in closest_pairs(sketch[a:b], int(band[a]))}
+        found = set()
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            for i, j in search(rows.slice(start, end - start), sketch[start:end]):
+                a, b = int(ids[start + i]), None if j is None else int(ids[start + j])
+                found.add((a, b) if b is None or a < b else (b, a))
         a, b = zip(*found) if found else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    for batch in batches:
-        if not len(batch):
-            continue
-        key, block = batch.column("key").to_numpy(), batch.column("block").to_numpy()
-        last = np.flatnonzero((key != key[-1]) | (block != block[-1]))
-        cut = int(last[-1]) + 1 if len(last) else 0
-        if cut or kept and (kept[-1].column("key")[-1].as_py(), kept[-1].column("block")[-1].as_py()) != (key[0], block[0]):
-            yield pairs(pa.Table.from_batches([*kept, batch.slice(0, cut)]))
-            kept = []
-        kept.append(batch.slice(cut))
-    if kept:
-        yield pairs(pa.Table.from_batches(kept))
-
-
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of ids worth comparing, from ``classes(doc_id, sketch, bands)``."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            key, block = batch.column("key").to_numpy(), batch.column("block").to_numpy()
+            last = np.flatnonzero((key != key[-1]) | (block != block[-1]))
+            cut = int(last[-1]) + 1 if len(last) else 0
+            if cut or kept and (kept[-1].column("key")[-1].as_py(), kept[-1].column("block")[-1].as_py()) != (key[0], block[0]):
+                yield pairs(pa.Table.from_batches([*kept, batch.slice(0, cut)]))
+                kept = []
+            kept.append(batch.slice(cut))
+        if kept:
+            yield pairs(pa.Table.from_batches(kept))
+
+    return run
+
+
+def bucket_members(classes: DataFrame) -> DataFrame:
+    """``(doc_id, band, key, n, first)`` for each class in a bucket of ``n`` > 1; ``first`` is the bucket's smallest id."""
     bucket = Window.partitionBy("key")
     members = classes.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    members = members.select("*", F.count("*").over(bucket).alias("n"), F.min("doc_id").over(bucket).alias("first"))
+    return members.select("*", F.count("*").over(bucket).alias("n"), F.min("doc_id").over(bucket).alias("first")).where("n > 1")
+
+
+def candidate_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of ids that tie similar classes of each bucket together."""
     pairs = members.where("n = 2 AND doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     larger = members.where("n > 2")
-    # A very large bucket is split; its parts are tied together by its first class.
-    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BUCKET_BLOCK))
-    dealt = larger.select("key", "band", block.alias("block"), "doc_id").join(classes.select("doc_id", "sketch"), "doc_id")
-    dealt = dealt.repartition("key", "block").sortWithinPartitions("key", "block").select("key", "band", "block", "doc_id", "sketch")
+    # A very large bucket is split, in each band in another way; its parts are tied together by its first class.
+    block = F.pmod(F.xxhash64("doc_id", "band"), F.ceil(F.col("n") / BUCKET_BLOCK))
+    dealt = larger.select("key", block.alias("block"), "doc_id").join(classes.select("doc_id", "sketch"), "doc_id")
+    dealt = dealt.repartition("key", "block").sortWithinPartitions("key", "block").select("key", "block", "doc_id", "sketch")
     return (
         pairs.union(larger.where(F.col("n") > BUCKET_BLOCK).select("first", "doc_id"))
-        .union(dealt.mapInArrow(_bucket_pairs, "a bigint, b bigint"))
+        .union(dealt.mapInArrow(_by_block(lambda rows, sketch: tree_pairs(sketch)), "a bigint, b bigint"))
         .where("a <> b")
         .distinct()
     )
 
 
-def confirmed_links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``pairs`` whose full shingle sets overlap enough."""
+def pairs_between_components(members: DataFrame, classes: DataFrame, pairs: DataFrame, groups: DataFrame, partners: int) -> DataFrame:
+    """Pairs ``(a, b)`` of similar sketches in one bucket whose classes are in different components of ``groups``.
+
+    ``b`` is null where a class has more than ``partners`` of them.  ``pairs`` are
+    those of ``candidate_pairs``: where all of a bucket's hold, its similar classes
+    are in one component, so only buckets with a refused pair are searched.
+    """
+    labels = groups.select("id", "component_id").hint("merge")
+    sides = pairs.join(labels.toDF("a", "of_a"), "a", "left").join(labels.toDF("b", "of_b"), "b", "left")
+    refused = sides.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
+    ends = refused.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    larger = members.where("n > 2").select("key", "doc_id")
+    keys = larger.join(ends.hint("merge"), "doc_id", "left_semi").groupBy("key").count().where("count > 1").select("key")
+    rows = larger.join(keys.hint("merge"), "key", "left_semi").join(labels.toDF("doc_id", "component"), "doc_id", "left")
+    rows = rows.withColumn("component", F.coalesce("component", "doc_id"))
+
+    # Classes outside the bucket's largest component ask all others.  In a very large
+    # bucket, both sides are cut into parts, and each part that asks meets every other part.
+    bucket = Window.partitionBy("key")
+    rows = rows.withColumn("n", F.count("*").over(bucket)).withColumn("alike", F.count("*").over(Window.partitionBy("key", "component")))
+    rows = rows.withColumn("largest", F.max(F.struct("alike", "component")).over(bucket)).where("largest.alike < n")
+    rows = rows.select(
+        "key", "doc_id", "component", (F.col("component") != F.col("largest.component")).alias("asks"),
+        F.ceil((F.col("n") - F.col("largest.alike")) / BUCKET_BLOCK).alias("asking"), F.ceil(F.col("largest.alike") / BUCKET_BLOCK).alias("asked"),
+    )
+    rows = rows.withColumn("part", F.expr("if(asks, pmod(xxhash64(doc_id), asking), asking + pmod(xxhash64(doc_id), asked))"))
+    rows = rows.withColumn("other", F.explode(F.expr("filter(sequence(0L, if(asks, asking + asked, asking) - 1), x -> x <> part)")))
+    rows = rows.withColumn("block", F.expr("least(part, other) * (asking + asked) + greatest(part, other)"))
+    dealt = rows.select("key", "block", "doc_id", "component", "asks").join(classes.select("doc_id", "sketch").hint("merge"), "doc_id")
+    dealt = dealt.repartition("key", "block").sortWithinPartitions("key", "block")
+
+    def search(rows: pa.Table, sketch: np.ndarray) -> Iterator[tuple[int, int | None]]:
+        return open_pairs(sketch, rows.column("component").to_numpy(), rows.column("asks").to_numpy(), partners)
+
+    return dealt.mapInArrow(_by_block(search), "a bigint, b bigint").distinct()
+
+
+def paired_sets(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(id, shingles)`` of all documents in ``pairs``."""
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
@@ -195,6 +249,15 @@ def confirmed_links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
             sets = pa.array([values[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), sets], ["id", "shingles"])
 
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    # The hint keeps this join the same at every size; few ids would otherwise be broadcast.
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(ids.hint("merge"), "doc_id", "left_semi")
+    return texts.mapInArrow(collect, "id bigint, shingles binary")
+
+
+def confirmed_links(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` whose full shingle sets overlap enough."""
+
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -205,14 +268,31 @@ def confirmed_links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
                 keep.append(100 * shared >= SIMILAR_PERCENT * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    # The hint keeps this join the same at every size; few ids would otherwise be broadcast.
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(ids.hint("merge"), "doc_id", "left_semi")
-    sets = texts.mapInArrow(collect, "id bigint, shingles binary")
-    sided = pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
+    sided = pairs.join(sets.toDF("a", "shingles_a").hint("merge"), "a").join(sets.toDF("b", "shingles_b").hint("merge"), "b")
     return sided.select("a", "b", "shingles_a", "shingles_b").mapInArrow(compare, "a bigint, b bigint")
 
 
+def linked_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(id, component_id)`` of classes that links lead to.
+
+    Ends when every pair of similar sketches in a bucket is in one component or refused.
+    """
+    members = stored(bucket_members(classes), "near-duplicates")
+    pairs = stored(candidate_pairs(members, classes), "near-duplicates")
+    sets = stored(paired_sets(documents, pairs), "near-duplicates")
+    groups = components(confirmed_links(sets, pairs))
+    compared, partners = pairs, _PARTNERS
+    while True:
+        found = stored(pairs_between_components(members, classes, pairs, groups, partners), "near-duplicates")
+        fresh = found.where("b IS NOT NULL").join(compared.hint("merge"), ["a", "b"], "left_anti")
+        links = stored(confirmed_links(sets, fresh), "near-duplicates")
+        if not links.isEmpty():
+            groups = components(groups.select("id", "component_id").toDF("a", "b").union(links))
+        if found.where("b IS NULL").isEmpty():
+            return groups
+        compared, partners = compared.union(fresh), partners * _MORE
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """Group ``documents(doc_id, text)`` by links of at least 75 % common shingles.
 
@@ -226,8 +306,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     signed = stored(signatures(documents), "near-duplicates")
     filled = signed.where("n_shingles > 0")
     classes = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
-    pairs = stored(candidate_pairs(classes.where("doc_id IS NOT NULL")), "near-duplicates")
-    groups = components(confirmed_links(documents, pairs))
+    groups = linked_classes(documents, classes.where("doc_id IS NOT NULL"))
     named = filled.groupBy("set_id").agg(F.min("doc_id").alias("class_id")).join(groups, F.col("class_id") == F.col("id"), "left")
     named = named.select(F.col("set_id"), F.coalesce("component_id", "class_id").alias("component_id"))
     empty = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
