@@ -196,6 +196,14 @@ def test_articles_of_pages(spark):
     assert found == {**{i: f"Title {i} First bold & {i} Second line" for i in range(3)}, 7: "", 8: ""}
 
 
+def test_each_template_of_a_host_has_its_own_article(spark):
+    marked = '<nav>Menu</nav><article id="post-{0}"><h1>Title {0}</h1><div class="note">Read more every day</div><p>Story {0}</article><footer>f</footer>'
+    plain = '<nav>Menu</nav><div class="text"><h2>Report {0}</h2><p>Facts {0}</div><footer>f</footer>'
+    rows = [(i, "http://h.example/a", (plain if i % 2 else marked).format(i)) for i in range(6)]
+    found = {x.page_id: x.text for x in wrappers.main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found == {i: f"Report {i} Facts {i}" if i % 2 else f"Title {i} Story {i}" for i in range(6)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(i, " ".join([f"word{rng.randrange(300)}" for _ in range(60)] + ["you idiot", "grumblish"] * (i % 3 == 0)), int(i % 3 == 0)) for i in range(400)]

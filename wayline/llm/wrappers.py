@@ -1,11 +1,12 @@
 """Main text of web pages by wrappers inferred for each host.
 
 Pages of a host come from few templates.  A page is a stream of tags and text
-slots; neighbouring repetitions fold into one repeated group.  The different
-streams of a host are aligned one after another, and parts that only some have
-become optional, which gives one wrapper without alternatives.  Its text slots
-that hold the same text on every page belong to the template.  Of the others,
-those of the article make up the main text of a page.
+slots; neighbouring repetitions fold into one repeated group.  Streams that share
+most slots outside menus and the like come from one template.  They are aligned
+one after another, and parts that only some have become optional, which gives
+one wrapper for each template.  Slots that every page fills with the same text
+belong to the template.  Of the others, those of the article make up the main
+text of a page.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -72,6 +74,7 @@ def slots(page: str) -> Iterator[tuple[str, str]]:
                 elif stack and stack[-1][0] == "p":
                     stack.pop()
                 names = " ".join(filter(None, (x for found in _NAMES.findall(token[4]) for x in found)))
+                names = re.sub(r"\d+", "0", names)  # numbers often tell pages apart, not templates
                 stack.append((tag, f"{tag}.{names}".rstrip(".").replace("/", "-")))
     parts.append(page[at:] if "<" not in page[at:] else page[at:].split("<")[0])
     yield from block()
@@ -104,14 +107,30 @@ def _is_furniture(path: str) -> bool:
     return any(x.split(".")[0] in FURNITURE or FURNITURE_NAMES.search(x.partition(".")[2]) for x in path.split("/"))
 
 
-def article_slots(wrapper: list[tuple[str, bool]], varying: dict[str, int]) -> list[str]:
-    """Slots of the article: of an element marked as such, or else those with most of the text that varies."""
+def article_slots(wrapper: list[tuple[str, bool]], varying: set[str]) -> list[str]:
+    """Slots of a template's article: what its pages don't all share, within elements marked as an article if there are such.
+
+    Where nothing varies, as with a single page, no slot can be told from the template's own text.
+    """
+    always = {x for x, optional in wrapper if not optional}
     open_ = [x for x in dict.fromkeys(x for x, _ in wrapper) if not _is_furniture(x)]
-    marked = [x for x in open_ if any(ARTICLE.search(y) for y in x.split("/"))]
-    if marked:
-        return marked
-    varied = [x for x in open_ if varying.get(x)]
-    return varied or open_
+    own = [x for x in open_ if x in varying or x not in always] if varying.intersection(open_) else open_
+    return [x for x in own if any(ARTICLE.search(y) for y in x.split("/"))] or [x for x in own if x in varying] or own
+
+
+def templates(streams: list[list[str]]) -> list[list[int]]:
+    """Indexes of the streams of each template: those that share at least half of the slots of the smaller one, furniture aside."""
+    found: list[tuple[set[str], list[int]]] = []
+    for i, stream in enumerate(streams):
+        open_ = {x for x in stream if not _is_furniture(x)}
+        shares = [len(open_ & held) / max(1, min(len(open_), len(held))) for held, _ in found]
+        if shares and max(shares) >= 0.5:
+            held, members = found[shares.index(max(shares))]
+            held |= open_
+            members.append(i)
+        else:
+            found.append((open_, [i]))
+    return [members for _, members in found]
 
 
 def _host() -> Column:
@@ -119,33 +138,39 @@ def _host() -> Column:
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """``(wrapper_host, article)``: the article slots of each host of ``pages(host, html)``."""
+    """``(wrapper_host, templates)``: for each host of ``pages(host, html)``, all ``slots`` and the ``article`` slots of its templates."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                found = list(slots(page or ""))
-                rows.append({"host": host, "stream": "\n".join(fold([x for x, _ in found])), "slot": None, "text": None, "n": len(found)})
                 held: dict[str, list[str]] = {}
+                found = list(slots(page or ""))
                 for path, text in found:
                     held.setdefault(path, []).append(text)
-                rows += [{"host": host, "stream": None, "slot": x, "text": zlib.crc32("\n".join(texts).encode()), "n": sum(map(len, texts))} for x, texts in held.items()]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("host", pa.string()), ("stream", pa.string()), ("slot", pa.string()), ("text", pa.int64()), ("n", pa.int64())]))
+                stream = "\n".join(fold([x for x, _ in found]))
+                stream_id = int.from_bytes(blake2b(stream.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+                rows.append({"host": host, "stream_id": stream_id, "stream": stream, "slot": None, "text": None})
+                rows += [{"host": host, "stream_id": stream_id, "stream": None, "slot": x, "text": zlib.crc32("\n".join(texts).encode())} for x, texts in held.items()]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("host", pa.string()), ("stream_id", pa.int64()), ("stream", pa.string()), ("slot", pa.string()), ("text", pa.int64())]))
 
     def infer(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        streams = sorted(x.split("\n") for x in rows["stream"].dropna() if x)
-        wrapper = [(x, False) for x in streams[0]] if streams else []
-        for stream in streams[1:]:
-            wrapper = align(wrapper, stream)
-        slots_ = rows[rows["slot"].notna()]
-        varying = {x.slot: x.n for x in slots_.itertuples() if x.low != x.high}
-        return pd.DataFrame({"wrapper_host": [key[0]], "article": [article_slots(wrapper, varying)]})
-
-    found = pages.select("host", "html").mapInArrow(describe, "host string, stream string, slot string, text bigint, n bigint")
-    # Pages of one template fall together here, so a host has few rows left.
-    found = found.groupBy("host", "stream", "slot").agg(F.min("text").alias("low"), F.max("text").alias("high"), F.sum("n").alias("n"))
-    return found.groupBy("host").applyInPandas(infer, "wrapper_host string, article array<string>")
+        named = sorted((x.stream.split("\n"), x.stream_id) for x in rows[rows["stream"].notna()].itertuples() if x.stream)
+        texts = {stream_id: group for stream_id, group in rows[rows["slot"].notna()].groupby("stream_id")}
+        out = []
+        for members in templates([stream for stream, _ in named]):
+            wrapper = [(x, False) for x in named[members[0]][0]]
+            for i in members[1:]:
+                wrapper = align(wrapper, named[i][0])
+            span = pd.concat([texts[named[i][1]] for i in members]).groupby("slot").agg({"low": "min", "high": "max"})
+            article = article_slots(wrapper, set(span.index[span["low"] != span["high"]]))
+            out.append({"slots": sorted({x for x, _ in wrapper if not _is_furniture(x)}), "article": article})
+        return pd.DataFrame({"wrapper_host": [key[0]], "templates": [out]})
+
+    found = pages.select("host", "html").mapInArrow(describe, "host string, stream_id bigint, stream string, slot string, text bigint")
+    # Pages with equal streams fall together here, so a host has few rows left.
+    found = found.groupBy("host", "stream_id", "stream", "slot").agg(F.min("text").alias("low"), F.max("text").alias("high"))
+    return found.groupBy("host").applyInPandas(infer, "wrapper_host string, templates array<struct<slots: array<string>, article: array<string>>>")
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -159,14 +184,17 @@ def main_texts(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, article in zip(batch.column("html").to_pylist(), batch.column("article").to_pylist()):
-                wanted = set(article or ())
-                texts.append(" ".join(text for path, text in slots(page or "") if path in wanted))
+            for page, known in zip(batch.column("html").to_pylist(), batch.column("templates").to_pylist()):
+                found = list(slots(page or ""))
+                paths = {path for path, _ in found}
+                template = max(known or (), key=lambda x: len(paths.intersection(x["slots"])), default={"article": ()})
+                wanted = set(template["article"])
+                texts.append(" ".join(text for path, text in found if path in wanted))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     pages = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string")).withColumn("host", _host())
     known = stored(wrappers(pages), "wrappers")
-    return pages.join(known, F.col("host") == F.col("wrapper_host"), "left").select("page_id", "url", "html", "article").mapInArrow(extract, "page_id bigint, url string, text string, n_chars bigint")
+    return pages.join(known, F.col("host") == F.col("wrapper_host"), "left").select("page_id", "url", "html", "templates").mapInArrow(extract, "page_id bigint, url string, text string, n_chars bigint")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
