@@ -96,7 +96,7 @@ def test_event_time_routes_resume_after_a_stop(spark, split_tables, scratch_dir)
     run_stream(source, run, "append", job.write)
     end_input(spark, run, LEGS_SCHEMA)
     run_stream(source, run, "append", job.write)
-    got = streams._route_rows(job, "ts")
+    got = streams._route_rows(job)
     assert_same_rows(got.toPandas(), duckdb_result(expected_sql("routes_behind_watermark"), src))
 
 
