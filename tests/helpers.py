@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["line_feed", "legs", "route_rules", "route_patterns", "documents", "events"]
+TABLES = ["line_feed", "legs", "route_rules", "route_patterns", "socket_reads", "documents", "events"]
 
 
 def normalize(df: pd.DataFrame) -> pd.DataFrame:

@@ -1,58 +1,52 @@
-"""Word counts over the line feed, as streams that land in tables.
+"""Word counts over the line feed, as streams that write each window when it closes.
 
-Every job reads ``line_feed`` as a file stream with its declared schema and
-lands the counts of each micro-batch in a table; readers get their sums.  A
-line thus counts whenever its file arrives: no watermark decides that a window
-is over, and no window waits in state.  Once the source is drained, the job
-returns every window once.
+Every job reads ``line_feed`` as a file stream with its declared schema.  Each
+micro-batch lands its counts, and windows that have ended since the last one are
+written to a table (see ``wayline.streaming.closing``).  A line counts whenever its
+file arrives: if its window was written before, the window is written again.
 
-Started again with the same ``run``, a job reads the files that have come
-since, and returns the counts of all files so far.
+Started again with the same ``run``, a job reads the files that have come since,
+goes on with the windows that were open, and returns all windows so far.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayline.functions.render import tuple_line, word_count_line
 from wayline.functions.text import split_space, split_whitespace
-from wayline.operators.words import Splitter, tokens, window_counts, word_counts
+from wayline.operators.groups import GroupFunction, apply_groups
+from wayline.operators.words import Splitter, tokens, window_seconds, word_counts
 from wayline.session import run_dir
 from wayline.sources.tables import read_line_feed, stream_line_feed, table_path
-from wayline.streaming.batches import read_batches, write_batch
+from wayline.streaming.closing import ClosingWindows
 from wayline.streaming.runner import StreamRun, run_stream
 from wayline.streaming.upsert import KeyedTable
 
-def _landed_counts(
-    spark: SparkSession,
-    tables_dir: str,
-    name: str,
-    size: str,
-    slide: str | None,
-    count: Callable[[DataFrame, str], DataFrame],
-    keys: tuple[str, ...] = (),
-    run: StreamRun | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Land ``count(lines, pane)`` per micro-batch and return its sums per window.
 
-    A pane is as long as the slide, so a token is stored once, however many
-    windows it falls in.
+def closing_counts(run: StreamRun, size: str, slide: str | None, splitter: Splitter, keys: tuple[str, ...] = (), delay: int = 0) -> ClosingWindows:
+    """Word counts of lines per window of arrival time.
+
+    A micro-batch lands one count for each word and slide, so a token is stored
+    once, however many windows it falls in.
     """
-    run = run or StreamRun.new(spark, name)
-    pane = slide or size
+    names = [*keys, "word"]
+    columns = ", ".join([*(f"{x} STRING" for x in names), "count BIGINT"])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(count(batch, pane), run.table, batch_id)
+    def land(lines: DataFrame) -> DataFrame:
+        return word_counts(lines, "received_at", slide or size, None, splitter, keys).select(F.col("window_start").alias("at"), *names, "count")
 
-    lines = stream_line_feed(spark, table_path(tables_dir, "line_feed"), max_files_per_trigger=max_files_per_trigger)
-    run_stream(lines, run, foreach_batch=write)
-    schema = ", ".join(["window_start TIMESTAMP, window_end TIMESTAMP", *(f"{k} STRING" for k in keys), "word STRING, count BIGINT"])
-    panes = read_batches(spark, run.table, schema)
-    return window_counts(panes, "window_start", size, slide, (*keys, "word"), F.col("count"))
+    def emit(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", "window_end", *names).agg(F.sum("count").alias("count"))
+
+    return ClosingWindows(
+        run, "received_at", "at", int(window_seconds(size)), int(window_seconds(slide or size)), land, f"at TIMESTAMP, {columns}",
+        emit, f"window_start TIMESTAMP, window_end TIMESTAMP, {columns}", delay,
+    )
 
 
 def _counts_job(
@@ -65,10 +59,9 @@ def _counts_job(
     keys: tuple[str, ...] = (),
     **options: StreamRun | int | None,
 ) -> DataFrame:
-    def count(lines: DataFrame, pane: str) -> DataFrame:
-        return word_counts(lines, "received_at", pane, None, splitter, keys)
-
-    return _landed_counts(spark, tables_dir, name, size, slide, count, keys, **options)
+    run = options.get("run") or StreamRun.new(spark, name)
+    lines = stream_line_feed(spark, table_path(tables_dir, "line_feed"), max_files_per_trigger=options.get("max_files_per_trigger"))
+    return closing_counts(run, size, slide, splitter, keys).replay(lines)
 
 
 def wordcount_tumbling(spark: SparkSession, tables_dir: str, **options: StreamRun | int | None) -> DataFrame:
@@ -98,33 +91,36 @@ def wordcount_sliding_hour(spark: SparkSession, tables_dir: str, **options: Stre
     return _counts_job(spark, tables_dir, "wordcount_sliding_hour", "1 hour", "1 minute", split_whitespace, **options)
 
 
-def window_fold_counts(records: DataFrame, time_col: str, size: str, salt_buckets: int = 16) -> DataFrame:
-    """Counts computed by a whole-window function over each word's records.
+def count_records(key: tuple, records: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """A whole-window function: one row with the sum of the window's records."""
+    yield (sum(sum(x.column("count").to_pylist()) for x in records),)
 
-    The function folds the list of ones that one word has in a window into a
-    count; the word itself is the key and isn't repeated in the list.  So that a very frequent word's window is never
-    gathered into one task, records are first split into ``salt_buckets``
-    sub-lists by a hash of the line; the function folds each sub-list and the
-    partial results are added.
-    """
-    salted = records.withColumn("_salt", F.pmod(F.xxhash64("line_id", "position"), F.lit(salt_buckets)))
-    parts = salted.groupBy(F.window(time_col, size).alias("w"), "word", "_salt").agg(
-        F.collect_list(F.lit(1)).alias("ones")
-    )
-    folded = parts.withColumn("partial", F.aggregate("ones", F.lit(0).cast("bigint"), lambda total, one: total + one))
-    return folded.groupBy("w", "word").agg(F.sum("partial").cast("bigint").alias("count")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"
-    )
 
+def wordcount_apply(
+    spark: SparkSession, tables_dir: str, function: GroupFunction = count_records, columns: str = "count BIGINT",
+    run: StreamRun | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Space-split words per 5-second window, each word's window handed to a function as a whole.
+
+    ``function`` gets ``(window_start, window_end, word)`` and all records
+    ``(count, line_id, position)`` of that word in that window, in the order of their lines.
+    It returns any number of rows of ``columns``.
+    """
+    key = ["window_start", "window_end", "word"]
 
-def wordcount_apply(spark: SparkSession, tables_dir: str, **options: StreamRun | int | None) -> DataFrame:
-    """Space-split counts per 5-second window through a whole-window function."""
+    def land(lines: DataFrame) -> DataFrame:
+        found = tokens(lines, split_space, keep=("received_at", "line_id"), with_position=True)
+        return found.select("received_at", "word", F.lit(1).cast("bigint").alias("count"), "line_id", "position")
 
-    def count(lines: DataFrame, pane: str) -> DataFrame:
-        toks = tokens(lines, split_space, keep=("received_at", "line_id"), with_position=True)
-        return window_fold_counts(toks, "received_at", pane)
+    def emit(rows: DataFrame) -> DataFrame:
+        return apply_groups(rows.drop("received_at"), key, function, columns, order=["line_id", "position"])
 
-    return _landed_counts(spark, tables_dir, "wordcount_apply", "5 seconds", None, count, **options)
+    windows = ClosingWindows(
+        run or StreamRun.new(spark, "wordcount_apply"), "received_at", "received_at", 5, 5,
+        land, "received_at TIMESTAMP, word STRING, count BIGINT, line_id BIGINT, position INT",
+        emit, f"window_start TIMESTAMP, window_end TIMESTAMP, word STRING, {columns}",
+    )
+    return windows.replay(stream_line_feed(spark, table_path(tables_dir, "line_feed"), max_files_per_trigger=max_files_per_trigger))
 
 
 def _printed(counts: DataFrame, name: str, render: Callable) -> DataFrame:

@@ -42,6 +42,16 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return df.drop("batch") if "batch" in df.columns else df
 
 
+def last_batch(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """Only the rows of the newest micro-batch of ``table`` (older than ``before``)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{table}/batch=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    ids = [int(x.getPath().getParent().getName()[6:]) for x in found]
+    ids = [x for x in ids if before is None or x < before]
+    return spark.read.schema(schema).parquet(batch_folder(table, max(ids))) if ids else spark.createDataFrame([], schema)
+
+
 def carried_before(spark: SparkSession, root: str, batch_id: int):
     """The value ``carry`` saved by the newest micro-batch before
     ``batch_id`` (None if there is none): state that a ``foreachBatch``
