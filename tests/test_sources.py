@@ -18,15 +18,14 @@ def test_socket_lines_schema(spark):
 
 
 def test_cli_defaults_to_localhost_8080(spark, scratch_dir):
-    args = parse_args(["wordcount_tumbling", "--output", f"{scratch_dir}/out", "--checkpoint", f"{scratch_dir}/ck"])
+    args = parse_args(["wordcount_tumbling", "--run", f"{scratch_dir}/run"])
     assert (args.source, args.host, args.port) == ("socket", "localhost", 8080)
     assert build_query(spark, args) is not None
 
 
 def test_cli_reads_a_folder_of_files(spark, scratch_dir):
     args = parse_args(
-        ["wordcount_sliding", "--source", "files", "--path", scratch_dir, "--output", f"{scratch_dir}/out",
-         "--checkpoint", f"{scratch_dir}/ck"]
+        ["wordcount_sliding", "--source", "files", "--path", scratch_dir, "--run", f"{scratch_dir}/run"]
     )
     assert args.source == "files"
     assert build_query(spark, args) is not None

@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.session import glob_exists
@@ -94,10 +94,8 @@ class ClosingWindows:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         spark, second = batch.sparkSession, 1_000_000
         before = _Ledger.before(spark, self.run, batch_id)
-        arrivals = Observation()
-        batch = batch.observe(arrivals, F.max(F.unix_micros(self.arrival)).alias("newest"))
+        newest = batch.agg(F.max(F.unix_micros(self.arrival))).first()[0]
         write_batch(self.land(batch), self._landed_table, batch_id)
-        newest = arrivals.get.get("newest")
         new = spark.read.schema(self.landed).parquet(batch_folder(self._landed_table, batch_id))
         at = F.unix_micros(self.time_col)
         first, last = new.agg(F.min(at), F.max(at)).first()
@@ -146,6 +144,11 @@ class ClosingWindows:
             rows = rows.join(newer, "window_start", "left").where("newest IS NULL OR batch >= newest")
         return rows.select(*[x.split()[0] for x in self.result.split(", ")])
 
+    def closed_by(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The windows that one micro-batch wrote."""
+        folder = batch_folder(self.run.table, batch_id)
+        return spark.read.schema(self.result).parquet(folder) if glob_exists(spark, f"{folder}/_SUCCESS") else spark.createDataFrame([], self.result)
+
     def still_open(self, spark: SparkSession) -> DataFrame:
         """The windows not written yet, computed from what has come so far."""
         state = _Ledger.before(spark, self.run)
