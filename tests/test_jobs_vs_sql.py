@@ -39,6 +39,8 @@ STREAM_JOBS = [
     (wordcount.wordcount_sliding_print, "sliding_word_count_lines"),
     (wordcount.wordcount_tuple_print, "tuple_word_count_lines"),
     (wordcount.top_words_tumbling, "top_words_per_window"),
+    (wordcount.trending_words, "words_on_the_rise"),
+    (kept_lines.worst_lag_sliding_hour, "most_delayed_lines_per_hour"),
     (wordcount.heavy_hitters_approx, "frequent_words_per_minute"),
     (wordcount.word_totals_upsert, "word_totals"),
     (event_time.wordcount_event_time, "event_time_word_counts"),

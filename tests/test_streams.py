@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, duckdb_result
-from wayline.plans import expected_sql, kept_lines, streams
+from wayline.plans import expected_sql, kept_lines, streams, wordcount
 from wayline.sources.tables import read_legs, read_line_feed
 
 
@@ -106,6 +106,10 @@ def test_kept_lines_over_files_in_any_order(spark, data_dir, tmp_path):
     lines = read_line_feed(spark, f"{src}/line_feed.parquet")
     for part in range(3):
         lines.filter(F.pmod(F.xxhash64("line_id"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/line_feed.parquet")
-    for job, sql in ((kept_lines.lines_without_resends, "first_sent_lines"), (kept_lines.latest_line_by_channel, "newest_lines_per_window")):
+    jobs = (
+        (kept_lines.lines_without_resends, "first_sent_lines"), (kept_lines.latest_line_by_channel, "newest_lines_per_window"),
+        (kept_lines.worst_lag_sliding_hour, "most_delayed_lines_per_hour"), (wordcount.trending_words, "words_on_the_rise"),
+    )
+    for job, sql in jobs:
         got = job(spark, str(tmp_path), max_files_per_trigger=1)
         assert_same_rows(got.toPandas(), duckdb_result(expected_sql(sql), src))

@@ -154,6 +154,31 @@ def top_words_tumbling(spark: SparkSession, tables_dir: str, k: int = 10, **opti
     return ranked.select("window_start", "window_end", "rank", "word", "count")
 
 
+def trending_words(
+    spark: SparkSession, tables_dir: str, k: int = 10, run: StreamRun | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Per 5-second window, the ``k`` words whose count rose most against the window before.
+
+    Windows are taken in pairs: ten seconds long, every five.  A pair is written when
+    its second window closes.
+    """
+    run = run or StreamRun.new(spark, "trending_words")
+    pairs = closing_counts(run, "10 seconds", "5 seconds", split_whitespace)
+
+    def emit(rows: DataFrame) -> DataFrame:
+        second = F.col("at") > F.col("window_start")
+        counts = rows.groupBy("window_start", "window_end", "word").agg(
+            F.sum(F.when(second, F.col("count")).otherwise(0)).alias("count"),
+            F.sum(F.when(second, F.col("count")).otherwise(-F.col("count"))).alias("rise"),
+        )
+        order = Window.partitionBy("window_start", "window_end").orderBy(F.desc("rise"), "word")
+        return counts.where("rise > 0").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    pairs.emit, pairs.result = emit, "window_start TIMESTAMP, window_end TIMESTAMP, rank INT, word STRING, count BIGINT, rise BIGINT"
+    found = pairs.replay(stream_line_feed(spark, table_path(tables_dir, "line_feed"), max_files_per_trigger=max_files_per_trigger))
+    return found.withColumn("window_start", F.col("window_start") + F.make_dt_interval(secs=F.lit(5)))
+
+
 def distinct_words_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01, **options: StreamRun | int | None) -> DataFrame:
     """Per one-minute window: exact token count and a HyperLogLog++ estimate
     of distinct words (relative standard deviation ``rsd``)."""

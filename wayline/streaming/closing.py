@@ -67,7 +67,9 @@ class ClosingWindows:
     the rows to keep, which have ``landed``'s columns, among them the timestamp
     ``time_col``; it may combine rows of one slide, which share all windows.  ``emit`` gets those rows once
     for each closing window that they fall in, with ``window_start`` and
-    ``window_end`` added, and returns rows of schema ``result``, which keep both.
+    ``window_end`` added, and returns rows of schema ``result``, which keep both.  With
+    ``slides``, it gets each row once and finds the windows itself; those that aren't
+    due are left out afterwards.
     """
 
     run: StreamRun
@@ -80,6 +82,7 @@ class ClosingWindows:
     emit: Callable[[DataFrame], DataFrame]
     result: str
     delay: int = 0
+    slides: bool = False
 
     @property
     def _landed_table(self) -> str:
@@ -91,6 +94,10 @@ class ClosingWindows:
         placed = rows.select(own.alias("_w"), *rows.columns)
         return placed.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *rows.columns)
 
+    def _emitted(self, rows: DataFrame, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The results of the windows that ``chosen`` keeps."""
+        return chosen(self.emit(rows)) if self.slides else self.emit(chosen(self._windows(rows)))
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
         spark, second = batch.sparkSession, 1_000_000
         before = _Ledger.before(spark, self.run, batch_id)
@@ -117,12 +124,12 @@ class ClosingWindows:
                 late = None
         if closed is not None and (late is not None or closed != before.closed):
             if late is None:
-                rows = self._windows(self._read(spark, wanted)).where(due)
+                result = self._emitted(self._read(spark, wanted), lambda x: x.where(due))
             else:
-                placed = self._windows(read_batches(spark, self._landed_table, self.landed))
                 # A window is either due for the first time or written again, never both.
-                rows = placed.where(due).unionByName(placed.join(late, "window_start", "left_semi"))
-            write_batch(self.emit(rows), self.run.table, batch_id)
+                rows = read_batches(spark, self._landed_table, self.landed)
+                result = self._emitted(rows, lambda x: x.where(due)).unionByName(self._emitted(rows, lambda x: x.join(late, "window_start", "left_semi")))
+            write_batch(result, self.run.table, batch_id)
         # Later windows only need micro-batches that reach into them.
         batches = [x for x in batches if closed is None or x[2] >= closed - self.size * second]
         _Ledger(closed, batches).save(spark, self.run, batch_id)
@@ -152,10 +159,8 @@ class ClosingWindows:
     def still_open(self, spark: SparkSession) -> DataFrame:
         """The windows not written yet, computed from what has come so far."""
         state = _Ledger.before(spark, self.run)
-        rows = self._windows(self._read(spark, [x for x, *_ in state.batches]))
-        if state.closed is not None:
-            rows = rows.where(F.unix_micros("window_end") > F.lit(state.closed))
-        return self.emit(rows)
+        rows = self._read(spark, [x for x, *_ in state.batches])
+        return self._emitted(rows, lambda x: x if state.closed is None else x.where(F.unix_micros("window_end") > F.lit(state.closed)))
 
     def replay(self, lines: DataFrame) -> DataFrame:
         """Run the stream ``lines`` until its input ends, and return all windows.
