@@ -67,36 +67,26 @@ def test_positions_over_many_batches(spark, split_tables):
 
 
 def test_event_time_routes_resume_after_a_stop(spark, split_tables, scratch_dir):
-    """Stop after two files, add the rest, start again from the checkpoint,
-    then end the input: the matches equal one uninterrupted run."""
-    import datetime as dt
-
-    from wayline.operators.routes import RoutePattern
-    from wayline.sources.tables import LEGS_SCHEMA
-    from wayline.streaming.runner import StreamRun, end_input, run_stream, source_with_end_marker
+    """Stop after two files, add the rest, start again from the checkpoint: the
+    matches equal one uninterrupted run."""
+    from wayline.streaming.runner import StreamRun
 
     src, tables = split_tables
     folder = f"{tables}/legs.parquet"
     files = sorted(
         (e.path for e in os.scandir(folder) if e.name.endswith(".parquet")), key=os.path.getmtime
     )
-    feed = f"{scratch_dir}/feed"
 
     def land(paths):
         # One file per write, in recording order, so files arrive in order.
         for path in paths:
-            spark.read.parquet(path).coalesce(1).write.mode("append").parquet(feed)
+            spark.read.parquet(path).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/legs.parquet")
 
-    land(files[:2])
     run = StreamRun(f"{scratch_dir}/run")
-    job = streams.EventTimeRoutes(spark, run, "ts", dt.timedelta(hours=1), RoutePattern())
-    source = streams.dedup_legs_stream(source_with_end_marker(spark, feed, LEGS_SCHEMA, run, max_files_per_trigger=1))
-    run_stream(source, run, "append", job.write)
+    land(files[:2])
+    streams.route_detection_stream(spark, scratch_dir, max_files_per_trigger=1, run=run)
     land(files[2:])
-    run_stream(source, run, "append", job.write)
-    end_input(spark, run, LEGS_SCHEMA)
-    run_stream(source, run, "append", job.write)
-    got = streams._route_rows(job)
+    got = streams.route_detection_stream(spark, scratch_dir, max_files_per_trigger=1, run=run)
     assert_same_rows(got.toPandas(), duckdb_result(expected_sql("routes_behind_watermark"), src))
 
 

@@ -7,24 +7,24 @@ Two chained streams:
    before it (earlier micro-batches included, carried as one value per
    batch), minus the delay.  It writes every line with its verdict to a
    table; the lines it skips form the side output.
-2. ``count`` reads that table as a stream, keeps the accepted lines, sets
-   Spark's watermark on ``event_time`` with the same delay and counts words
-   per window, emitting each window once after it closes.  Spark's
-   watermark lags the exact one, so it drops nothing the first stream kept.
+2. ``count`` reads that table as a stream, keeps the accepted lines and writes each
+   window once, when the same watermark has passed its end.
+
+Started again with the same ``run``, both go on where they stopped.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.text import split_whitespace
 from wayline.operators.lateness import mark_late_lines
-from wayline.sources.tables import stream_line_feed, table_path
-from wayline.streaming.batches import carried_before, carry, write_batch
-from wayline.streaming.runner import StreamRun, drop_end_marker, replay, run_stream
+from wayline.operators.ordered import window_start
+from wayline.sources.tables import stream_line_feed, stream_table, table_path
+from wayline.streaming.batches import carried_before, carry, read_batches, write_batch
+from wayline.streaming.closing import ClosingWindows
+from wayline.streaming.runner import StreamRun, run_stream
 
 MARKED_SCHEMA = (
     "line_id BIGINT, channel STRING, received_at TIMESTAMP, event_time TIMESTAMP, value STRING, "
@@ -36,13 +36,14 @@ LATE_LINES_COLUMNS = ["line_id", "channel", "received_at", "event_time", "reason
 def mark_stream(
     spark: SparkSession,
     line_feed_path: str,
+    run: StreamRun,
     window: str = "5 seconds",
     delay_seconds: int = 10,
-    name: str = "mark_late_lines",
+    max_files_per_trigger: int | None = None,
 ) -> StreamRun:
     """Run the marking stream over the line feed; returns its run (table of
     lines with ``reason`` and ``watermark``)."""
-    run = StreamRun.new(spark, name)
+    run = StreamRun(f"{run.root}/marked")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -55,59 +56,59 @@ def mark_stream(
         carry(spark, run.root, batch_id, newest)
         batch.unpersist()
 
-    run_stream(stream_line_feed(spark, line_feed_path), run, "append", write)
+    run_stream(stream_line_feed(spark, line_feed_path, max_files_per_trigger=max_files_per_trigger), run, "append", write)
     return run
 
 
-def count_stream(
-    spark: SparkSession,
-    marked_table: str,
-    size: str = "5 seconds",
-    slide: str | None = None,
-    delay_seconds: int = 10,
-    name: str = "wordcount_event_time",
-) -> DataFrame:
+def count_stream(spark: SparkSession, run: StreamRun, size: int, slide: int, delay_seconds: int) -> DataFrame:
     """Count words per window of ``event_time`` from the marked table, as a
     stream; a line counts only in windows that end after its watermark."""
 
-    def build(source: DataFrame) -> DataFrame:
-        # Lateness is judged per window below: a line the tumbling rule marks
-        # late can still count in a sliding window that ends after its
-        # watermark.  Lines without a stamp fall in no window.
-        lines = drop_end_marker(source.withWatermark("event_time", f"{delay_seconds} seconds"), "event_time")
-        win = F.window("event_time", size, slide) if slide else F.window("event_time", size)
-        placed = lines.select(win.alias("w"), "watermark", "value").filter(
-            F.col("watermark").isNull() | (F.col("w.end") > F.col("watermark"))
-        )
-        toks = placed.select("w", F.explode(split_whitespace("value")).alias("word"))
-        return toks.groupBy("w", "word").agg(F.count(F.lit(1)).alias("count")).select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"
-        )
-
-    run = replay(spark, name, marked_table, MARKED_SCHEMA, build)
-    return spark.read.parquet(run.table)
-
-
-def wordcount_event_time(spark: SparkSession, tables_dir: str, delay_seconds: int = 10) -> DataFrame:
+    def land(lines: DataFrame) -> DataFrame:
+        at = window_start("event_time", slide)
+        # A line that came when some of its windows were closed is counted apart.
+        missed = window_start("watermark", slide)
+        missed = F.when(F.unix_micros(missed) - F.unix_micros(at) >= slide * 1_000_000, missed)
+        found = lines.where("event_time IS NOT NULL").select(at.alias("at"), missed.alias("missed"), F.explode(split_whitespace("value")).alias("word"))
+        return found.groupBy("at", "missed", "word").agg(F.count("*").alias("count"))
+
+    def emit(rows: DataFrame) -> DataFrame:
+        open_then = rows.where("missed IS NULL OR window_end > missed")
+        return open_then.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
+
+    windows = ClosingWindows(
+        StreamRun(f"{run.root}/counts"), "event_time", "at", size, slide, land, "at TIMESTAMP, missed TIMESTAMP, word STRING, count BIGINT",
+        emit, "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT", delay_seconds,
+    )
+    return windows.replay(stream_table(spark, f"{run.root}/marked/table", MARKED_SCHEMA))
+
+
+def wordcount_event_time(
+    spark: SparkSession, tables_dir: str, delay_seconds: int = 10, run: StreamRun | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Whitespace-split words per 5-second tumbling window of producer time,
     skipping lines without a stamp and lines whose window had closed."""
-    marked = mark_stream(spark, table_path(tables_dir, "line_feed"), "5 seconds", delay_seconds)
-    return count_stream(spark, marked.table, "5 seconds", None, delay_seconds)
+    run = run or StreamRun.new(spark, "wordcount_event_time")
+    mark_stream(spark, table_path(tables_dir, "line_feed"), run, "5 seconds", delay_seconds, max_files_per_trigger)
+    return count_stream(spark, run, 5, 5, delay_seconds)
 
 
-def wordcount_sliding_event_time(spark: SparkSession, tables_dir: str, delay_seconds: int = 10) -> DataFrame:
+def wordcount_sliding_event_time(
+    spark: SparkSession, tables_dir: str, delay_seconds: int = 10, run: StreamRun | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Whitespace-split words per 5-second window sliding every second by
     producer time; a line counts only in its windows still open on arrival."""
-    marked = mark_stream(spark, table_path(tables_dir, "line_feed"), "5 seconds", delay_seconds)
-    return count_stream(spark, marked.table, "5 seconds", "1 second", delay_seconds, "wordcount_sliding_event_time")
-
-
-def late_lines(spark: SparkSession, tables_dir: str, delay_seconds: int = 10) -> DataFrame:
-    """The lines the event-time word count skips, with the reason, written
-    to their own table by the marking stream."""
-    marked = mark_stream(spark, table_path(tables_dir, "line_feed"), "5 seconds", delay_seconds)
-    table = spark.read.schema(MARKED_SCHEMA).option("basePath", marked.table).parquet(f"{marked.table}/batch=*")
-    skipped = table.filter(F.col("reason").isNotNull()).select(*LATE_LINES_COLUMNS)
-    out = f"{marked.root}/late_lines"
-    skipped.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    run = run or StreamRun.new(spark, "wordcount_sliding_event_time")
+    mark_stream(spark, table_path(tables_dir, "line_feed"), run, "5 seconds", delay_seconds, max_files_per_trigger)
+    return count_stream(spark, run, 5, 1, delay_seconds)
+
+
+def late_lines(
+    spark: SparkSession, tables_dir: str, delay_seconds: int = 10, run: StreamRun | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The lines the event-time word count skips, with the reason, from the
+    table that the marking stream writes."""
+    run = run or StreamRun.new(spark, "late_lines")
+    marked = mark_stream(spark, table_path(tables_dir, "line_feed"), run, "5 seconds", delay_seconds, max_files_per_trigger)
+    table = read_batches(spark, marked.table, MARKED_SCHEMA)
+    return table.filter(F.col("reason").isNotNull()).select(*LATE_LINES_COLUMNS)

@@ -11,7 +11,7 @@
   finalizes the starts that no future accepted leg can change: a start is
   final once its 24-hour bound lies behind the watermark.  Final starts are
   matched over the accepted legs of their time range and their matches
-  appended.  The end of a replay is marked by one far-future leg.
+  appended.  Where the input ends, the other starts are matched as far as it goes.
 * ``route_matches_merge`` keeps a table equal to the matches over all legs so
   far: each batch recomputes the starts of the product-days its legs can
   touch and replaces their rows.
@@ -23,6 +23,7 @@ snapshots), so a batch run again after a restart changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +31,10 @@ from pyspark.sql import functions as F
 from wayline.operators.legs import legs_for_routes
 from wayline.operators.ordered import prior_max, time_bucket
 from wayline.operators.routes import RoutePattern, follow_chains, rules_frame
-from wayline.session import glob_exists
+from wayline.session import glob_exists, run_dir
 from wayline.sources.tables import LEGS_SCHEMA, LINE_FEED_SCHEMA, stream_legs, stream_line_feed, table_path
 from wayline.streaming.batches import carried_before, carry, read_batches, write_batch
-from wayline.streaming.runner import END_OF_INPUT, StreamRun, replay, run_stream
+from wayline.streaming.runner import END_OF_INPUT, StreamRun, run_stream
 from wayline.streaming.upsert import KeyedTable
 
 ROUTE_COLUMNS = "prod_id BIGINT, start_leg_id BIGINT, end_leg_id BIGINT, n_middle INT, start_ts TIMESTAMP, end_ts TIMESTAMP, middle_leg_ids ARRAY<BIGINT>"
@@ -41,11 +42,13 @@ LATE_LEGS_SCHEMA = "leg_id BIGINT, prod_id BIGINT, src STRING, dst STRING, ts TI
 DAY_US = 86_400_000_000
 
 
-def ingest_line_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_line_feed(
+    spark: SparkSession, tables_dir: str, run: StreamRun | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Land the line feed, read as a file stream with its declared schema,
     into a Parquet table: every line once, unchanged."""
-    run = StreamRun.new(spark, "ingest_line_feed")
-    run_stream(stream_line_feed(spark, table_path(tables_dir, "line_feed")), run)
+    run = run or StreamRun.new(spark, "ingest_line_feed")
+    run_stream(stream_line_feed(spark, table_path(tables_dir, "line_feed"), max_files_per_trigger=max_files_per_trigger), run)
     return spark.read.schema(LINE_FEED_SCHEMA).parquet(run.table)
 
 
@@ -57,9 +60,11 @@ def dedup_legs_stream(legs: DataFrame) -> DataFrame:
     return legs.dropDuplicates(["leg_id"])
 
 
-def ingest_legs(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def ingest_legs(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, run: StreamRun | None = None
+) -> DataFrame:
     """Land legs once per ``leg_id``, unchanged, into a Parquet table."""
-    run = StreamRun.new(spark, "ingest_legs")
+    run = run or StreamRun.new(spark, "ingest_legs")
     legs = stream_legs(spark, table_path(tables_dir, "legs"), max_files_per_trigger=max_files_per_trigger)
     run_stream(dedup_legs_stream(legs), run)
     return spark.read.schema(LEGS_SCHEMA).parquet(run.table)
@@ -68,17 +73,19 @@ def ingest_legs(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
 POSITION_SCHEMA = "prod_id BIGINT, n_legs BIGINT, last_leg_id BIGINT, last_src STRING, last_dst STRING, last_ts TIMESTAMP"
 
 
-def product_position_upsert(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def product_position_upsert(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, run: StreamRun | None = None
+) -> DataFrame:
     """One row per product with its latest leg by ``(ts, leg_id)`` and its
     number of distinct legs, upserted by ``prod_id`` after every micro-batch.
 
     Two chained streams: ``ingest_legs`` de-duplicates into a table, and an
     aggregation over that table's stream (update mode) hands the changed
     products to a keyed-table merge."""
-    landed = StreamRun.new(spark, "product_position_legs")
+    run = run or StreamRun.new(spark, "product_position_upsert")
+    landed = StreamRun(f"{run.root}/legs")
     legs = stream_legs(spark, table_path(tables_dir, "legs"), max_files_per_trigger=max_files_per_trigger)
     run_stream(dedup_legs_stream(legs), landed)
-    run = StreamRun.new(spark, "product_position_upsert")
     table = KeyedTable(spark, run.table, POSITION_SCHEMA, ["prod_id"])
     latest = F.max_by(F.struct("leg_id", "src", "dst", "ts"), F.struct("ts", "leg_id"))
     positions = (
@@ -172,30 +179,38 @@ class EventTimeRoutes:
         m = _detect_in_range(spark, accepted, tc, lo, hi, f"{self.run.root}/steps/b={batch_id}", self.pattern)
         write_batch(m, self.run.table, batch_id)
 
-    def matches(self) -> DataFrame:
+    def matches(self) -> DataFrame | None:
+        """Matches of all final starts."""
         if not glob_exists(self.spark, f"{self.run.table}/batch=*/_SUCCESS"):
             return None
         return self.spark.read.option("basePath", self.run.table).parquet(f"{self.run.table}/batch=*").drop("batch")
 
+    def open_matches(self) -> DataFrame | None:
+        """Matches so far of the starts that later legs may still change; they are returned, not written."""
+        newest = carried_before(self.spark, self.run.root, 1 << 62)
+        if newest is None or newest >= END_OF_INPUT:
+            return None
+        lo = newest - self.delay - dt.timedelta(milliseconds=self.pattern.within_ms)
+        accepted = read_batches(self.spark, self.accepted, LEGS_SCHEMA + ", day DATE")
+        accepted = accepted.filter(F.col("day") >= F.lit((lo - dt.timedelta(days=1)).date())).drop("day")
+        return _detect_in_range(self.spark, accepted, self.time_col, lo, END_OF_INPUT, run_dir(self.spark, "open_routes"), self.pattern)
+
 
 def _event_time_routes(
     spark: SparkSession, tables_dir: str, name: str, time_col: str, delay: dt.timedelta, pattern: RoutePattern,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, run: StreamRun | None = None,
 ) -> EventTimeRoutes:
-    run = StreamRun.new(spark, name)
-    job = EventTimeRoutes(spark, run, time_col, delay, pattern)
-    replay(
-        spark, name, table_path(tables_dir, "legs"), LEGS_SCHEMA, dedup_legs_stream,
-        foreach_batch=lambda _run: job.write, max_files_per_trigger=max_files_per_trigger, run=run,
-    )
+    job = EventTimeRoutes(spark, run or StreamRun.new(spark, name), time_col, delay, pattern)
+    legs = stream_legs(spark, table_path(tables_dir, "legs"), max_files_per_trigger=max_files_per_trigger)
+    run_stream(dedup_legs_stream(legs), job.run, "append", job.write)
     return job
 
 
 def _route_rows(job: EventTimeRoutes) -> DataFrame:
-    m = job.matches()
-    if m is None:
+    found = [m for m in (job.matches(), job.open_matches()) if m is not None]
+    if not found:
         return job.spark.createDataFrame([], ROUTE_COLUMNS)
-    return m.select(
+    return reduce(DataFrame.unionByName, found).select(
         "prod_id", F.col("start_key").alias("start_leg_id"), F.col("end_key").alias("end_leg_id"), "n_middle",
         F.col("start_t").alias("start_ts"), F.col("end_t").alias("end_ts"),
         F.col("middle_keys").alias("middle_leg_ids"),
@@ -203,24 +218,26 @@ def _route_rows(job: EventTimeRoutes) -> DataFrame:
 
 
 def route_detection_stream(
-    spark: SparkSession, tables_dir: str, delay_hours: float = 1.0, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, delay_hours: float = 1.0, max_files_per_trigger: int | None = None,
+    run: StreamRun | None = None,
 ) -> DataFrame:
     """Routes over the leg stream in event time, ignoring legs behind a
     watermark ``delay_hours`` under the largest ``ts`` recorded before them."""
     job = _event_time_routes(
         spark, tables_dir, "route_detection_stream", "ts", dt.timedelta(hours=delay_hours), RoutePattern(),
-        max_files_per_trigger,
+        max_files_per_trigger, run,
     )
     return _route_rows(job)
 
 
 def late_legs(
-    spark: SparkSession, tables_dir: str, delay_hours: float = 1.0, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, delay_hours: float = 1.0, max_files_per_trigger: int | None = None,
+    run: StreamRun | None = None,
 ) -> DataFrame:
     """The legs the streaming route detection ignores as late, from the
     separate table it writes them to."""
     job = _event_time_routes(
-        spark, tables_dir, "late_legs", "ts", dt.timedelta(hours=delay_hours), RoutePattern(), max_files_per_trigger
+        spark, tables_dir, "late_legs", "ts", dt.timedelta(hours=delay_hours), RoutePattern(), max_files_per_trigger, run
     )
     return read_batches(spark, job.late, LATE_LEGS_SCHEMA)
 
@@ -229,7 +246,8 @@ MERGED_SCHEMA = ROUTE_COLUMNS + ", start_day BIGINT"
 
 
 def _merged_matches(
-    spark: SparkSession, tables_dir: str, name: str, time_col: str, pattern: RoutePattern, max_files_per_trigger: int | None
+    spark: SparkSession, tables_dir: str, name: str, time_col: str, pattern: RoutePattern, max_files_per_trigger: int | None,
+    run: StreamRun | None = None,
 ) -> DataFrame:
     """A table of the matches over all legs received so far, in the order of
     ``time_col`` and kept current per micro-batch.  No leg comes too late.
@@ -239,7 +257,7 @@ def _merged_matches(
     (product, day) pairs its legs reach, over the legs of those products in
     the two days that such starts can use, and replaces those pairs' rows.
     """
-    run = StreamRun.new(spark, name)
+    run = run or StreamRun.new(spark, name)
     table = KeyedTable(spark, run.table, MERGED_SCHEMA, ["prod_id", "start_leg_id", "n_middle"])
     landed = f"{run.root}/legs"
     bound_days = -(-pattern.within_ms * 1000 // DAY_US)
@@ -292,18 +310,20 @@ def _merged_matches(
 
 
 def route_matches_merge(
-    spark: SparkSession, tables_dir: str, pattern: RoutePattern = RoutePattern(), max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, pattern: RoutePattern = RoutePattern(), max_files_per_trigger: int | None = None,
+    run: StreamRun | None = None,
 ) -> DataFrame:
     """A table of the matches over all legs received so far, kept current per
     micro-batch."""
-    return _merged_matches(spark, tables_dir, "route_matches_merge", "ts", pattern, max_files_per_trigger)
+    return _merged_matches(spark, tables_dir, "route_matches_merge", "ts", pattern, max_files_per_trigger, run)
 
 
 def route_detection_arrival(
-    spark: SparkSession, tables_dir: str, pattern: RoutePattern = RoutePattern(), max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, pattern: RoutePattern = RoutePattern(), max_files_per_trigger: int | None = None,
+    run: StreamRun | None = None,
 ) -> DataFrame:
     """Routes with legs taken in recording order and the time bound on
     ``recorded_at``, read as a stream.  Files may come in any order: a leg that
     was recorded long before others still changes the matches it belongs to."""
-    found = _merged_matches(spark, tables_dir, "route_detection_arrival", "recorded_at", pattern, max_files_per_trigger)
+    found = _merged_matches(spark, tables_dir, "route_detection_arrival", "recorded_at", pattern, max_files_per_trigger, run)
     return found.withColumnsRenamed({"start_ts": "start_recorded_at", "end_ts": "end_recorded_at"})

@@ -200,7 +200,9 @@ def heavy_hitters_approx(spark: SparkSession, tables_dir: str, share: float = 0.
 WORD_TOTALS_SCHEMA = "word STRING, count BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP"
 
 
-def word_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_totals_upsert(
+    spark: SparkSession, tables_dir: str, run: StreamRun | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Running totals per whitespace-split word, merged into a table keyed by
     word after every micro-batch.
 
@@ -209,9 +211,9 @@ def word_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table's rows for those words.  A snapshot is written per batch id, so a
     batch replayed after a restart is not merged twice.
     """
-    run = StreamRun.new(spark, "word_totals_upsert")
+    run = run or StreamRun.new(spark, "word_totals_upsert")
     table = KeyedTable(spark, run.table, WORD_TOTALS_SCHEMA, ["word"])
-    lines = stream_line_feed(spark, table_path(tables_dir, "line_feed"))
+    lines = stream_line_feed(spark, table_path(tables_dir, "line_feed"), max_files_per_trigger=max_files_per_trigger)
     totals = tokens(lines, split_whitespace).groupBy("word").agg(
         F.count(F.lit(1)).alias("count"),
         F.min("received_at").alias("first_seen"),
