@@ -45,7 +45,7 @@ def closing_counts(run: StreamRun, size: str, slide: str | None, splitter: Split
 
     return ClosingWindows(
         run, "received_at", "at", int(window_seconds(size)), int(window_seconds(slide or size)), land, f"at TIMESTAMP, {columns}",
-        emit, f"window_start TIMESTAMP, window_end TIMESTAMP, {columns}", delay,
+        emit, f"window_start TIMESTAMP, window_end TIMESTAMP, {columns}", delay, dealt_by=names if slide else (),
     )
 
 

@@ -17,7 +17,7 @@ failure.  A run that is started again goes on with its open windows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +70,9 @@ class ClosingWindows:
     ``window_end`` added, and returns rows of schema ``result``, which keep both.  With
     ``slides``, it gets each row once and finds the windows itself; those that aren't
     due are left out afterwards.
+
+    ``dealt_by`` names columns that ``emit`` groups by, besides the window.  Rows are
+    shuffled by them before they are repeated for each sliding window, not after.
     """
 
     run: StreamRun
@@ -83,6 +86,7 @@ class ClosingWindows:
     result: str
     delay: int = 0
     slides: bool = False
+    dealt_by: Sequence[str] = ()
 
     @property
     def _landed_table(self) -> str:
@@ -90,6 +94,7 @@ class ClosingWindows:
 
     def _windows(self, rows: DataFrame) -> DataFrame:
         """``rows`` once for each window that holds them."""
+        rows = rows.repartition(*self.dealt_by) if self.dealt_by else rows
         own = F.window(self.time_col, f"{self.size} seconds", f"{self.slide} seconds")
         placed = rows.select(own.alias("_w"), *rows.columns)
         return placed.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *rows.columns)
