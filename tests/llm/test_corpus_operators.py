@@ -88,6 +88,22 @@ def test_clusters_that_hang_on_borderline_pairs(spark, monkeypatch):
         assert {x.doc_id: x.component_id for x in near_duplicates.near_duplicate_groups(documents).collect()} == dict(enumerate(component))
 
 
+def test_bitmaps_rule_out_no_similar_pair():
+    rng = np.random.default_rng(4)
+    pool = np.unique(rng.integers(0, 1 << 48, 9000, np.uint64))
+    sets = [np.sort(pool[np.r_[0 : n - n // k, 4000 + i : 4000 + i + n // k]]) for i, (n, k) in enumerate(zip(rng.integers(1, 4000, 60), rng.integers(2, 40, 60)))]
+    sets += [np.sort(np.r_[x[: len(x) - len(x) // 8], pool[8000 : 8000 + len(x) // 9]]) for x in sets]
+    first = np.cumsum([0, *map(len, sets)])
+    parity = near_duplicates.parities(np.concatenate(sets), first)
+    ruled_out = 0
+    for i, x in enumerate(sets):
+        possible = near_duplicates.may_be_similar(i, np.diff(first), parity)
+        similar = [100 * len(np.intersect1d(x, y)) >= 75 * len(np.union1d(x, y)) for y in sets]
+        assert not (np.array(similar) & ~possible).any()
+        ruled_out += (~possible).sum()
+    assert ruled_out > len(sets) ** 2 / 2
+
+
 def test_repeated_windows_equal_a_plain_search(documents, rows):
     first = {}
     for i, text, *_ in sorted((x for x in rows if x[0] is not None), key=lambda x: x[0]):

@@ -11,6 +11,8 @@ agree in a whole band of bins share a bucket.  A bucket first gives a spanning
 tree of its most similar sketches, and every such pair is confirmed on the full
 sets.  Where a pair is refused, the bucket is searched again for similar
 sketches between classes that don't hang together yet, until all are compared.
+In these searches a bitmap of each set rules out pairs that can't be similar, so
+that few pairs just below the threshold need their full sets.
 """
 
 from __future__ import annotations
@@ -31,12 +33,14 @@ SIMILAR_PERCENT = 75
 BINS = 128
 BAND_BINS = 4
 BUCKET_BLOCK = 2048
+#: Bits of a set's bitmap.  It tells most for sets that are smaller than that; for larger ones, it rules out less.
+PARITY_BITS = 2048
 # A class asks for so many partners at first, and for so many times more in each further search.
 _PARTNERS, _MORE = 4, 8
 # Share of equal bins five standard deviations below the similarity asked for.
 _PLAUSIBLE = 0.55
 
-_SIGNATURES = "doc_id bigint, n_shingles bigint, set_id binary, sketch binary, bands array<bigint>"
+_SIGNATURES = "doc_id bigint, n_shingles bigint, set_id binary, sketch binary, parity binary, bands array<bigint>"
 
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -87,8 +91,29 @@ def sketches(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def parities(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One bitmap for each set: whether an odd number of its shingles fall on a bit."""
+    out = np.zeros((len(first) - 1, PARITY_BITS // 64), np.uint64)
+    bit = values % np.uint64(PARITY_BITS)
+    owner = np.repeat(np.arange(len(out)), np.diff(first))
+    np.bitwise_xor.at(out, (owner, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
+    return out
+
+
+def may_be_similar(row: int, sizes: np.ndarray, parity: np.ndarray) -> np.ndarray:
+    """Whether each set can share enough with that of ``row``; never False for a pair that does.
+
+    Shingles of both sets cancel out, so two bitmaps differ in no more bits than
+    there are shingles in only one of the sets.
+    """
+    apart = np.bitwise_count(parity ^ parity[row]).sum(1, dtype=np.int64)
+    total = sizes + sizes[row]
+    # With d shingles in one set only, (total - d) / 2 are shared and (total + d) / 2 are in the union.
+    return 100 * (total - apart) >= SIMILAR_PERCENT * (total + apart)
+
+
 def signatures(documents: DataFrame) -> DataFrame:
-    """Per row of ``documents(doc_id, text)``: size and identity of its shingle set, sketch and band keys."""
+    """Per row of ``documents(doc_id, text)``: size and identity of its shingle set, sketch, bitmap and band keys."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
@@ -106,9 +131,10 @@ def signatures(documents: DataFrame) -> DataFrame:
                     pa.array(n),
                     pa.array([x.tobytes() for x in identity], pa.binary()),
                     pa.array([x.tobytes() for x in small], pa.binary()),
+                    pa.array([x.tobytes() for x in parities(values, first)], pa.binary()),
                     pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * bands.shape[1], bands.view(np.int64).ravel()),
                 ],
-                ["doc_id", "n_shingles", "set_id", "sketch", "bands"],
+                ["doc_id", "n_shingles", "set_id", "sketch", "parity", "bands"],
             )
 
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(sign, _SIGNATURES)
@@ -130,15 +156,15 @@ def tree_pairs(sketch: np.ndarray) -> Iterator[tuple[int, int]]:
             yield int(parent[row]), row
 
 
-def open_pairs(sketch: np.ndarray, component: np.ndarray, asks: np.ndarray, partners: int) -> Iterator[tuple[int, int | None]]:
-    """For each row that ``asks``, the closest rows of other components with a similar sketch.
+def open_pairs(sketch: np.ndarray, sizes: np.ndarray, parity: np.ndarray, component: np.ndarray, asks: np.ndarray, partners: int) -> Iterator[tuple[int, int | None]]:
+    """For each row that ``asks``, the closest rows of other components with a similar sketch, less those that can't be similar.
 
     A row that has more than ``partners`` of them also gives a pair with None.
     """
     least = int(_PLAUSIBLE * sketch.shape[1])
     for row in np.flatnonzero(asks):
         equal = np.where(component == component[row], 0, (sketch == sketch[row]).sum(1))
-        similar = np.flatnonzero(equal >= least)
+        similar = np.flatnonzero((equal >= least) & may_be_similar(row, sizes, parity))
         if len(similar) > partners:
             similar = similar[np.argpartition(-equal[similar], partners)[:partners]]
             yield int(row), None
@@ -231,11 +257,12 @@ def pairs_between_components(members: DataFrame, classes: DataFrame, pairs: Data
     rows = rows.withColumn("part", F.expr("if(asks, pmod(xxhash64(doc_id), asking), asking + pmod(xxhash64(doc_id), asked))"))
     rows = rows.withColumn("other", F.explode(F.expr("filter(sequence(0L, if(asks, asking + asked, asking) - 1), x -> x <> part)")))
     rows = rows.withColumn("block", F.expr("least(part, other) * (asking + asked) + greatest(part, other)"))
-    dealt = rows.select("key", "block", "doc_id", "component", "asks").join(classes.select("doc_id", "sketch").hint("merge"), "doc_id")
+    dealt = rows.select("key", "block", "doc_id", "component", "asks").join(classes.select("doc_id", "sketch", "n_shingles", "parity").hint("merge"), "doc_id")
     dealt = dealt.repartition("key", "block").sortWithinPartitions("key", "block")
 
     def search(rows: pa.Table, sketch: np.ndarray) -> Iterator[tuple[int, int | None]]:
-        return open_pairs(sketch, rows.column("component").to_numpy(), rows.column("asks").to_numpy(), partners)
+        parity = np.frombuffer(b"".join(rows.column("parity").to_pylist()), np.uint64).reshape(len(rows), -1)
+        return open_pairs(sketch, rows.column("n_shingles").to_numpy(), parity, rows.column("component").to_numpy(), rows.column("asks").to_numpy(), partners)
 
     return dealt.mapInArrow(_by_block(search), "a bigint, b bigint").distinct()
 
@@ -275,7 +302,7 @@ def confirmed_links(sets: DataFrame, pairs: DataFrame) -> DataFrame:
 def linked_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """``(id, component_id)`` of classes that links lead to.
 
-    Ends when every pair of similar sketches in a bucket is in one component or refused.
+    Ends when every pair of similar sketches in a bucket is in one component, refused or ruled out.
     """
     members = stored(bucket_members(classes), "near-duplicates")
     pairs = stored(candidate_pairs(members, classes), "near-duplicates")
@@ -305,7 +332,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     signed = stored(signatures(documents), "near-duplicates")
     filled = signed.where("n_shingles > 0")
-    classes = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
+    classes = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *(F.first(x).alias(x) for x in ("n_shingles", "sketch", "parity", "bands")))
     groups = linked_classes(documents, classes.where("doc_id IS NOT NULL"))
     named = filled.groupBy("set_id").agg(F.min("doc_id").alias("class_id")).join(groups, F.col("class_id") == F.col("id"), "left")
     named = named.select(F.col("set_id"), F.coalesce("component_id", "class_id").alias("component_id"))
