@@ -162,6 +162,23 @@ def test_local_search_saves_a_bin():
     assert len(set(bins.tolist())) == 4
 
 
+@pytest.mark.parametrize("n_words", [4, 5, 6, 8, 9, 10, 11, 12, 13, 15, 16, 19, 20, 25, 30, 40])
+def test_benchmark_items_of_any_length_are_found_with_edits(n_words):
+    """At least 95 % of random items with as many random edits as a passage may have."""
+    rng = random.Random(n_words)
+    word = lambda: f"w{rng.randrange(5000)}"
+    items, texts = [[word() for _ in range(n_words)] for _ in range(400)], []
+    for item in items:
+        edited = list(item)
+        for _ in range(int(decontamination.MAX_EDITS * n_words)):
+            at = rng.randrange(len(edited))
+            edited[at : at + rng.randrange(2)] = [word() for _ in range(rng.randrange(2))]
+        texts.append(" ".join([word() for _ in range(20)] + edited + [word() for _ in range(20)]))
+    known = decontamination.Items(list(range(400)), [" ".join(x) for x in items])
+    found = {text for text, item, *_ in known.find(arrays.Texts.of(pa.array(texts))) if text == item}
+    assert len(found) >= 380
+
+
 def test_edited_benchmark_passages_are_found(spark):
     item = " ".join(f"item{i % 17}x{i}" for i in range(30))
     edited = item.replace("item3x3 ", "").replace("item9x9", "other")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,20 @@ from pyspark.sql import functions as F
 from wayline.llm.arrays import LOWER, SPACE, Texts, blocks, mix, prefix_sums, span_hashes, words
 from wayline.llm.tables import stored, table
 
-#: Windows of so many words; an item has windows of the largest size that it fills.
-WINDOW_SIZES = (12, 4)
-WALKS = 2
-SAMPLES = 4
-SAMPLED_STEPS = 6
+
+class Search(NamedTuple):
+    """How items of at least ``item_words`` words are looked up."""
+
+    item_words: int
+    window: int
+    walks: int
+    samples: int
+    sampled_steps: int
+
+
+#: An item is looked up by the first that it is long enough for.  A short item has few windows, and one edit touches
+#: most of them, so its keys hold fewer words.  Each finds at least 95 % of items of any length with as many edits as allowed.
+SEARCHES = (Search(22, 12, 2, 4, 6), Search(12, 8, 3, 3, 6), Search(4, 4, 4, 3, 3))
 #: Edited words that a passage may have, as a share of its item's words.
 MAX_EDITS = 0.2
 BLOCK_ITEMS = 10_000
@@ -44,23 +54,24 @@ def plain_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(prefix_sums(plain.data, LOWER), spans.start, spans.end), spans.first
 
 
-def window_keys(hashes: np.ndarray, start: np.ndarray, size: int) -> np.ndarray:
-    """Keys of the windows of ``size`` words at ``start``: one row for each walk and sample.
+def window_keys(hashes: np.ndarray, start: np.ndarray, search: Search) -> np.ndarray:
+    """Keys of the windows at ``start``: one row for each walk and sample.
 
     A walk takes one and a half steps a word and moves on at every second one,
     so it hardly ever leaves its window.
     """
+    _, size, walks, n_samples, n_steps = search
     steps = size * 3 // 2
     padded = np.r_[hashes, np.zeros(steps, np.uint64)]
-    keys = np.empty((WALKS * SAMPLES, len(start)), np.uint64)
-    for walk in range(WALKS):
+    keys = np.empty((walks * n_samples, len(start)), np.uint64)
+    for walk in range(walks):
         drawn = np.random.default_rng((size, walk))
         # One step from each equal part of the walk, so that they see different words.
-        samples = [np.arange(SAMPLED_STEPS) * steps // SAMPLED_STEPS + drawn.integers(0, max(1, steps // SAMPLED_STEPS), SAMPLED_STEPS) for _ in range(SAMPLES)]
+        samples = [np.arange(n_steps) * steps // n_steps + drawn.integers(0, steps // n_steps, n_steps) for _ in range(n_samples)]
         bits = mix(padded + np.uint64(walk + 1))
         for begin in range(0, len(start), _CACHED):
-            part = keys[walk * SAMPLES : (walk + 1) * SAMPLES, begin : begin + _CACHED]
-            part[:] = np.arange(walk * SAMPLES, (walk + 1) * SAMPLES, dtype=np.uint64)[:, None]
+            part = keys[walk * n_samples : (walk + 1) * n_samples, begin : begin + _CACHED]
+            part[:] = np.arange(walk * n_samples, (walk + 1) * n_samples, dtype=np.uint64)[:, None]
             at = start[begin : begin + _CACHED].copy()
             for step in range(max(map(max, samples)) + 1):
                 for key, sample in zip(part, samples):
@@ -100,13 +111,13 @@ class Items:
         hashes, first = plain_words(Texts.of(pa.array(texts, pa.string())))
         self.words = [hashes[a:b].tolist() for a, b in zip(first[:-1], first[1:])]
         counts, self.tables = np.diff(first), {}
-        for size, above in zip(WINDOW_SIZES, (1 << 62, *WINDOW_SIZES)):
-            chosen = np.flatnonzero((counts >= size) & (counts < above))
-            n = counts[chosen] - size + 1
+        for search, above in zip(SEARCHES, (1 << 62, *(x.item_words for x in SEARCHES))):
+            chosen = np.flatnonzero((counts >= search.item_words) & (counts < above))
+            n = counts[chosen] - search.window + 1
             item = np.repeat(chosen, n)
             offset = np.arange(len(item)) - np.repeat(np.cumsum(n) - n, n)
             if len(item):
-                self.tables[size] = [self._table(keys, item, offset) for keys in window_keys(hashes, first[item] + offset, size)]
+                self.tables[search] = [self._table(keys, item, offset) for keys in window_keys(hashes, first[item] + offset, search)]
 
     @staticmethod
     def _table(keys: np.ndarray, item: np.ndarray, offset: np.ndarray) -> tuple:
@@ -120,9 +131,9 @@ class Items:
         hashes, first = plain_words(texts)
         owner = np.repeat(np.arange(len(texts)), np.diff(first))
         found = set()
-        for size, tables in self.tables.items():
-            start = np.flatnonzero(np.arange(len(hashes)) + size <= first[1:][owner]) if len(hashes) else owner
-            for keys, (may_have, known, item, offset) in zip(window_keys(hashes, start, size), tables):
+        for search, tables in self.tables.items():
+            start = np.flatnonzero(np.arange(len(hashes)) + search.window <= first[1:][owner]) if len(hashes) else owner
+            for keys, (may_have, known, item, offset) in zip(window_keys(hashes, start, search), tables):
                 at = np.flatnonzero(may_have[keys >> np.uint64(64 - _FILTER_BITS)])
                 low, high = np.searchsorted(known, keys[at]), np.searchsorted(known, keys[at], side="right")
                 for i, a, b in zip(start[at[low < high]].tolist(), low[low < high].tolist(), high[low < high].tolist()):
