@@ -197,11 +197,39 @@ def test_repeated_passages_stay_where_they_come_first(spark):
     assert found[0].text == rows[0][1] and found[0].removed_lines == 0
     for i in (1, 2):
         left = found[i].text.split("\n")
-        assert found[i].removed_lines >= 6 and len(left) + found[i].removed_lines == 15
-        assert {f"own {i} a", f"own {i} c"} <= set(left)
+        assert found[i].removed_lines == 12
+        assert left == [f"own {i} a", f"own {i} b", f"own {i} c"]
     assert (found[9].text, found[10].text, found[11].text, found[12].text) == (None, "", "one line", "one line")
 
 
+def test_long_repeated_passages_go_whole_and_no_line_is_lost(spark):
+    """Passages of 4 to 24 lines, each in three texts, among lines of their own, with blank lines and lines that many texts have."""
+    rng = random.Random(8)
+    own = lambda n: [rng.choice(["", "a common line", f"own {rng.random()}", f"own {rng.random()}"]) for _ in range(n)]
+    passages = {n: [[f"passage {n} {k} {i}" for i in range(n)] for k in range(20)] for n in (4, 8, 16, 24)}
+    rows = [p for group in passages.values() for p in group for _ in range(3)]
+    rng.shuffle(rows)
+    rows = [(i, "\n".join(own(rng.randrange(6)) + p + own(rng.randrange(6)))) for i, p in enumerate(rows)]
+    found = line_chunks.without_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    texts = dict(rows)
+    left = [line for x in found for line in x.text.split("\n")]
+    assert set(left) >= {line for x in texts.values() for line in x.split("\n")} - {""}
+    for n, group in passages.items():
+        copies = sum(left.count(line) - 1 for p in group for line in p)
+        assert copies <= {4: 0.8, 8: 0.3, 16: 0.05, 24: 0.01}[n] * 2 * n * len(group), (n, copies)
+    for x in found:
+        alone = [line for line in texts[x.doc_id].split("\n") if line.startswith("own")]
+        assert [line for line in x.text.split("\n") if line.startswith("own")] == alone
+
+
+def test_repeated_passages_leave_other_columns_alone(spark):
+    passage = "\n".join(f"line {i}" for i in range(9))
+    rows = [(None, passage, 1, "x", 5), (1, passage, 2, "y", 6), (1, passage, 3, "z", 7)]
+    schema = "doc_id int, text string, gone_doc int, gone string, removed_lines int"
+    found = line_chunks.without_repeated_passages(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((x.gone_doc, x.gone, x.text, x.removed_lines) for x in found) == [(1, "x", passage, 0), (2, "y", "", 9), (3, "z", "", 9)]
+
+
 def test_quality_counts(documents, rows):
     found = fertility.fertility_rules(documents).collect()
     assert len(found) == len(rows)
