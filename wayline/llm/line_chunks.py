@@ -8,7 +8,8 @@ first, in the document with the smallest id, and goes elsewhere once its bytes
 are found equal to the first's.  The passage mostly begins and ends inside other
 chunks, so lines next to an equal chunk that are also next to the first go, too.
 Near its ends a passage may be cut in another way than the first, but by one
-border at most, so two chunks on either side hold all such lines.
+border at most, and that within its outer two lines, so the next chunk and two
+lines of the one beyond hold all that can be shared.
 """
 
 from __future__ import annotations
@@ -99,15 +100,16 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
 
     # The bytes of the first occurrence and its neighbours go to all others, which are compared in place.
     owners = repeated.groupBy(F.col("first.chunk_doc").alias("owner")).agg(F.collect_list(F.struct("first.position", "chunk_hash")).alias("held"))
-    held = documents.select("doc_id", "text").join(owners, F.col("doc_id").eqNullSafe(F.col("owner")))
+    held = documents.select("doc_id", "text").where(F.contains("text", F.lit("\n"))).join(owners, F.col("doc_id").eqNullSafe(F.col("owner")))
 
     def around(all_: Column) -> Column:
         def one(h: Column) -> Column:
             at = h["position"]
-            text = lambda *offsets: F.concat_ws("\n", *(F.get(all_, at + x)["chunk"] for x in offsets))
+            near = lambda step: F.get(all_, at + step)["chunk"]
+            beyond = lambda step: F.substring_index(F.get(all_, at + 2 * step)["chunk"], "\n", 2 * step)
             return F.struct(
                 h["chunk_hash"].alias("chunk_hash"), at.alias("first_position"), F.get(all_, at)["chunk"].alias("first_chunk"),
-                F.when(at > 0, text(-2, -1)).alias("before"), F.when(at < F.size(all_) - 1, text(1, 2)).alias("after"),
+                F.when(at > 0, F.concat_ws("\n", beyond(-1), near(-1))).alias("before"), F.when(at < F.size(all_) - 1, F.concat_ws("\n", near(1), beyond(1))).alias("after"),
             )
 
         return F.transform(F.col("held"), one)
