@@ -229,30 +229,38 @@ def candidate_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def pairs_between_components(members: DataFrame, classes: DataFrame, pairs: DataFrame, groups: DataFrame, partners: int) -> DataFrame:
+def pairs_between_components(members: DataFrame, classes: DataFrame, pairs: DataFrame, groups: DataFrame, partners: int, asking: DataFrame | None) -> DataFrame:
     """Pairs ``(a, b)`` of similar sketches in one bucket whose classes are in different components of ``groups``.
 
     ``b`` is null where a class has more than ``partners`` of them.  ``pairs`` are
     those of ``candidate_pairs``: where all of a bucket's hold, its similar classes
-    are in one component, so only buckets with a refused pair are searched.
+    are in one component, so only buckets with a refused pair are searched.  Classes
+    outside a bucket's largest component ask all others; in a further search, only the
+    ``asking(doc_id)`` do, which had more partners than they could name before.
     """
     labels = groups.select("id", "component_id").hint("merge")
     sides = pairs.join(labels.toDF("a", "of_a"), "a", "left").join(labels.toDF("b", "of_b"), "b", "left")
     refused = sides.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
     ends = refused.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     larger = members.where("n > 2").select("key", "doc_id")
+    if asking is not None:
+        waiting = larger.join(asking.hint("merge"), "doc_id", "left_semi").select("key").distinct()
+        larger = larger.join(waiting.hint("merge"), "key", "left_semi")
     keys = larger.join(ends.hint("merge"), "doc_id", "left_semi").groupBy("key").count().where("count > 1").select("key")
     rows = larger.join(keys.hint("merge"), "key", "left_semi").join(labels.toDF("doc_id", "component"), "doc_id", "left")
     rows = rows.withColumn("component", F.coalesce("component", "doc_id"))
 
-    # Classes outside the bucket's largest component ask all others.  In a very large
-    # bucket, both sides are cut into parts, and each part that asks meets every other part.
+    # In a very large bucket, those that ask and the others are cut into parts, and each part that asks meets every other part.
     bucket = Window.partitionBy("key")
     rows = rows.withColumn("n", F.count("*").over(bucket)).withColumn("alike", F.count("*").over(Window.partitionBy("key", "component")))
     rows = rows.withColumn("largest", F.max(F.struct("alike", "component")).over(bucket)).where("largest.alike < n")
-    rows = rows.select(
-        "key", "doc_id", "component", (F.col("component") != F.col("largest.component")).alias("asks"),
-        F.ceil((F.col("n") - F.col("largest.alike")) / BUCKET_BLOCK).alias("asking"), F.ceil(F.col("largest.alike") / BUCKET_BLOCK).alias("asked"),
+    if asking is None:
+        rows = rows.withColumn("asks", F.col("component") != F.col("largest.component"))
+    else:
+        rows = rows.join(asking.withColumn("asks", F.lit(True)).hint("merge"), "doc_id", "left").withColumn("asks", F.coalesce("asks", F.lit(False)))
+    rows = rows.withColumn("n_asks", F.count_if("asks").over(bucket)).where("n_asks > 0").select(
+        "key", "doc_id", "component", "asks",
+        F.ceil(F.col("n_asks") / BUCKET_BLOCK).alias("asking"), F.greatest(F.ceil((F.col("n") - F.col("n_asks")) / BUCKET_BLOCK), F.lit(1)).alias("asked"),
     )
     rows = rows.withColumn("part", F.expr("if(asks, pmod(xxhash64(doc_id), asking), asking + pmod(xxhash64(doc_id), asked))"))
     rows = rows.withColumn("other", F.explode(F.expr("filter(sequence(0L, if(asks, asking + asked, asking) - 1), x -> x <> part)")))
@@ -308,14 +316,15 @@ def linked_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
     pairs = stored(candidate_pairs(members, classes), "near-duplicates")
     sets = stored(paired_sets(documents, pairs), "near-duplicates")
     groups = components(confirmed_links(sets, pairs))
-    compared, partners = pairs, _PARTNERS
+    compared, partners, asking = pairs, _PARTNERS, None
     while True:
-        found = stored(pairs_between_components(members, classes, pairs, groups, partners), "near-duplicates")
+        found = stored(pairs_between_components(members, classes, pairs, groups, partners, asking), "near-duplicates")
         fresh = found.where("b IS NOT NULL").join(compared.hint("merge"), ["a", "b"], "left_anti")
         links = stored(confirmed_links(sets, fresh), "near-duplicates")
         if not links.isEmpty():
             groups = components(groups.select("id", "component_id").toDF("a", "b").union(links))
-        if found.where("b IS NULL").isEmpty():
+        asking = found.where("b IS NULL").select(F.col("a").alias("doc_id"))
+        if asking.isEmpty():
             return groups
         compared, partners = compared.union(fresh), partners * _MORE
 
