@@ -6,6 +6,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyarrow.parquet import ParquetFile
 
 from wayline.llm.alignment import text_alignments
 from wayline.llm.encoding import vocabulary_path
@@ -109,3 +110,16 @@ def test_empty_tables(spark):
     nothing = spark.createDataFrame([], "doc_id bigint, text string")
     assert decoded_texts(encoded_texts(nothing, model_path()), model_path()).count() == 0
     assert text_alignments(nothing, vocabulary_path(), model_path()).count() == 0
+
+
+def test_stored_blocks_are_read_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    """However many blocks a task makes, no reader gets all of them at once."""
+    monkeypatch.setattr("wayline.llm.tables.run_dir", lambda _, name: f"{tmp_path}/{name}")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        text_alignments(spark.range(0, 40, 1, 1).selectExpr("id AS doc_id", "concat('made up text ', id) AS text"), vocabulary_path(), model_path())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    files = [ParquetFile(x).metadata for x in tmp_path.glob("alignments/*.parquet")]
+    groups = [x.row_group(i).num_rows for x in files for i in range(x.num_row_groups)]
+    assert sum(groups) == 40 and max(groups) <= 16

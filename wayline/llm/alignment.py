@@ -32,6 +32,8 @@ _ALIGNED = (
     "block bigint, doc_ids array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, n_links array<bigint>, "
     "groups_sha256 array<string>, pairs array<bigint>, holders array<bigint>, first array<int>, places array<int>, links array<int>"
 )
+# Blocks in a row group: readers and writers hold a whole one in memory, some megabytes for each block.
+_GROUP_ROWS = "16"
 _TEXTS = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string"
 
 
@@ -155,7 +157,7 @@ def text_alignments(documents: DataFrame, vocabulary: str, model: str) -> DataFr
     byte by both tokenizers has zeros and an empty digest.  Rows that repeat a
     ``doc_id`` count as documents of their own.
     """
-    aligned = stored(aligned_blocks(documents, vocabulary, model), "alignments")
+    aligned = stored(aligned_blocks(documents, vocabulary, model), "alignments", **{"parquet.block.row.count.limit": _GROUP_ROWS})
     pairs = aligned.select("block", F.posexplode("pairs").alias("place", "pair"))
     known = pairs.join(pair_counts(aligned), "pair").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("place", "n", "best"))).alias("known"))
     placed = aligned.drop("pairs", "holders").join(known.select("block", "known.n", "known.best"), "block", "left")
