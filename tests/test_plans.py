@@ -26,3 +26,11 @@ def test_route_pointers_prune_columns(spark, data_dir):
         schema = scan.split("ReadSchema: ")[1].split("\n")[0]
         assert "carrier" not in schema and "recorded_at" not in schema
     assert "Python" not in plan
+
+
+def test_sliding_counts_shuffle_panes_not_windows(spark, data_dir):
+    lines = read_line_feed(spark, f"{data_dir}/sf0.001/line_feed.parquet")
+    plan = _plan(word_counts(lines, "received_at", "5 seconds", "1 second", split_whitespace))
+    # Plans are printed from the result down: rows are repeated for their windows after the last shuffle.
+    assert plan.index("posexplode") < plan.index("Exchange")
+    assert "Expand" not in plan

@@ -1,11 +1,12 @@
 """Window boundaries in batch and as a stream replayed file by file."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from wayline.operators.words import word_counts
+from wayline.operators.words import window_counts, word_counts
 from wayline.sources.tables import LINE_FEED_SCHEMA
 from wayline.streaming.runner import StreamRun, drop_end_marker, replay
 
@@ -135,3 +136,16 @@ def test_lines_count_in_whatever_order_files_arrive_and_across_stops(spark, scra
     whole = count(spark, f"{scratch_dir}/whole")
     assert sorted(streamed.collect()) == sorted(whole.collect())
     assert whole.count() > 0
+
+
+def test_sliding_counts_equal_rows_counted_in_each_window(spark):
+    """Panes with gaps of every length, and a null key."""
+    at = [0, 0, 1, 4, 5, 9, 10, 16, 21, 22, 40]
+    rows = [(T0 + dt.timedelta(seconds=s, milliseconds=250 * i % 1000), key) for i, s in enumerate(at) for key in ("a", None, *"b" * (i % 3))]
+    found = window_counts(spark.createDataFrame(rows, "at TIMESTAMP, key STRING"), "at", "6 seconds", "2 seconds", keys=["key"])
+    expected = Counter()
+    for t, key in rows:
+        second = int((t - T0).total_seconds()) // 2 * 2
+        expected.update((T0 + dt.timedelta(seconds=second - back), T0 + dt.timedelta(seconds=second - back + 6), key) for back in (0, 2, 4))
+    assert Counter({tuple(x)[:3]: x["count"] for x in found.collect()}) == expected
+    assert found.count() == len(expected)
