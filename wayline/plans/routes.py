@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wayline.operators import legs as L
 from wayline.operators.routes import RouteChains, RoutePattern, StageConditions, follow_chains, render_match_lines, rules_frame
+from wayline.plans.printed import printed
 from wayline.session import run_dir
 from wayline.sources.tables import read_legs, read_route_patterns, read_route_rules, table_path
 
@@ -160,11 +161,7 @@ def route_match_print(spark: SparkSession, tables_dir: str) -> DataFrame:
     legs = _legs(spark, tables_dir)
     m = standard_chains(spark, legs).matches().join(_end_legs(legs), "end_key")
     lines = render_match_lines(m).withColumnRenamed("start_key", "start_leg_id")
-    root = run_dir(spark, "route_match_print")
-    lines.write.mode("overwrite").parquet(f"{root}/table")
-    table = spark.read.parquet(f"{root}/table")
-    table.select("text").coalesce(1).write.mode("overwrite").text(f"{root}/text")
-    return table
+    return printed(lines, run_dir(spark, "route_match_print"), "text")
 
 
 def leg_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:

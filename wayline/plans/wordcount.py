@@ -21,6 +21,7 @@ from wayline.functions.render import tuple_line, word_count_line
 from wayline.functions.text import split_space, split_whitespace
 from wayline.operators.groups import GroupFunction, apply_groups
 from wayline.operators.words import Splitter, tokens, window_seconds, word_counts
+from wayline.plans.printed import printed
 from wayline.session import run_dir
 from wayline.sources.tables import read_line_feed, stream_line_feed, table_path
 from wayline.streaming.closing import ClosingWindows
@@ -124,14 +125,9 @@ def wordcount_apply(
 
 
 def _printed(counts: DataFrame, name: str, render: Callable) -> DataFrame:
-    """``counts`` rendered as text lines: a table written by all tasks, and a
-    text folder that one writer fills from it."""
-    spark = counts.sparkSession
-    folder = run_dir(spark, name)
-    counts.select("window_start", "window_end", render("word", "count").alias("line")).write.parquet(f"{folder}/table")
-    lines = spark.read.parquet(f"{folder}/table")
-    lines.select("line").coalesce(1).write.text(f"{folder}/text")
-    return lines
+    """``counts`` rendered as text lines, as a table and in a text folder."""
+    lines = counts.select("window_start", "window_end", render("word", "count").alias("line"))
+    return printed(lines, run_dir(counts.sparkSession, name), "line")
 
 
 def wordcount_sliding_print(spark: SparkSession, tables_dir: str, **options: StreamRun | int | None) -> DataFrame:
