@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wayline import cli
 from wayline.plans.wordcount import wordcount_apply, wordcount_tumbling
 from wayline.sources.tables import LINE_FEED_SCHEMA, read_line_feed
+from wayline.streaming import closing
 from wayline.streaming.runner import StreamRun
 
 T0 = dt.datetime(2024, 1, 1)
@@ -88,3 +89,21 @@ def test_the_clock_closes_windows_of_an_idle_feed(spark, scratch_dir, capsys):
     counts = spark.read.schema("word STRING, count BIGINT").parquet(f"{table}/batch=*").collect()
     assert sorted(map(tuple, counts)) == [("tick", 2), ("tock", 1)]
     assert sorted(x for x in capsys.readouterr().out.splitlines() if " : " in x) == ["tick : 2", "tock : 1"]
+
+
+def test_partitions_follow_the_size_of_a_micro_batch(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(closing, "_TASK_ROWS", 2)
+    seen = []
+
+    def emit(rows):
+        seen.append(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return rows.groupBy("window_start", "window_end").count()
+
+    windows = closing.ClosingWindows(
+        StreamRun(scratch_dir), "at", "at", 5, 5, lambda x: x, "at TIMESTAMP", emit, "window_start TIMESTAMP, window_end TIMESTAMP, count BIGINT"
+    )
+    before = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = 2 * (before + 3)
+    windows.write(spark.range(n).selectExpr("timestamp_seconds(id) AS at"), 0)
+    assert seen == [before + 3]
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == before

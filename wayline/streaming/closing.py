@@ -27,6 +27,9 @@ from wayline.session import glob_exists
 from wayline.streaming.batches import batch_folder, read_batches, write_batch
 from wayline.streaming.runner import StreamRun, run_stream
 
+# A task gets the words of about so many rows of a micro-batch, however large that is.
+_TASK_ROWS = 250_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _LEDGER = "batch BIGINT, first BIGINT, last BIGINT, closed BIGINT"
 
 
@@ -104,9 +107,19 @@ class ClosingWindows:
         return chosen(self.emit(rows)) if self.slides else self.emit(chosen(self._windows(rows)))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        newest, n_rows = batch.agg(F.max(F.unix_micros(self.arrival)), F.count(F.lit(1))).first()
+        # Spark doesn't choose the number of partitions in a stream.  The stream's own setting is back for its next micro-batch.
+        chosen = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, str(max(int(chosen), -(-n_rows // _TASK_ROWS))))
+        try:
+            self._write(batch, batch_id, newest)
+        finally:
+            spark.conf.set(_PARTITIONS, chosen)
+
+    def _write(self, batch: DataFrame, batch_id: int, newest: int | None) -> None:
         spark, second = batch.sparkSession, 1_000_000
         before = _Ledger.before(spark, self.run, batch_id)
-        newest = batch.agg(F.max(F.unix_micros(self.arrival))).first()[0]
         write_batch(self.land(batch), self._landed_table, batch_id)
         new = spark.read.schema(self.landed).parquet(batch_folder(self._landed_table, batch_id))
         at = F.unix_micros(self.time_col)
