@@ -79,6 +79,7 @@ def count_stream(spark: SparkSession, run: StreamRun, size: int, slide: int, del
     windows = ClosingWindows(
         StreamRun(f"{run.root}/counts"), "event_time", "at", size, slide, land, "at TIMESTAMP, missed TIMESTAMP, word STRING, count BIGINT",
         emit, "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT", delay_seconds,
+        dealt_by=("word",) if slide < size else (),
     )
     return windows.replay(stream_table(spark, f"{run.root}/marked/table", MARKED_SCHEMA))
 
