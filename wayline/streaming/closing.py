@@ -142,7 +142,7 @@ class ClosingWindows:
                 late = None
         if closed is not None and (late is not None or closed != before.closed):
             if late is None:
-                result = self._emitted(self._read(spark, wanted), lambda x: x.where(due))
+                result = self._emitted(self._since(self._read(spark, wanted), before.closed), lambda x: x.where(due))
             else:
                 # A window is either due for the first time or written again, never both.
                 rows = read_batches(spark, self._landed_table, self.landed)
@@ -157,6 +157,10 @@ class ClosingWindows:
             return spark.createDataFrame([], self.landed)
         return spark.read.schema(self.landed).parquet(*[batch_folder(self._landed_table, x) for x in batch_ids])
 
+    def _since(self, rows: DataFrame, closed: int | None) -> DataFrame:
+        """The rows that lie in windows which end after ``closed``; others needn't be shuffled."""
+        return rows if closed is None else rows.where(F.unix_micros(self.time_col) >= F.lit(closed - self.size * 1_000_000))
+
     def closed(self, spark: SparkSession) -> DataFrame:
         """All windows written so far, each in its newest form."""
         if not glob_exists(spark, f"{self.run.table}/batch=*/_SUCCESS"):
@@ -177,7 +181,7 @@ class ClosingWindows:
     def still_open(self, spark: SparkSession) -> DataFrame:
         """The windows not written yet, computed from what has come so far."""
         state = _Ledger.before(spark, self.run)
-        rows = self._read(spark, [x for x, *_ in state.batches])
+        rows = self._since(self._read(spark, [x for x, *_ in state.batches]), state.closed)
         return self._emitted(rows, lambda x: x if state.closed is None else x.where(F.unix_micros("window_end") > F.lit(state.closed)))
 
     def replay(self, lines: DataFrame) -> DataFrame:
