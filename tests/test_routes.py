@@ -172,3 +172,19 @@ def test_any_number_of_rules(spark, tmp_path, n_rules):
     legs = spark.createDataFrame([(1, i, 10 * i, x, y) for i, (x, y) in enumerate(["ab", "bc", "cd", "de", "ef", "fh"])], "prod_id bigint, key bigint, t bigint, src string, dst string").withColumn("t", F.timestamp_millis("t"))
     rules = spark.createDataFrame([(i, "a", "h", 4, 1000) for i in range(n_rules)], RULES_SCHEMA)
     assert follow_chains(spark, legs, rules, str(tmp_path / "work")).matches().count() == n_rules
+
+
+def jobs_of(spark, group, run):
+    """How many Spark jobs ``run`` starts."""
+    spark.sparkContext.setJobGroup(group, group)
+    run()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_long_chains_take_no_more_jobs(spark):
+    """Legs are shuffled once, not once for each link of the longest chain."""
+    rows = [(1, i, T0 + dt.timedelta(minutes=i), "a" if i == 0 else "b", "h" if i == 59 else "b") for i in range(60)]
+    found = []
+    assert jobs_of(spark, "long chains", lambda: found.extend(run_routes(spark, rows).matches().select("n_middle").collect())) < 20
+    assert {r["n_middle"] for r in found} == set(range(4, 59))

@@ -31,6 +31,29 @@ def _begins(batch: pa.RecordBatch, n_keys: int) -> np.ndarray:
     return np.flatnonzero(np.r_[True, differs])
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], n_keys: int, rows: int = 100_000) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Sorted batches joined or cut so that each group lies whole in one of them, with
+    the rows at which its groups begin.
+
+    They have about ``rows`` records; only a group that has more makes a larger one.
+    """
+    held: list[pa.RecordBatch] = []
+    n, enough = 0, rows
+    for batch in batches:
+        held.append(batch)
+        n += len(batch)
+        if n >= enough:
+            joined = pa.concat_batches(held)
+            begins = _begins(joined, n_keys)
+            if len(begins) > 1:
+                yield joined.slice(0, begins[-1]), begins[:-1]
+            held, n = [joined.slice(begins[-1])], n - int(begins[-1])
+            enough = max(rows, 2 * n)
+    if n:
+        joined = pa.concat_batches(held)
+        yield joined, _begins(joined, n_keys)
+
+
 def _groups(batches: Iterable[pa.RecordBatch], n_keys: int) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
     """Each group's key and an iterator of its records, from sorted batches.
 

@@ -16,27 +16,30 @@ and a time bound.  Per product, legs are ordered by ``(t, key)``:
 Locations compare null-safely.  Matches may share legs and one start may
 give several.
 
-Both "first later leg" links depend only on the leg they leave from, so they
-are computed once per leg as pointers (``next_departures``).  Chains are
-then followed one link per step: a frontier of open chains joins the pointer
-table, which is hash-partitioned and cached once so only the frontier moves.
-Each step is written to the run folder, which cuts the lineage, and the loop
-stops when no chain is open.  The number of steps is the longest chain; work
-per step is proportional to the open chains, and the output is what it is,
-never truncated.
+A route ends within its bound, so legs are dealt by product and by stretches of
+time, and each stretch also gets the legs that its last start can reach.  So one
+shuffle brings together all that a chain needs, however long it is, and a busy
+product is spread over as many tasks as its legs span stretches.  A task finds both
+"first later leg" links for whole batches of legs and follows all chains of a batch
+together, one link per step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.render import stage_text
-from wayline.operators.legs import DEFAULT_BUCKET_SECONDS, next_departures
+from wayline.operators.groups import whole_groups
+from wayline.operators.ordered import time_bucket
 
+DEFAULT_BUCKET_SECONDS = 3600
 RULES_SCHEMA = "rule_id BIGINT, origin STRING, destination STRING, min_middle INT, within_ms BIGINT"
 
 
@@ -69,62 +72,132 @@ class StageConditions:
     end: Column | None = None
 
 
-CHAIN_COLUMNS = [
-    "rule_id", "middle_at", "end_at", "min_middle", "within_us", "prod_id", "start_key", "start_t",
-    "step", "key", "t", "src", "dst", "nxt", "end",
-]
-
-
 @dataclass
 class RouteChains:
-    """Chains of every start, one row per (start, step); step 0 is the start
-    itself.  ``end`` is the end candidate after that step's leg."""
+    """The chains that were followed, one row per rule and start: ``rule_id,
+    prod_id, start_key, start_t``, ``path`` and ``ends``.
+
+    ``path`` is an array of ``struct<key, t, src, dst>``, the start first.
+    ``ends`` has a ``struct<n_middle, key, t>`` for each match, in order."""
+
+    starts: DataFrame
 
-    chains: DataFrame
+    @property
+    def chains(self) -> DataFrame:
+        """One row per leg of a chain; step 0 is the start itself."""
+        legs = self.starts.select("rule_id", "prod_id", "start_key", "start_t", F.posexplode("path").alias("step", "leg"))
+        return legs.select("rule_id", "prod_id", "start_key", "start_t", "step", "leg.*")
 
     def found(self) -> DataFrame:
         """One row per match without its path: ``rule_id, prod_id, start_key,
         end_key, n_middle, start_t, end_t``."""
-        c = self.chains
-        in_bound = F.unix_micros("end.t") < F.unix_micros("start_t") + F.col("within_us")
-        return c.filter((F.col("step") >= F.col("min_middle")) & F.col("end").isNotNull() & in_bound).select(
-            "rule_id", "prod_id", "start_key", F.col("end.key").alias("end_key"),
-            F.col("step").cast("int").alias("n_middle"), "start_t", F.col("end.t").alias("end_t"),
-        )
+        return self._found()
 
     def matches(self) -> DataFrame:
         """``found`` with ``middle_keys`` and the chain's ``path``."""
-        found = self.found()
-        started = found.select("rule_id", "prod_id", "start_key").distinct()
-        return found.join(self.paths(started), ["rule_id", "prod_id", "start_key"]).select(
-            "rule_id", "prod_id", "start_key", "end_key", "n_middle", "start_t", "end_t",
-            F.transform(F.slice("path", 2, F.col("n_middle")), lambda leg: leg["key"]).alias("middle_keys"),
-            "path",
+        middle = F.transform(F.slice("path", 2, F.col("n_middle")), lambda leg: leg["key"])
+        return self._found("path").select("*", middle.alias("middle_keys")).select(
+            "rule_id", "prod_id", "start_key", "end_key", "n_middle", "start_t", "end_t", "middle_keys", "path"
         )
 
-    def paths(self, starts: DataFrame | None = None) -> DataFrame:
-        """Per start (of ``starts``, if given), its chain as an array of
-        ``struct<step, key, t, src, dst>`` in step order (the start first)."""
-        chains = self.chains
-        if starts is not None:
-            chains = chains.join(starts, ["rule_id", "prod_id", "start_key"], "left_semi")
-        return chains.groupBy("rule_id", "prod_id", "start_key").agg(
-            F.array_sort(F.collect_list(F.struct("step", "key", "t", "src", "dst"))).alias("path")
+    def _found(self, *more: str) -> DataFrame:
+        ends = self.starts.select("rule_id", "prod_id", "start_key", "start_t", *more, F.explode("ends").alias("end"))
+        return ends.select(
+            "rule_id", "prod_id", "start_key", F.col("end.key").alias("end_key"), "end.n_middle", "start_t",
+            F.col("end.t").alias("end_t"), *more,
         )
 
 
-# Rows of the pointer table per partition: small tables get few partitions
-# (each chain step then runs few tasks), large ones about a million rows each.
-MIN_ROWS_PER_PARTITION = 100_000
-MAX_ROWS_PER_PARTITION = 1_000_000
-
-
-def _pointer_partitions(spark: SparkSession, pointers: DataFrame) -> int:
-    """Partitions for the cached pointer table, from its row count."""
-    n = pointers.count()
-    ceiling = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // MAX_ROWS_PER_PARTITION))
-    parts = max(1, min(-(-n // MIN_ROWS_PER_PARTITION), ceiling))
-    return parts
+# A task follows about so many links at once; with more, it takes fewer starts at a time.
+_LINKS_AT_ONCE = 500_000
+_NEVER = np.iinfo(np.int64).min
+
+
+class _LegBatch:
+    """Legs of whole products and stretches, sorted by ``(prod_id, stretch, t, key)``."""
+
+    def __init__(self, legs: pa.RecordBatch, begins: np.ndarray):
+        self.legs, n = legs, len(legs)
+        self.rows = np.arange(n)
+        self.t = pc.fill_null(legs["t"].cast(pa.int64()), 0).to_numpy()
+        self.has_t = legs["t"].is_valid().to_numpy(zero_copy_only=False)
+        self.begins = legs["begins"].to_numpy(zero_copy_only=False)
+        self.fits = legs["fits"].flatten().to_numpy(zero_copy_only=False).reshape(n, -1)
+        # Places are numbered, a null like any other, and then apart for each product and stretch.
+        named = pa.concat_arrays([legs["src"], legs["dst"]]).dictionary_encode(null_encoding="encode")
+        self.src, dst = np.split(named.indices.to_numpy(), 2)
+        self.names = {name: i for i, name in enumerate(named.dictionary.to_pylist())}
+        self.dst = dst
+        group = np.repeat(np.arange(len(begins)), np.diff([*begins, n])) * len(self.names)
+        places = np.unique(np.r_[group + self.src, group + dst], return_inverse=True)[1]
+        self.leaves, self.arrives = np.split(places, 2)
+        self.known: dict[tuple, np.ndarray] = {}
+
+    def first_later(self, fit: int | None, *destination: str | None) -> np.ndarray:
+        """For each leg, the row of the first later one that departs where it arrived
+        and fits, or -1."""
+        if (fit, *destination) not in self.known:
+            chosen = np.ones(len(self.rows), bool) if fit is None else self.fits[:, fit]
+            if destination:
+                chosen = chosen & (self.dst == self.names.get(destination[0], -1))
+            n = len(self.rows)
+            # The last one arrives nowhere, so every search ends at some departure.
+            departures = np.r_[np.sort(self.leaves[chosen] * n + self.rows[chosen]), 2 * n * n]
+            found = departures[np.searchsorted(departures, self.arrives * n + self.rows, side="right")]
+            linked = (found // n == self.arrives) & self.legs["prod_id"].is_valid().to_numpy(zero_copy_only=False)
+            self.known[(fit, *destination)] = np.where(linked, found % n, -1)
+        return self.known[(fit, *destination)]
+
+    def follow(self, rule: Row, begin: int | None, middle: int | None, end: int | None) -> Iterator[pa.RecordBatch]:
+        """The chains of one rule; conditions are given by their places in ``fits``."""
+        chosen = self.begins & (self.src == self.names.get(rule["origin"], -1))
+        starts = self.rows[chosen if begin is None else chosen & self.fits[:, begin]]
+        if len(starts):
+            yield from self._follow(rule, starts, self.first_later(middle), self.first_later(end, rule["destination"]))
+
+    def _follow(self, rule: Row, starts: np.ndarray, nexts: np.ndarray, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
+        within = rule["within_ms"]
+        limit = np.where(self.has_t[starts], self.t[starts] + within * 1000, _NEVER) if within is not None else np.full(len(starts), _NEVER)
+
+        def linked(chain: np.ndarray, to: np.ndarray) -> np.ndarray:
+            return (to >= 0) & (self.t[to] < limit[chain])
+
+        chain, at = np.arange(len(starts)), starts
+        steps, n_links = [], 0
+        while len(at):
+            steps.append((chain, at))
+            n_links += len(at)
+            if n_links > _LINKS_AT_ONCE and len(starts) > 1:
+                for part in np.array_split(starts, 2):
+                    yield from self._follow(rule, part, nexts, ends)
+                return
+            to = nexts[at]
+            more = linked(chain, to)
+            chain, at = chain[more], to[more]
+
+        def lists(found: list[tuple[np.ndarray, ...]], columns: dict[str, str], **own: np.ndarray) -> pa.ListArray:
+            """One list per start, in the order of steps."""
+            chain, rows = (np.concatenate(x) for x in zip(*found))
+            order = np.argsort(chain, kind="stable")
+            offsets = np.r_[0, np.cumsum(np.bincount(chain, minlength=len(starts)))].astype(np.int32)
+            picked = {name: pa.array(x[order]) for name, x in own.items()}
+            picked |= {name: self.legs[x].take(pa.array(rows[order])) for name, x in columns.items()}
+            return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([*picked.values()], [*picked]))
+
+        path = lists(steps, {x: x for x in ("key", "t", "src", "dst")})
+        none = np.zeros(0, np.int64)
+        found, n_middle = [(none, none)], [none.astype(np.int32)]
+        for step, (chain, at) in enumerate(steps):
+            if rule["min_middle"] is not None and step >= rule["min_middle"]:
+                ended = linked(chain, ends[at])
+                found.append((chain[ended], ends[at][ended]))
+                n_middle.append(np.full(ended.sum(), step, np.int32))
+        taken = pa.array(starts)
+        yield pa.RecordBatch.from_pydict({
+            "rule_id": pa.array([rule["rule_id"]] * len(starts), pa.int64()),
+            "prod_id": self.legs["prod_id"].take(taken), "start_key": self.legs["key"].take(taken), "start_t": self.legs["t"].take(taken),
+            "path": path, "ends": lists(found, {"key": "key", "t": "t"}, n_middle=np.concatenate(n_middle)),
+        })
 
 
 def follow_chains(
@@ -132,98 +205,64 @@ def follow_chains(
     legs: DataFrame,
     rules: DataFrame,
     work_dir: str,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    starts_where: Callable[[DataFrame], DataFrame] | None = None,
+    bucket_seconds: int | None = None,
+    starts_where: Column | None = None,
     conditions: Mapping[int, StageConditions] | None = None,
 ) -> RouteChains:
     """Follow every chain of every rule over ``legs`` (``prod_id, key, t,
-    src, dst``); steps are written under ``work_dir``.
+    src, dst``); the chains are written to ``work_dir``.
 
-    ``starts_where`` narrows the starts (a frame with ``prod_id, key, t``);
-    incremental jobs use it to recompute only the starts a batch affects.
+    ``starts_where`` narrows the starts by a condition on ``legs``; incremental
+    jobs use it to recompute only the starts a batch affects.
     ``conditions`` adds conditions per stage to rules, by ``rule_id``; they may
     use any column of ``legs``.
+
+    A task holds a product's legs of one stretch and of the longest bound after it.
+    Stretches are as long as that bound; shorter ones (``bucket_seconds``) spread a
+    busy product further, but legs are sent more often.
     """
     rows = rules.select(*[c.split()[0] for c in RULES_SCHEMA.split(", ")]).collect()
-    # Without rules the standard destination stands in, so that the pointer table keeps its shape.
-    destinations = sorted({r["destination"] for r in rows}, key=str) or [RoutePattern.destination]
-    # Each rule names its pointers by their places in the arrays ``nexts`` and ``ends``.
-    nexts, ends = ["nxt"], [f"to_{i}" for i in range(len(destinations))]
-    begins: list[Column] = []
     fits: list[Column] = []
+
+    def place(condition: Column | None) -> int | None:
+        if condition is None:
+            return None
+        fits.append(F.coalesce(condition, F.lit(False)))
+        return len(fits) - 1
+
     placed = []
     for r in rows:
         extra = (conditions or {}).get(r["rule_id"], StageConditions())
-        begin_at, middle_at, end_at = None, 1, destinations.index(r["destination"]) + 1
-        if extra.start is not None:
-            begins.append(extra.start)
-            begin_at = len(begins)
-        if extra.middle is not None:
-            nexts.append(f"fit_{len(fits)}")
-            fits.append(extra.middle)
-            middle_at = len(nexts)
-        if extra.end is not None:
-            ends.append(f"fit_{len(fits)}")
-            fits.append(extra.end & F.col("dst").eqNullSafe(F.lit(r["destination"])))
-            end_at = len(ends)
-        within_us = None if r["within_ms"] is None else r["within_ms"] * 1000
-        placed.append((r["rule_id"], r["origin"], r["min_middle"], within_us, begin_at, middle_at, end_at))
-
-    keep = ["begins"] if begins else []
-    if begins:
-        legs = legs.withColumn("begins", F.array(*begins))
-    pointers = next_departures(legs, destinations, bucket_seconds, fits, keep)
-    staged_pointers = pointers.select(
-        "prod_id", "key", "t", "src", "dst", *keep, F.array(*nexts).alias("nexts"), F.array(*ends).alias("ends")
-    ).persist()
-    parts = _pointer_partitions(spark, staged_pointers)
-    pointers = staged_pointers.repartition(parts, "prod_id", "key").persist()
-
-    rule_cols = spark.createDataFrame(
-        placed,
-        "rule_id BIGINT, origin STRING, min_middle INT, within_us BIGINT, begin_at INT, middle_at INT, end_at INT",
+        placed.append((r, place(extra.start), place(extra.middle), place(extra.end)))
+
+    bound = max([-(-(r["within_ms"] or 0) // 1000) for r in rows], default=0)
+    stretch = bucket_seconds or max(bound, DEFAULT_BUCKET_SECONDS)
+    own = F.coalesce(time_bucket("t", stretch), F.lit(0))
+    begins = F.lit(True) if starts_where is None else F.coalesce(starts_where, F.lit(False))
+    dealt = (
+        legs.select(
+            "prod_id", F.explode(F.sequence(own - max(-(-bound // stretch), 0), own)).alias("stretch"), own.alias("own"), "t", "key", "src", "dst",
+            begins.alias("begins"), (F.array(*fits) if fits else F.array().cast("array<boolean>")).alias("fits"),
+        )
+        .withColumn("begins", F.col("begins") & (F.col("stretch") == F.col("own")))
+        .drop("own")
+        .repartition("prod_id", "stretch")
+        .sortWithinPartitions("prod_id", "stretch", "t", "key")
     )
-    starts = pointers.join(rule_cols, pointers["src"].eqNullSafe(rule_cols["origin"]))
-    if begins:
-        starts = starts.filter(F.col("begin_at").isNull() | F.element_at("begins", F.col("begin_at")))
-    if starts_where is not None:
-        starts = starts_where(starts)
-    links = [F.element_at("nexts", F.col("middle_at")).alias("nxt"), F.element_at("ends", F.col("end_at")).alias("end")]
-    frontier = starts.select(
-        "rule_id", "middle_at", "end_at", "min_middle", "within_us", "prod_id",
-        F.col("key").alias("start_key"), F.col("t").alias("start_t"), F.lit(0).alias("step"),
-        "key", "t", "src", "dst", *links,
+
+    def follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, first_rows in whole_groups(batches, 2):
+            found = _LegBatch(batch, first_rows)
+            for rule in placed:
+                yield from found.follow(*rule)
+
+    key, prod_id = (legs.schema[x].dataType.simpleString() for x in ("key", "prod_id"))
+    schema = (
+        f"rule_id BIGINT, prod_id {prod_id}, start_key {key}, start_t TIMESTAMP, "
+        f"path ARRAY<STRUCT<key: {key}, t: TIMESTAMP, src: STRING, dst: STRING>>, ends ARRAY<STRUCT<n_middle: INT, key: {key}, t: TIMESTAMP>>"
     )
-    step = 0
-    try:
-        while True:
-            path = f"{work_dir}/step={step}"
-            # The row count is gathered while the step is written, so no
-            # separate job is needed to see that no chain is left open.
-            written_rows = Observation(f"chain_step_{step}")
-            frontier.select(*[c for c in CHAIN_COLUMNS if c != "step"]).observe(
-                written_rows, F.count(F.lit(1)).alias("rows")
-            ).write.mode("overwrite").parquet(path)
-            if written_rows.get["rows"] == 0:
-                break
-            written = spark.read.parquet(path)
-            open_chains = written.filter(
-                F.col("nxt").isNotNull()
-                & (F.unix_micros("nxt.t") < F.unix_micros("start_t") + F.col("within_us"))
-            ).select(
-                "rule_id", "middle_at", "end_at", "min_middle", "within_us", "prod_id", "start_key", "start_t",
-                F.col("nxt.key").alias("key"),
-            )
-            step += 1
-            frontier = open_chains.join(pointers, ["prod_id", "key"]).select(
-                "rule_id", "middle_at", "end_at", "min_middle", "within_us", "prod_id", "start_key", "start_t",
-                F.lit(step).alias("step"), "key", "t", "src", "dst", *links,
-            )
-    finally:
-        pointers.unpersist()
-        staged_pointers.unpersist()
-    chains = spark.read.option("basePath", work_dir).parquet(f"{work_dir}/step=*")
-    return RouteChains(chains.withColumn("step", F.col("step").cast("int")))
+    dealt.mapInArrow(follow, schema).write.mode("overwrite").parquet(work_dir)
+    return RouteChains(spark.read.schema(schema).parquet(work_dir))
 
 
 def render_match_lines(matches: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def route_summary_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product with a start: starts, matches, longest match and fastest
     match in milliseconds."""
     chains = standard_chains(spark, _legs(spark, tables_dir))
-    starts = chains.chains.filter(F.col("step") == 0).groupBy("prod_id").agg(F.count(F.lit(1)).alias("n_starts"))
+    starts = chains.starts.groupBy("prod_id").agg(F.count(F.lit(1)).alias("n_starts"))
     m = chains.found().groupBy("prod_id").agg(
         F.count(F.lit(1)).alias("n_matches"),
         F.max("n_middle").alias("max_middle"),
@@ -114,15 +114,10 @@ def route_starts_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every leg leaving ``a`` that completes no route, with the length of its
     chain and where the chain's last leg arrived."""
     chains = standard_chains(spark, _legs(spark, tables_dir))
-    matched = chains.found().select("prod_id", "start_key").distinct()
-    per_start = chains.chains.groupBy("prod_id", "start_key", "start_t").agg(
-        F.max("step").cast("int").alias("n_chain"),
-        F.max_by("key", "step").alias("last_leg_id"),
-        F.max_by("dst", "step").alias("last_dst"),
-    )
-    return per_start.join(matched, ["prod_id", "start_key"], "left_anti").select(
+    last = F.element_at("path", -1)
+    return chains.starts.filter(F.size("ends") == 0).select(
         "prod_id", F.col("start_key").alias("start_leg_id"), F.col("start_t").alias("start_ts"),
-        "n_chain", "last_leg_id", "last_dst",
+        (F.size("path") - 1).alias("n_chain"), last["key"].alias("last_leg_id"), last["dst"].alias("last_dst"),
     )
 
 
@@ -251,15 +246,14 @@ def route_waits_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     their next leg.  Two consecutive legs are one stop, however many matches
     share them."""
     routes = standard_chains(spark, _legs(spark, tables_dir))
-    start = ["rule_id", "prod_id", "start_key"]
-    found = routes.found()
+    found = routes.starts.filter(F.size("ends") > 0)
     # A start's matches are prefixes of one chain, so the longest has all stops but those before an end.
-    longest = found.groupBy(*start).agg(F.max("n_middle").alias("longest"))
-    on_the_way = routes.chains.join(longest, start).filter(F.col("step") < F.col("longest")).withColumn("then", F.col("nxt"))
-    ends = found.select(*start, F.col("n_middle").alias("step"))
-    before_end = routes.chains.join(ends, [*start, "step"]).withColumn("then", F.col("end"))
-    stop = ["prod_id", "key", "dst", "t", "then"]
-    waits = on_the_way.select(*stop).union(before_end.select(*stop)).distinct()
+    longest = F.element_at("ends", -1)["n_middle"]
+    on_the_way = F.arrays_zip(F.slice("path", 1, longest).alias("leg"), F.slice("path", 2, longest).alias("then"))
+    before_end = F.transform("ends", lambda end: F.struct(F.element_at("path", end["n_middle"] + 1).alias("leg"), end.alias("then")))
+    stops = [found.select("prod_id", F.explode(x).alias("stop")) for x in (on_the_way, before_end)]
+    stop = ["prod_id", "stop.leg.key", "stop.leg.dst", "stop.leg.t", F.struct("stop.then.key", "stop.then.t").alias("then")]
+    waits = stops[0].select(*stop).union(stops[1].select(*stop)).distinct()
     wait_us = F.unix_micros("then.t") - F.unix_micros("t")
     return waits.groupBy(F.col("dst").alias("location")).agg(
         F.count(F.lit(1)).alias("n_stops"),

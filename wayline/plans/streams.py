@@ -117,14 +117,11 @@ def _detect_in_range(
     if hi.year < END_OF_INPUT.year:
         legs = legs.filter(F.col(time_col) < F.lit(hi + bound))
 
-    def in_range(starts: DataFrame) -> DataFrame:
-        cond = F.col("t") <= F.lit(hi)
-        if lo is not None:
-            cond = cond & (F.col("t") > F.lit(lo))
-        return starts.filter(cond)
-
+    in_range = F.col("t") <= F.lit(hi)
+    if lo is not None:
+        in_range = in_range & (F.col("t") > F.lit(lo))
     chains = follow_chains(spark, legs_for_routes(legs, time_col), rules_frame(spark, [pattern]), work_dir, starts_where=in_range)
-    return chains.matches()
+    return chains.matches().drop("path")
 
 
 class EventTimeRoutes:
@@ -279,22 +276,16 @@ def _merged_matches(
         ).drop("day")
         # A leg of day L can serve starts of days L - bound_days .. L; keep
         # the legs serving an affected (product, start day) by equi-join.
+        # Those of an affected day itself may start a chain.
         day_of = time_bucket(time_col, 86400)
         legs = (
             all_legs.withColumn("start_day", F.explode(F.sequence(day_of - bound_days, day_of)))
             .join(scope, ["prod_id", "start_day"], "left_semi")
-            .drop("start_day")
-            .distinct()
+            .groupBy("prod_id", F.col("leg_id").alias("key"), F.col(time_col).alias("t"), "src", "dst")
+            .agg(F.bool_or(F.col("start_day") == day_of).alias("affected"))
         )
-
-        def in_scope(starts: DataFrame) -> DataFrame:
-            return starts.withColumn("start_day", time_bucket("t", 86400)).join(
-                scope, ["prod_id", "start_day"], "left_semi"
-            ).drop("start_day")
-
         chains = follow_chains(
-            spark, legs_for_routes(legs, time_col), rules_frame(spark, [pattern]), f"{run.root}/steps/b={batch_id}",
-            starts_where=in_scope,
+            spark, legs, rules_frame(spark, [pattern]), f"{run.root}/steps/b={batch_id}", starts_where=F.col("affected")
         )
         rows = chains.matches().select(
             "prod_id", F.col("start_key").alias("start_leg_id"), F.col("end_key").alias("end_leg_id"), "n_middle",
