@@ -188,7 +188,7 @@ def route_rule_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     chains = follow_chains(
         spark, L.legs_for_routes(_legs(spark, tables_dir)), rules, run_dir(spark, "route_rule_summary")
     )
-    starts = chains.chains.filter(F.col("step") == 0).groupBy("rule_id").agg(F.count(F.lit(1)).alias("n_starts"))
+    starts = chains.starts.groupBy("rule_id").agg(F.count(F.lit(1)).alias("n_starts"))
     found = chains.found().groupBy("rule_id").agg(
         F.count(F.lit(1)).alias("n_matches"),
         F.countDistinct("prod_id").alias("n_products"),
