@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from wayline.operators.routes import RULES_SCHEMA, RoutePattern, follow_chains, rules_frame
+from wayline.operators.routes import RULES_SCHEMA, RoutePattern, StageConditions, follow_chains, rules_frame
 from wayline.session import run_dir
 
 T0 = dt.datetime(2024, 1, 1)
@@ -188,3 +188,20 @@ def test_long_chains_take_no_more_jobs(spark):
     found = []
     assert jobs_of(spark, "long chains", lambda: found.extend(run_routes(spark, rows).matches().select("n_middle").collect())) < 20
     assert {r["n_middle"] for r in found} == set(range(4, 59))
+
+
+def test_conditions_take_no_more_jobs(spark):
+    """Conditions of a stage are sent as flags with the legs, not as further links of every leg."""
+    rows = [(1, i, T0 + dt.timedelta(minutes=i), "a" if i == 0 else "b", "h" if i == 59 else "b") for i in range(60)]
+    legs = spark.createDataFrame(rows, "prod_id BIGINT, key BIGINT, t TIMESTAMP, src STRING, dst STRING")
+    even, last = F.col("key") % 2 == 0, F.col("key") == 59
+    found = []
+
+    def run():
+        chains = follow_chains(
+            spark, legs, rules_frame(spark, [RoutePattern()]), run_dir(spark, "test_conditions"), conditions={1: StageConditions(even, even, last)}
+        )
+        found.extend(chains.matches().select("n_middle", "middle_keys").collect())
+
+    assert jobs_of(spark, "conditions", run) < 20
+    assert {r["n_middle"]: r["middle_keys"] for r in found} == {k: [*range(2, 2 * k + 1, 2)] for k in range(4, 30)}
