@@ -110,15 +110,16 @@ def wordcount_apply(
     key = ["window_start", "window_end", "word"]
 
     def land(lines: DataFrame) -> DataFrame:
-        found = tokens(lines, split_space, keep=("received_at", "line_id"), with_position=True)
-        return found.select("received_at", "word", F.lit(1).cast("bigint").alias("count"), "line_id", "position")
+        return lines.select("received_at", "line_id", "value")
 
     def emit(rows: DataFrame) -> DataFrame:
-        return apply_groups(rows.drop("received_at"), key, function, columns, order=["line_id", "position"])
+        found = tokens(rows, split_space, keep=("window_start", "window_end", "line_id"), with_position=True)
+        return apply_groups(found.select(*key, F.lit(1).cast("bigint").alias("count"), "line_id", "position"), key, function, columns, order=["line_id", "position"])
 
+    # Lines are landed whole: a window's records are only made when it closes.
     windows = ClosingWindows(
         run or StreamRun.new(spark, "wordcount_apply"), "received_at", "received_at", 5, 5,
-        land, "received_at TIMESTAMP, word STRING, count BIGINT, line_id BIGINT, position INT",
+        land, "received_at TIMESTAMP, line_id BIGINT, value STRING",
         emit, f"window_start TIMESTAMP, window_end TIMESTAMP, word STRING, {columns}",
     )
     return windows.replay(stream_line_feed(spark, table_path(tables_dir, "line_feed"), max_files_per_trigger=max_files_per_trigger))
