@@ -33,7 +33,7 @@ from wayline.operators.ordered import prior_max, time_bucket
 from wayline.operators.routes import RoutePattern, follow_chains, rules_frame
 from wayline.session import glob_exists, run_dir
 from wayline.sources.tables import LEGS_SCHEMA, LINE_FEED_SCHEMA, stream_legs, stream_line_feed, table_path
-from wayline.streaming.batches import carried_before, carry, read_batches, write_batch
+from wayline.streaming.batches import batch_folder, carried_before, carry, read_batches, write_batch
 from wayline.streaming.runner import END_OF_INPUT, StreamRun, run_stream
 from wayline.streaming.upsert import KeyedTable
 
@@ -261,8 +261,9 @@ def _merged_matches(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.withColumn("day", time_bucket(time_col, 86400)), landed, batch_id, partition_by="day")
-        day = time_bucket(time_col, 86400)
-        scope = batch.select("prod_id", day.alias("d")).distinct()
+        # Read back what was written, so that the stream's de-duplication runs once.
+        new = spark.read.schema(LEGS_SCHEMA + ", day BIGINT").parquet(batch_folder(landed, batch_id))
+        scope = new.select("prod_id", F.col("day").alias("d")).distinct()
         scope = scope.select(
             "prod_id", F.explode(F.sequence(F.col("d") - bound_days, F.col("d"))).alias("start_day")
         ).distinct().persist()
