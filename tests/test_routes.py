@@ -205,3 +205,13 @@ def test_conditions_take_no_more_jobs(spark):
 
     assert jobs_of(spark, "conditions", run) < 20
     assert {r["n_middle"]: r["middle_keys"] for r in found} == {k: [*range(2, 2 * k + 1, 2)] for k in range(4, 30)}
+
+
+def test_only_chains_with_a_match_are_kept_on_request(spark):
+    rows = [row for case, spec, _ in CASES for row in case_legs(case, spec)]
+    legs = spark.createDataFrame(rows, "prod_id BIGINT, key BIGINT, t TIMESTAMP, src STRING, dst STRING")
+    rules = rules_frame(spark, [RoutePattern(), RoutePattern("b", "h", 2, rule_id=2)])
+    every = follow_chains(spark, legs, rules, run_dir(spark, "test_every"))
+    matched = follow_chains(spark, legs, rules, run_dir(spark, "test_matched"), matched_only=True)
+    assert every.starts.filter(F.size("ends") == 0).count() > 0
+    assert sorted(matched.starts.collect()) == sorted(every.starts.filter(F.size("ends") > 0).collect())

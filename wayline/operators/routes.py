@@ -148,14 +148,14 @@ class _LegBatch:
             self.known[(fit, *destination)] = np.where(linked, found % n, -1)
         return self.known[(fit, *destination)]
 
-    def follow(self, rule: Row, begin: int | None, middle: int | None, end: int | None) -> Iterator[pa.RecordBatch]:
+    def follow(self, rule: Row, begin: int | None, middle: int | None, end: int | None, matched_only: bool) -> Iterator[pa.RecordBatch]:
         """The chains of one rule; conditions are given by their places in ``fits``."""
         chosen = self.begins & (self.src == self.names.get(rule["origin"], -1))
         starts = self.rows[chosen if begin is None else chosen & self.fits[:, begin]]
         if len(starts):
-            yield from self._follow(rule, starts, self.first_later(middle), self.first_later(end, rule["destination"]))
+            yield from self._follow(rule, starts, self.first_later(middle), self.first_later(end, rule["destination"]), matched_only)
 
-    def _follow(self, rule: Row, starts: np.ndarray, nexts: np.ndarray, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def _follow(self, rule: Row, starts: np.ndarray, nexts: np.ndarray, ends: np.ndarray, matched_only: bool) -> Iterator[pa.RecordBatch]:
         within = rule["within_ms"]
         limit = np.where(self.has_t[starts], self.t[starts] + within * 1000, _NEVER) if within is not None else np.full(len(starts), _NEVER)
 
@@ -169,7 +169,7 @@ class _LegBatch:
             n_links += len(at)
             if n_links > _LINKS_AT_ONCE and len(starts) > 1:
                 for part in np.array_split(starts, 2):
-                    yield from self._follow(rule, part, nexts, ends)
+                    yield from self._follow(rule, part, nexts, ends, matched_only)
                 return
             to = nexts[at]
             more = linked(chain, to)
@@ -184,7 +184,6 @@ class _LegBatch:
             picked |= {name: self.legs[x].take(pa.array(rows[order])) for name, x in columns.items()}
             return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([*picked.values()], [*picked]))
 
-        path = lists(steps, {x: x for x in ("key", "t", "src", "dst")})
         none = np.zeros(0, np.int64)
         found, n_middle = [(none, none)], [none.astype(np.int32)]
         for step, (chain, at) in enumerate(steps):
@@ -192,6 +191,16 @@ class _LegBatch:
                 ended = linked(chain, ends[at])
                 found.append((chain[ended], ends[at][ended]))
                 n_middle.append(np.full(ended.sum(), step, np.int32))
+        if matched_only:
+            matched = np.zeros(len(starts), bool)
+            matched[np.concatenate([chain for chain, _ in found])] = True
+            number = np.cumsum(matched) - 1
+            steps = [(number[chain[matched[chain]]], at[matched[chain]]) for chain, at in steps]
+            found = [(number[chain], to) for chain, to in found]
+            starts = starts[matched]
+            if not len(starts):
+                return
+        path = lists(steps, {x: x for x in ("key", "t", "src", "dst")})
         taken = pa.array(starts)
         yield pa.RecordBatch.from_pydict({
             "rule_id": pa.array([rule["rule_id"]] * len(starts), pa.int64()),
@@ -208,6 +217,7 @@ def follow_chains(
     bucket_seconds: int | None = None,
     starts_where: Column | None = None,
     conditions: Mapping[int, StageConditions] | None = None,
+    matched_only: bool = False,
 ) -> RouteChains:
     """Follow every chain of every rule over ``legs`` (``prod_id, key, t,
     src, dst``); the chains are written to ``work_dir``.
@@ -216,6 +226,8 @@ def follow_chains(
     jobs use it to recompute only the starts a batch affects.
     ``conditions`` adds conditions per stage to rules, by ``rule_id``; they may
     use any column of ``legs``.
+    ``matched_only`` keeps only the chains that have a match; most have none, so
+    jobs that return matches write and read much less.
 
     A task holds a product's legs of one stretch and of the longest bound after it.
     Stretches are as long as that bound; shorter ones (``bucket_seconds``) spread a
@@ -254,7 +266,7 @@ def follow_chains(
         for batch, first_rows in whole_groups(batches, 2):
             found = _LegBatch(batch, first_rows)
             for rule in placed:
-                yield from found.follow(*rule)
+                yield from found.follow(*rule, matched_only)
 
     key, prod_id = (legs.schema[x].dataType.simpleString() for x in ("key", "prod_id"))
     schema = (

@@ -232,6 +232,7 @@ def route_patterns_custom(spark: SparkSession, tables_dir: str) -> DataFrame:
     chains = follow_chains(
         spark, L.legs_for_routes(_legs(spark, tables_dir), keep=["carrier"]), rules_frame(spark, rules),
         run_dir(spark, "route_patterns_custom"), conditions={i: _pattern_conditions(p) for i, p in enumerate(patterns)},
+        matched_only=True,
     )
     ids = spark.createDataFrame([(i, p["pattern_id"]) for i, p in enumerate(patterns)], "rule_id BIGINT, pattern_id BIGINT")
     return chains.matches().join(ids, "rule_id").select(
