@@ -215,3 +215,9 @@ def test_only_chains_with_a_match_are_kept_on_request(spark):
     matched = follow_chains(spark, legs, rules, run_dir(spark, "test_matched"), matched_only=True)
     assert every.starts.filter(F.size("ends") == 0).count() > 0
     assert sorted(matched.starts.collect()) == sorted(every.starts.filter(F.size("ends") > 0).collect())
+
+
+def test_repeated_legs_make_one_match(spark):
+    rows = case_legs(1, CASES[0][1])
+    matches = run_routes(spark, rows + rows[::2]).matches()
+    assert [(r["start_key"], r["end_key"], r["n_middle"]) for r in matches.collect()] == [(1000, 1006, 5)]

@@ -139,12 +139,15 @@ def next_departures(
     )
 
 
+def delivered_legs(legs: DataFrame, time_col: str = "ts", keep: Sequence[str] = ()) -> DataFrame:
+    """Legs as ``prod_id, key, t, src, dst`` ordered by ``(time_col, leg_id)``,
+    with the columns named in ``keep``; repeated deliveries are still there."""
+    return legs.select("prod_id", F.col("leg_id").alias("key"), F.col(time_col).alias("t"), "src", "dst", *keep)
+
+
 def legs_for_routes(legs: DataFrame, time_col: str = "ts", keep: Sequence[str] = ()) -> DataFrame:
-    """Distinct legs as ``prod_id, key, t, src, dst`` ordered by
-    ``(time_col, leg_id)``, with the columns named in ``keep``."""
-    return legs.select(
-        "prod_id", F.col("leg_id").alias("key"), F.col(time_col).alias("t"), "src", "dst", *keep
-    ).distinct()
+    """``delivered_legs`` without repeated deliveries."""
+    return delivered_legs(legs, time_col, keep).distinct()
 
 
 def next_connecting_leg(legs: DataFrame, within_hours: int = 24, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

@@ -220,7 +220,8 @@ def follow_chains(
     matched_only: bool = False,
 ) -> RouteChains:
     """Follow every chain of every rule over ``legs`` (``prod_id, key, t,
-    src, dst``); the chains are written to ``work_dir``.
+    src, dst``); the chains are written to ``work_dir``.  Equal rows are one leg;
+    they meet in the shuffle that deals the legs, so callers needn't drop them.
 
     ``starts_where`` narrows the starts by a condition on ``legs``; incremental
     jobs use it to recompute only the starts a batch affects.
@@ -259,6 +260,7 @@ def follow_chains(
         .withColumn("begins", F.col("begins") & (F.col("stretch") == F.col("own")))
         .drop("own")
         .repartition("prod_id", "stretch")
+        .distinct()
         .sortWithinPartitions("prod_id", "stretch", "t", "key")
     )
 

@@ -29,7 +29,7 @@ def standard_chains(
     spark: SparkSession, legs: DataFrame, time_col: str = "ts", pattern: RoutePattern = RoutePattern(), name: str = "routes"
 ) -> RouteChains:
     """Chains of ``pattern`` over distinct legs ordered by ``(time_col, leg_id)``."""
-    return follow_chains(spark, L.legs_for_routes(legs, time_col), rules_frame(spark, [pattern]), run_dir(spark, name))
+    return follow_chains(spark, L.delivered_legs(legs, time_col), rules_frame(spark, [pattern]), run_dir(spark, name))
 
 
 def match_rows(chains: RouteChains, time_name: str = "ts") -> DataFrame:
@@ -63,7 +63,7 @@ def route_detection_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules' chains share the pointer table and the per-step joins."""
     rules = read_route_rules(spark, table_path(tables_dir, "route_rules"))
     chains = follow_chains(
-        spark, L.legs_for_routes(_legs(spark, tables_dir)), rules, run_dir(spark, "route_detection_by_rule")
+        spark, L.delivered_legs(_legs(spark, tables_dir)), rules, run_dir(spark, "route_detection_by_rule"), matched_only=True
     )
     m = chains.matches()
     return m.select(
@@ -186,7 +186,7 @@ def route_rule_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     share one pass over the legs."""
     rules = read_route_rules(spark, table_path(tables_dir, "route_rules"))
     chains = follow_chains(
-        spark, L.legs_for_routes(_legs(spark, tables_dir)), rules, run_dir(spark, "route_rule_summary")
+        spark, L.delivered_legs(_legs(spark, tables_dir)), rules, run_dir(spark, "route_rule_summary")
     )
     starts = chains.starts.groupBy("rule_id").agg(F.count(F.lit(1)).alias("n_starts"))
     found = chains.found().groupBy("rule_id").agg(
@@ -230,7 +230,7 @@ def route_patterns_custom(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Numbered, so that patterns that share an id stay apart.
     rules = [RoutePattern(*[p[c] for c in ("origin", "destination", "min_middle", "within_ms")], i) for i, p in enumerate(patterns)]
     chains = follow_chains(
-        spark, L.legs_for_routes(_legs(spark, tables_dir), keep=["carrier"]), rules_frame(spark, rules),
+        spark, L.delivered_legs(_legs(spark, tables_dir), keep=["carrier"]), rules_frame(spark, rules),
         run_dir(spark, "route_patterns_custom"), conditions={i: _pattern_conditions(p) for i, p in enumerate(patterns)},
         matched_only=True,
     )
