@@ -221,3 +221,8 @@ def test_repeated_legs_make_one_match(spark):
     rows = case_legs(1, CASES[0][1])
     matches = run_routes(spark, rows + rows[::2]).matches()
     assert [(r["start_key"], r["end_key"], r["n_middle"]) for r in matches.collect()] == [(1000, 1006, 5)]
+
+
+def test_matches_have_the_places_of_their_last_leg(spark):
+    matches = run_routes(spark, case_legs(8, CASES[7][1])).matches()
+    assert {(r["end_key"], r["end_src"], r["end_dst"]) for r in matches.collect()} == {(8006, "f", "h"), (8007, "g", "h")}

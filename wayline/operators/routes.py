@@ -78,7 +78,7 @@ class RouteChains:
     prod_id, start_key, start_t``, ``path`` and ``ends``.
 
     ``path`` is an array of ``struct<key, t, src, dst>``, the start first.
-    ``ends`` has a ``struct<n_middle, key, t>`` for each match, in order."""
+    ``ends`` has a ``struct<n_middle, key, t, src, dst>`` for each match, in order."""
 
     starts: DataFrame
 
@@ -94,17 +94,18 @@ class RouteChains:
         return self._found()
 
     def matches(self) -> DataFrame:
-        """``found`` with ``middle_keys`` and the chain's ``path``."""
+        """``found`` with ``middle_keys``, the chain's ``path`` and the places of
+        the last leg, ``end_src`` and ``end_dst``."""
         middle = F.transform(F.slice("path", 2, F.col("n_middle")), lambda leg: leg["key"])
-        return self._found("path").select("*", middle.alias("middle_keys")).select(
-            "rule_id", "prod_id", "start_key", "end_key", "n_middle", "start_t", "end_t", "middle_keys", "path"
+        return self._found("path", end_src="src", end_dst="dst").select("*", middle.alias("middle_keys")).select(
+            "rule_id", "prod_id", "start_key", "end_key", "n_middle", "start_t", "end_t", "middle_keys", "path", "end_src", "end_dst"
         )
 
-    def _found(self, *more: str) -> DataFrame:
+    def _found(self, *more: str, **of_end: str) -> DataFrame:
         ends = self.starts.select("rule_id", "prod_id", "start_key", "start_t", *more, F.explode("ends").alias("end"))
         return ends.select(
             "rule_id", "prod_id", "start_key", F.col("end.key").alias("end_key"), "end.n_middle", "start_t",
-            F.col("end.t").alias("end_t"), *more,
+            F.col("end.t").alias("end_t"), *more, *[F.col("end")[x].alias(name) for name, x in of_end.items()],
         )
 
 
@@ -175,13 +176,13 @@ class _LegBatch:
             more = linked(chain, to)
             chain, at = chain[more], to[more]
 
-        def lists(found: list[tuple[np.ndarray, ...]], columns: dict[str, str], **own: np.ndarray) -> pa.ListArray:
-            """One list per start, in the order of steps."""
+        def lists(found: list[tuple[np.ndarray, ...]], **own: np.ndarray) -> pa.ListArray:
+            """One list of legs per start, in the order of steps."""
             chain, rows = (np.concatenate(x) for x in zip(*found))
             order = np.argsort(chain, kind="stable")
             offsets = np.r_[0, np.cumsum(np.bincount(chain, minlength=len(starts)))].astype(np.int32)
             picked = {name: pa.array(x[order]) for name, x in own.items()}
-            picked |= {name: self.legs[x].take(pa.array(rows[order])) for name, x in columns.items()}
+            picked |= {x: self.legs[x].take(pa.array(rows[order])) for x in ("key", "t", "src", "dst")}
             return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([*picked.values()], [*picked]))
 
         none = np.zeros(0, np.int64)
@@ -200,12 +201,12 @@ class _LegBatch:
             starts = starts[matched]
             if not len(starts):
                 return
-        path = lists(steps, {x: x for x in ("key", "t", "src", "dst")})
+        path = lists(steps)
         taken = pa.array(starts)
         yield pa.RecordBatch.from_pydict({
             "rule_id": pa.array([rule["rule_id"]] * len(starts), pa.int64()),
             "prod_id": self.legs["prod_id"].take(taken), "start_key": self.legs["key"].take(taken), "start_t": self.legs["t"].take(taken),
-            "path": path, "ends": lists(found, {"key": "key", "t": "t"}, n_middle=np.concatenate(n_middle)),
+            "path": path, "ends": lists(found, n_middle=np.concatenate(n_middle)),
         })
 
 
@@ -273,7 +274,7 @@ def follow_chains(
     key, prod_id = (legs.schema[x].dataType.simpleString() for x in ("key", "prod_id"))
     schema = (
         f"rule_id BIGINT, prod_id {prod_id}, start_key {key}, start_t TIMESTAMP, "
-        f"path ARRAY<STRUCT<key: {key}, t: TIMESTAMP, src: STRING, dst: STRING>>, ends ARRAY<STRUCT<n_middle: INT, key: {key}, t: TIMESTAMP>>"
+        f"path ARRAY<STRUCT<key: {key}, t: TIMESTAMP, src: STRING, dst: STRING>>, ends ARRAY<STRUCT<n_middle: INT, key: {key}, t: TIMESTAMP, src: STRING, dst: STRING>>"
     )
     dealt.mapInArrow(follow, schema).write.mode("overwrite").parquet(work_dir)
     return RouteChains(spark.read.schema(schema).parquet(work_dir))

@@ -26,10 +26,11 @@ def _legs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standard_chains(
-    spark: SparkSession, legs: DataFrame, time_col: str = "ts", pattern: RoutePattern = RoutePattern(), name: str = "routes"
+    spark: SparkSession, legs: DataFrame, time_col: str = "ts", pattern: RoutePattern = RoutePattern(), name: str = "routes",
+    matched_only: bool = False,
 ) -> RouteChains:
     """Chains of ``pattern`` over distinct legs ordered by ``(time_col, leg_id)``."""
-    return follow_chains(spark, L.delivered_legs(legs, time_col), rules_frame(spark, [pattern]), run_dir(spark, name))
+    return follow_chains(spark, L.delivered_legs(legs, time_col), rules_frame(spark, [pattern]), run_dir(spark, name), matched_only=matched_only)
 
 
 def match_rows(chains: RouteChains, time_name: str = "ts") -> DataFrame:
@@ -54,7 +55,7 @@ def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def route_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every a-to-h route with at least four middle legs inside 24 hours,
     written to a table."""
-    chains = standard_chains(spark, _legs(spark, tables_dir))
+    chains = standard_chains(spark, _legs(spark, tables_dir), matched_only=True)
     return _written(spark, match_rows(chains), "route_detection")
 
 
@@ -102,7 +103,7 @@ def route_summary_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_duration_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Median, 90th and 99th percentile of match durations in seconds, from
     a mergeable quantile summary; exact match count."""
-    m = standard_chains(spark, _legs(spark, tables_dir)).found()
+    m = standard_chains(spark, _legs(spark, tables_dir), matched_only=True).found()
     dur = (F.unix_micros("end_t") - F.unix_micros("start_t")) / F.lit(1_000_000.0)
     q = m.agg(F.count(F.lit(1)).alias("n_matches"), F.percentile_approx(dur, [0.5, 0.9, 0.99], accuracy).alias("q"))
     return q.select(
@@ -121,18 +122,10 @@ def route_starts_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _end_legs(legs: DataFrame) -> DataFrame:
-    return L.distinct_legs(legs).select(
-        F.col("leg_id").alias("end_key"), F.col("src").alias("end_src"), F.col("dst").alias("end_dst"),
-        F.col("ts").alias("end_ts_leg"),
-    )
-
-
 def route_match_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every match flattened to one row per leg: the start (position 0), the
     middle legs (1..k) and the end (k + 1)."""
-    legs = _legs(spark, tables_dir)
-    m = standard_chains(spark, legs).matches().join(_end_legs(legs), "end_key")
+    m = standard_chains(spark, _legs(spark, tables_dir), matched_only=True).matches()
     head = m.select(
         "prod_id", "start_key", "n_middle", F.posexplode(F.slice("path", 1, F.col("n_middle") + 1)).alias("position", "leg")
     ).select(
@@ -145,7 +138,7 @@ def route_match_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     tail = m.select(
         "prod_id", "start_key", "n_middle", F.lit("end").alias("stage"), (F.col("n_middle") + 1).cast("int").alias("position"),
         F.col("end_key").alias("leg_id"), F.col("end_src").alias("src"), F.col("end_dst").alias("dst"),
-        F.col("end_ts_leg").alias("ts"),
+        F.col("end_t").alias("ts"),
     )
     return head.unionByName(tail).withColumnRenamed("start_key", "start_leg_id")
 
@@ -153,8 +146,7 @@ def route_match_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_match_print(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each match rendered as three cumulative lines, also written to a text
     folder through a single writer."""
-    legs = _legs(spark, tables_dir)
-    m = standard_chains(spark, legs).matches().join(_end_legs(legs), "end_key")
+    m = standard_chains(spark, _legs(spark, tables_dir), matched_only=True).matches()
     lines = render_match_lines(m).withColumnRenamed("start_key", "start_leg_id")
     return printed(lines, run_dir(spark, "route_match_print"), "text")
 
@@ -246,8 +238,7 @@ def route_waits_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per location on the way of a standard route, how long products wait for
     their next leg.  Two consecutive legs are one stop, however many matches
     share them."""
-    routes = standard_chains(spark, _legs(spark, tables_dir))
-    found = routes.starts.filter(F.size("ends") > 0)
+    found = standard_chains(spark, _legs(spark, tables_dir), matched_only=True).starts
     # A start's matches are prefixes of one chain, so the longest has all stops but those before an end.
     longest = F.element_at("ends", -1)["n_middle"]
     on_the_way = F.arrays_zip(F.slice("path", 1, longest).alias("leg"), F.slice("path", 2, longest).alias("then"))
