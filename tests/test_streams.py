@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, duckdb_result
 from wayline.plans import expected_sql, kept_lines, streams, wordcount
 from wayline.sources.tables import read_legs, read_line_feed
+from wayline.streaming.runner import StreamRun
 
 
 @pytest.fixture(scope="module")
@@ -69,8 +70,6 @@ def test_positions_over_many_batches(spark, split_tables):
 def test_event_time_routes_resume_after_a_stop(spark, split_tables, scratch_dir):
     """Stop after two files, add the rest, start again from the checkpoint: the
     matches equal one uninterrupted run."""
-    from wayline.streaming.runner import StreamRun
-
     src, tables = split_tables
     folder = f"{tables}/legs.parquet"
     files = sorted(
@@ -103,3 +102,11 @@ def test_kept_lines_over_files_in_any_order(spark, data_dir, tmp_path):
     for job, sql in jobs:
         got = job(spark, str(tmp_path), max_files_per_trigger=1)
         assert_same_rows(got.toPandas(), duckdb_result(expected_sql(sql), src))
+
+
+@pytest.mark.parametrize("job", [streams.route_detection_arrival, streams.ingest_legs])
+def test_leg_streams_keep_no_ids_in_state(spark, data_dir, scratch_dir, job):
+    """Repeats are found among the landed legs, so state doesn't grow with all legs ever seen."""
+    job(spark, f"{data_dir}/sf0.001", run=StreamRun(f"{scratch_dir}/run"))
+    assert "offsets" in os.listdir(f"{scratch_dir}/run/checkpoint")
+    assert "state" not in os.listdir(f"{scratch_dir}/run/checkpoint")

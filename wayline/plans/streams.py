@@ -1,9 +1,9 @@
 """Streaming jobs over the leg records and the landing of both feeds.
 
 * ``ingest_line_feed`` lands the line feed unchanged.
-* ``ingest_legs`` lands legs once per ``leg_id``: Spark's streaming
-  de-duplication keeps every id seen in its state store, so a repeated
-  delivery is dropped in any later micro-batch and across restarts.
+* ``ingest_legs`` lands legs once per ``leg_id``: each micro-batch is compared
+  with the landed legs of its time span, so a repeated delivery is dropped in
+  any later micro-batch and across restarts.
 * ``route_detection_stream`` (with its side output ``late_legs``) detects
   routes in event time.  Per micro-batch it computes each new leg's exact
   watermark (largest ``ts`` recorded before it, carried across batches,
@@ -28,7 +28,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.operators.legs import legs_for_routes
+from wayline.operators.legs import delivered_legs
 from wayline.operators.ordered import prior_max, time_bucket
 from wayline.operators.routes import RoutePattern, follow_chains, rules_frame
 from wayline.session import glob_exists, run_dir
@@ -52,12 +52,32 @@ def ingest_line_feed(
     return spark.read.schema(LINE_FEED_SCHEMA).parquet(run.table)
 
 
-def dedup_legs_stream(legs: DataFrame) -> DataFrame:
-    """Drop repeated deliveries: the first record of each ``leg_id`` passes.
-    The ids live in the streaming state store (use the RocksDB provider for
-    large feeds), so copies in later micro-batches or after a restart are
-    dropped too."""
-    return legs.dropDuplicates(["leg_id"])
+def new_legs(batch: DataFrame, batch_id: int, *landed: str) -> DataFrame:
+    """The legs of a micro-batch that no earlier one has written to the tables
+    ``landed``, one row for each ``leg_id``.
+
+    A repeated delivery is a copy and so has the same ``ts``; only landed legs of
+    the batch's time span are read."""
+    spark, once = batch.sparkSession, batch.dropDuplicates(["leg_id"])
+    tables = [x for x in landed if glob_exists(spark, f"{x}/batch=*/_SUCCESS")]
+    if not tables:
+        return once
+    span = batch.agg(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
+    in_span = F.col("ts").between(*[F.timestamp_micros(F.lit(x).cast("bigint")) for x in span])
+    for table in tables:
+        known = read_batches(spark, table, "leg_id BIGINT, ts TIMESTAMP", before=batch_id)
+        once = once.join(known.filter(in_span).select("leg_id"), "leg_id", "left_anti")
+    return once
+
+
+def _land_legs(spark: SparkSession, tables_dir: str, run: StreamRun, max_files_per_trigger: int | None) -> None:
+    """Write the leg stream to ``run.table``, each leg once."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(new_legs(batch, batch_id, run.table), run.table, batch_id)
+
+    legs = stream_legs(spark, table_path(tables_dir, "legs"), max_files_per_trigger=max_files_per_trigger)
+    run_stream(legs, run, foreach_batch=write)
 
 
 def ingest_legs(
@@ -65,9 +85,8 @@ def ingest_legs(
 ) -> DataFrame:
     """Land legs once per ``leg_id``, unchanged, into a Parquet table."""
     run = run or StreamRun.new(spark, "ingest_legs")
-    legs = stream_legs(spark, table_path(tables_dir, "legs"), max_files_per_trigger=max_files_per_trigger)
-    run_stream(dedup_legs_stream(legs), run)
-    return spark.read.schema(LEGS_SCHEMA).parquet(run.table)
+    _land_legs(spark, tables_dir, run, max_files_per_trigger)
+    return read_batches(spark, run.table, LEGS_SCHEMA)
 
 
 POSITION_SCHEMA = "prod_id BIGINT, n_legs BIGINT, last_leg_id BIGINT, last_src STRING, last_dst STRING, last_ts TIMESTAMP"
@@ -84,8 +103,7 @@ def product_position_upsert(
     products to a keyed-table merge."""
     run = run or StreamRun.new(spark, "product_position_upsert")
     landed = StreamRun(f"{run.root}/legs")
-    legs = stream_legs(spark, table_path(tables_dir, "legs"), max_files_per_trigger=max_files_per_trigger)
-    run_stream(dedup_legs_stream(legs), landed)
+    _land_legs(spark, tables_dir, landed, max_files_per_trigger)
     table = KeyedTable(spark, run.table, POSITION_SCHEMA, ["prod_id"])
     latest = F.max_by(F.struct("leg_id", "src", "dst", "ts"), F.struct("ts", "leg_id"))
     positions = (
@@ -120,8 +138,8 @@ def _detect_in_range(
     in_range = F.col("t") <= F.lit(hi)
     if lo is not None:
         in_range = in_range & (F.col("t") > F.lit(lo))
-    chains = follow_chains(spark, legs_for_routes(legs, time_col), rules_frame(spark, [pattern]), work_dir, starts_where=in_range)
-    return chains.matches().drop("path")
+    chains = follow_chains(spark, delivered_legs(legs, time_col), rules_frame(spark, [pattern]), work_dir, starts_where=in_range)
+    return chains.matches().drop("path", "end_src", "end_dst")
 
 
 class EventTimeRoutes:
@@ -199,7 +217,7 @@ def _event_time_routes(
 ) -> EventTimeRoutes:
     job = EventTimeRoutes(spark, run or StreamRun.new(spark, name), time_col, delay, pattern)
     legs = stream_legs(spark, table_path(tables_dir, "legs"), max_files_per_trigger=max_files_per_trigger)
-    run_stream(dedup_legs_stream(legs), job.run, "append", job.write)
+    run_stream(legs.dropDuplicates(["leg_id"]), job.run, "append", job.write)
     return job
 
 
@@ -260,8 +278,9 @@ def _merged_matches(
     bound_days = -(-pattern.within_ms * 1000 // DAY_US)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("day", time_bucket(time_col, 86400)), landed, batch_id, partition_by="day")
-        # Read back what was written, so that the stream's de-duplication runs once.
+        batch = new_legs(batch, batch_id, landed).withColumn("day", time_bucket(time_col, 86400))
+        write_batch(batch, landed, batch_id, partition_by="day")
+        # Read back what was written, so that repeats are dropped once.
         new = spark.read.schema(LEGS_SCHEMA + ", day BIGINT").parquet(batch_folder(landed, batch_id))
         scope = new.select("prod_id", F.col("day").alias("d")).distinct()
         scope = scope.select(
@@ -286,7 +305,8 @@ def _merged_matches(
             .agg(F.bool_or(F.col("start_day") == day_of).alias("affected"))
         )
         chains = follow_chains(
-            spark, legs, rules_frame(spark, [pattern]), f"{run.root}/steps/b={batch_id}", starts_where=F.col("affected")
+            spark, legs, rules_frame(spark, [pattern]), f"{run.root}/steps/b={batch_id}", starts_where=F.col("affected"),
+            matched_only=True,
         )
         rows = chains.matches().select(
             "prod_id", F.col("start_key").alias("start_leg_id"), F.col("end_key").alias("end_leg_id"), "n_middle",
@@ -297,7 +317,7 @@ def _merged_matches(
         scope.unpersist()
 
     legs = stream_legs(spark, table_path(tables_dir, "legs"), max_files_per_trigger=max_files_per_trigger)
-    run_stream(dedup_legs_stream(legs), run, "append", write)
+    run_stream(legs, run, "append", write)
     return table.snapshot().drop("start_day")
 
 

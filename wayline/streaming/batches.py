@@ -9,6 +9,7 @@ from __future__ import annotations
 
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayline.session import glob_exists
 
@@ -30,15 +31,17 @@ def write_batch(
     writer.parquet(batch_folder(table, batch_id))
 
 
-def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All micro-batch folders of ``table`` as one DataFrame with ``schema``
-    (empty when no batch wrote rows)."""
+def read_batches(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """All micro-batch folders of ``table`` (older than ``before``) as one
+    DataFrame with ``schema`` (empty when no batch wrote rows)."""
     if not glob_exists(spark, f"{table}/batch=*/_SUCCESS"):
         return spark.createDataFrame([], schema)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.option("basePath", table).parquet(f"{table}/batch=*")
+    if before is not None:
+        df = df.filter(F.col("batch") < before)
     return df.drop("batch") if "batch" in df.columns else df
 
 
