@@ -104,7 +104,7 @@ def test_kept_lines_over_files_in_any_order(spark, data_dir, tmp_path):
         assert_same_rows(got.toPandas(), duckdb_result(expected_sql(sql), src))
 
 
-@pytest.mark.parametrize("job", [streams.route_detection_arrival, streams.ingest_legs])
+@pytest.mark.parametrize("job", [streams.route_detection_arrival, streams.ingest_legs, streams.late_legs])
 def test_leg_streams_keep_no_ids_in_state(spark, data_dir, scratch_dir, job):
     """Repeats are found among the landed legs, so state doesn't grow with all legs ever seen."""
     job(spark, f"{data_dir}/sf0.001", run=StreamRun(f"{scratch_dir}/run"))

@@ -152,7 +152,7 @@ class EventTimeRoutes:
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         spark, tc = self.spark, self.time_col
-        batch = batch.persist()
+        batch = new_legs(batch, batch_id, self.accepted, self.late).persist()
         carried = carried_before(spark, self.run.root, batch_id)
         marked = prior_max(
             batch, tc, ["recorded_at", "leg_id"], time_bucket("recorded_at", 3600), "max_before"
@@ -217,7 +217,7 @@ def _event_time_routes(
 ) -> EventTimeRoutes:
     job = EventTimeRoutes(spark, run or StreamRun.new(spark, name), time_col, delay, pattern)
     legs = stream_legs(spark, table_path(tables_dir, "legs"), max_files_per_trigger=max_files_per_trigger)
-    run_stream(legs.dropDuplicates(["leg_id"]), job.run, "append", job.write)
+    run_stream(legs, job.run, "append", job.write)
     return job
 
 
