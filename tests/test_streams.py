@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, duckdb_result
 from wayline.plans import expected_sql, kept_lines, streams, wordcount
 from wayline.sources.tables import read_legs, read_line_feed
+from wayline.streaming.batches import write_batch
 from wayline.streaming.runner import StreamRun
 
 
@@ -104,9 +105,15 @@ def test_kept_lines_over_files_in_any_order(spark, data_dir, tmp_path):
         assert_same_rows(got.toPandas(), duckdb_result(expected_sql(sql), src))
 
 
-@pytest.mark.parametrize("job", [streams.route_detection_arrival, streams.ingest_legs, streams.late_legs])
+@pytest.mark.parametrize("job", [streams.route_detection_arrival, streams.late_legs, streams.route_detection_stream, streams.ingest_legs])
 def test_leg_streams_keep_no_ids_in_state(spark, data_dir, scratch_dir, job):
     """Repeats are found among the landed legs, so state doesn't grow with all legs ever seen."""
     job(spark, f"{data_dir}/sf0.001", run=StreamRun(f"{scratch_dir}/run"))
     assert "offsets" in os.listdir(f"{scratch_dir}/run/checkpoint")
     assert "state" not in os.listdir(f"{scratch_dir}/run/checkpoint")
+
+
+def test_a_day_of_legs_is_few_files(spark, tmp_path):
+    legs = spark.range(4000).repartition(16).withColumn("day", F.col("id") % 3)
+    write_batch(legs, f"{tmp_path}/legs", 0, partition_by="day")
+    assert [len(list(day.glob("*.parquet"))) for day in (tmp_path / "legs/batch=0").glob("day=*")] == [1, 1, 1]

@@ -138,7 +138,9 @@ def _detect_in_range(
     in_range = F.col("t") <= F.lit(hi)
     if lo is not None:
         in_range = in_range & (F.col("t") > F.lit(lo))
-    chains = follow_chains(spark, delivered_legs(legs, time_col), rules_frame(spark, [pattern]), work_dir, starts_where=in_range)
+    chains = follow_chains(
+        spark, delivered_legs(legs, time_col), rules_frame(spark, [pattern]), work_dir, starts_where=in_range, matched_only=True
+    )
     return chains.matches().drop("path", "end_src", "end_dst")
 
 

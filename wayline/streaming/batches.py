@@ -25,6 +25,9 @@ def write_batch(
     ``partition_by`` names a column to lay out sub-folders by, so readers
     that filter on it skip the others."""
     out = df.coalesce(1) if single_writer else df
+    if partition_by:
+        # Few files for each value, however many tasks have rows of it.
+        out = out.hint("rebalance", partition_by)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
