@@ -230,6 +230,21 @@ def test_repeated_passages_leave_other_columns_alone(spark):
     assert sorted((x.gone_doc, x.gone, x.text, x.removed_lines) for x in found) == [(1, "x", passage, 0), (2, "y", "", 9), (3, "z", "", 9)]
 
 
+def test_texts_are_shuffled_once_to_cut_passages(spark, tmp_path):
+    shared = "\n".join(f"shared line {i}" for i in range(12))
+    rows = [(i, f"own line {i}\n{shared}\nlast line {i}") for i in range(20)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = line_chunks.without_repeated_passages(spark.read.parquet(f"{tmp_path}/documents"))
+        found.collect()
+        # Shuffles are reused while the query runs, so its plan shows that afterwards.
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_quality_counts(documents, rows):
     found = fertility.fertility_rules(documents).collect()
     assert len(found) == len(rows)

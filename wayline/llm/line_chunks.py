@@ -98,9 +98,14 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     places = texts.select(F.xxhash64("c.chunk").alias("chunk_hash"), F.struct("chunk_doc", "c.position").alias("place"))
     repeated = places.groupBy("chunk_hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
 
+    # Whole rows are needed twice by doc_id.  Both joins take the same columns, so Spark shuffles the texts once;
+    # inside an array a row isn't narrowed to the fields that one of them uses.
+    rows = documents.select("doc_id", F.array(F.struct("*")).alias("rows"))
+    row = F.element_at("rows", 1)
+
     # The bytes of the first occurrence and its neighbours go to all others, which are compared in place.
     owners = repeated.groupBy(F.col("first.chunk_doc").alias("owner")).agg(F.collect_list(F.struct("first.position", "chunk_hash")).alias("held"))
-    held = documents.select("doc_id", "text").where(F.contains("text", F.lit("\n"))).join(owners, F.col("doc_id").eqNullSafe(F.col("owner")))
+    held = rows.join(owners, F.col("doc_id").eqNullSafe(F.col("owner")))
 
     def around(all_: Column) -> Column:
         def one(h: Column) -> Column:
@@ -114,14 +119,13 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
 
         return F.transform(F.col("held"), one)
 
-    firsts = held.select(F.col("doc_id").alias("first_doc"), F.explode(_named(chunks(F.col("text")), around)).alias("h")).select("first_doc", "h.*")
+    firsts = held.select(F.col("doc_id").alias("first_doc"), F.explode(_named(chunks(row["text"]), around)).alias("h")).select("first_doc", "h.*")
     firsts = firsts.where(F.xxhash64("first_chunk") == F.col("chunk_hash")).dropDuplicates(["chunk_hash"])
     is_first = F.col("place.chunk_doc").eqNullSafe(F.col("first_doc")) & (F.col("place.position") == F.col("first_position"))
     later = places.join(firsts, "chunk_hash").where(~is_first)
     gone = later.groupBy(F.col("place.chunk_doc").alias("gone_doc")).agg(F.collect_set(F.struct("place.position", "first_chunk", "before", "after")).alias("gone"))
 
-    row = documents.select(F.struct("*").alias("row"))
-    joined = row.join(gone, F.col("row.doc_id").eqNullSafe(F.col("gone_doc")), "left")
+    joined = rows.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_doc")), "left").select(row.alias("row"), "gone")
     kept = F.when(F.col("gone").isNotNull(), _named(chunks(F.col("row.text")), lambda all_: _kept_lines(all_, F.col("gone"))))
     joined = joined.select("row", kept.alias("kept"))
     removed = F.coalesce(F.size(_lines(F.col("row.text"))) - F.when(F.col("kept").isNotNull(), F.size("kept")), F.lit(0))
